@@ -71,13 +71,13 @@ def _indexing(levels: Mapping[str, Sequence[str]], suffix: str) -> list[Transfor
     if not levels:
         return []
     tags = {f"{column}_{suffix}_tag": f"concat('{column}=', {column})" for column in levels}
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [[f"{column}={level}" for level in values] for column, values in levels.items()],
-        inputCols=list(tags),
-        outputCols=[f"{column}_{suffix}" for column in levels],
-        handleInvalid="keep",
-    )
-    return [_adding(tags), indexer]
+    indexers = [
+        StringIndexerModel.from_labels(
+            [f"{column}={level}" for level in values], tag, f"{column}_{suffix}", handleInvalid="keep"
+        )
+        for tag, (column, values) in zip(tags, levels.items(), strict=True)
+    ]
+    return [_adding(tags), *indexers]
 
 
 @dataclass(frozen=True)
