@@ -29,3 +29,7 @@ def sql_definition(name: str) -> str:
     """One self-contained statement that computes the named result."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in dict.fromkeys(_with_prerequisites(name)))
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def has_definition(name: str) -> bool:
+    return name in _FILES

@@ -51,9 +51,9 @@ def cluster(
     if df.isEmpty():
         return scaled.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS centre_distance"), None
 
-    stages = prepare(scaling).stages
-    points = training_set(PipelineModel(stages).transform(df), [FEATURES], key)
-    model = PipelineModel([*stages, _fit_k_means(points, clusters, tolerance)])
+    preparation = prepare(scaling)
+    points = training_set(df, preparation, None, key)
+    model = PipelineModel([*preparation.stages, _fit_k_means(points, clusters, tolerance)])
     members = score(scaled, model, "found")
 
     centre = F.array(*(F.avg(f"z_{name}") for name in measures)).alias("centre")

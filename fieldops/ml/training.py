@@ -14,12 +14,12 @@ from fieldops.errors import MissingInputError, NoTrainingRowsError
 from fieldops.files import Location
 from fieldops.ml.preparation import FEATURES, Preparation
 from fieldops.schemas import VISIT_KEY
-from fieldops.scratch import shared_folder
+from fieldops.scratch import checkpoint
 
-# Training makes thousands of short passes. Below the first figure, a task costs more to start than to
-# run; the second keeps a task's share of the cached rows small.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
+# Training makes thousands of short passes over rows times features. Below the first figure, a task costs
+# more to start than to run; the second keeps its cached share to a few hundred megabytes.
+MIN_VALUES_PER_TASK = 500_000
+MAX_VALUES_PER_TASK = 30_000_000
 
 
 @dataclass(frozen=True)
@@ -40,32 +40,29 @@ class Trained:
         return dict(shares.most_common())
 
 
-def training_set(df: DataFrame, columns: Sequence[Column | str], key: Sequence[str] = VISIT_KEY) -> DataFrame:
-    """Lay rows out for an iterative fit, and checkpoint them.
+def training_set(
+    df: DataFrame, preparation: Preparation, label: str | None, key: Sequence[str] = VISIT_KEY
+) -> DataFrame:
+    """The rows' ``features`` and ``label`` as estimators expect them, laid out for an iterative fit.
 
     Rows are placed and ordered by ``key``, so that a seeded fit gives the same model on every run. The
     checkpoint keeps the query plan out of each pass's tasks, and spares a lost executor's rows from
     being derived again.
     """
     spark = df.sparkSession
-    rows = df.count()
-    if rows == 0:
-        raise NoTrainingRowsError("there are no rows to learn from")
-    parallel = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(parallel, math.ceil(rows / MAX_ROWS_PER_TASK))
-    shared_folder(spark)
-    return df.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns).checkpoint()
-
-
-def labelled_vectors(train: DataFrame, preparation: Preparation, label: str) -> DataFrame:
-    """The ``features`` and ``label`` of the training rows, as estimators expect them."""
-    prepared = PipelineModel(preparation.stages).transform(train)
-    return training_set(prepared, [FEATURES, F.col(label).cast("double").alias("label")])
+    values = df.count() * len(preparation.slots)
+    if values == 0:
+        raise NoTrainingRowsError("there is nothing to learn from")
+    parallel = min(math.ceil(values / MIN_VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max(parallel, math.ceil(values / MAX_VALUES_PER_TASK))
+    prepared = PipelineModel(preparation.stages).transform(df.repartition(tasks, *key).sortWithinPartitions(*key))
+    labels = [F.col(label).cast("double").alias("label")] if label else []
+    return checkpoint(prepared.select(FEATURES, *labels))
 
 
 def fit_pipeline(train: DataFrame, preparation: Preparation, estimator: Estimator, label: str) -> PipelineModel:
     """The preparation and the estimator fitted after it, as one model."""
-    return PipelineModel([*preparation.stages, estimator.fit(labelled_vectors(train, preparation, label))])
+    return PipelineModel([*preparation.stages, estimator.fit(training_set(train, preparation, label))])
 
 
 def score(df: DataFrame, model: PipelineModel, output: str) -> DataFrame:

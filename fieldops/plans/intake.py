@@ -24,6 +24,7 @@ from fieldops.sources.outputs import OutputFolder
 from fieldops.sources.workbooks import decode_workbooks
 
 WORKBOOK_KEY = ("file_id", "sheet_row")
+CSV_KEY = ("file_id", "record_no")
 SKIPPED_WORKBOOKS_TABLE = "skipped_workbooks"
 SKIPPED_CSV_TABLE = "skipped_csv_files"
 OVERLONG_TABLE = "overlong_records"
@@ -48,7 +49,7 @@ def _records(
     return records.select("file_id", F.col("position").alias(position), "channel", *columns, *keep)
 
 
-def workbook_rows(decoded: DataFrame) -> DataFrame:
+def workbook_rows(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The order rows of decoded workbooks. A time is a day serial or ``yyyy-MM-dd HH:mm:ss`` text."""
 
     def read_cell(index: int, name: str) -> Column:
@@ -59,7 +60,7 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
         written = F.when(text >= "1900", to_timestamp_or_null(text, [ISO_SECONDS]))
         return F.when(F.col("numeric")[index], serial).otherwise(written)
 
-    return _records(decoded, "sheet_row", read_cell)
+    return _records(decoded, "sheet_row", read_cell, keep)
 
 
 def csv_records(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -67,12 +68,16 @@ def csv_records(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _records(decoded, "record_no", lambda index, _: F.col("fields")[index], keep)
 
 
-def type_csv_records(records: DataFrame) -> DataFrame:
-    """Read order numbers and times; ``bad_times`` counts the times that were given but unreadable."""
+def read_times(records: DataFrame) -> DataFrame:
+    """Parse the five times of text records; ``bad_times`` counts those that were given but unreadable."""
     parsed = records.withColumn("times", F.transform(F.array(*TIMES), lambda text: to_timestamp_or_null(text)))
     bad_times = F.size(F.array_compact(F.array(*TIMES))) - F.size(F.array_compact("times"))
     times = {name: F.col("times")[index] for index, name in enumerate(TIMES)}
-    return read_order_numbers(parsed.withColumns({**times, "bad_times": bad_times}).drop("times"))
+    return parsed.withColumns({**times, "bad_times": bad_times}).drop("times")
+
+
+def type_csv_records(records: DataFrame) -> DataFrame:
+    return read_order_numbers(read_times(records))
 
 
 def skipped_files(decoded: DataFrame) -> DataFrame:
@@ -130,6 +135,16 @@ def parse_csv_orders(spark: SparkSession, input_dir: str, output_dir: str | None
     return output.write_table(CSV_ORDERS_TABLE, type_csv_records(read_order_csv(spark, input_dir, output.root)))
 
 
+def unify_from_csv_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, lookup_dir: str | None = None
+) -> DataFrame:
+    """Go from delivered CSV files to the unified order table in one run, as for workbooks."""
+    output = OutputFolder(spark, output_dir)
+    entries = read_label_entries(spark, lookup_dir or input_dir)
+    staged = add_state_suffix(read_times(read_order_csv(spark, input_dir, output.root)))
+    return unify_staged(output, output.write_table("staged_csv_orders", staged), entries, key=CSV_KEY)
+
+
 def file_intake_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell operators which delivered files were usable, with how many rows, and why others were not."""
     decoded = {"xlsx": _decoded_workbooks(spark, input_dir), "csv": _decoded_csv_files(spark, input_dir)}

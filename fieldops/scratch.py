@@ -59,6 +59,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, scratch_path(df.sparkSession))
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """As :func:`materialize`, where the partitions and the order of rows must stay exactly as they are."""
+    with _SETUP_LOCK:
+        shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def broadcast_if_small(stored: DataFrame, path: str) -> DataFrame:
     """Mark the table stored at ``path`` for broadcast if its files are within the limit.
 
