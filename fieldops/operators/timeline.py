@@ -21,16 +21,13 @@ class Fill(NamedTuple):
 
 
 def mean_lag(df: DataFrame, start: str, end: str, by: str) -> DataFrame:
-    """Per group: ``lag_pairs``, the rows having both times, and their ``mean_lag_us``.
+    """Per group, ``mean_lag_us`` over the rows having both times, truncated toward zero; null without any.
 
     The sum is a decimal, so the mean stays exact however many rows there are.
     """
     lags = df.select(by, micros_between(F.col(start), F.col(end)).alias("lag"))
-    totals = lags.groupBy(by).agg(
-        F.count("lag").alias("lag_pairs"), F.sum(F.col("lag").cast("decimal(38, 0)")).alias("total")
-    )
-    mean = int_div(F.col("total"), F.nullifzero("lag_pairs"))
-    return totals.select(by, "lag_pairs", mean.alias("mean_lag_us"))
+    mean = int_div(F.sum(F.col("lag").cast("decimal(38, 0)")), F.nullifzero(F.count("lag")))
+    return lags.groupBy(by).agg(mean.alias("mean_lag_us"))
 
 
 def impute_by_mean_lag(target: str, anchor: str, by: str, lags: Mapping[str, int | None]) -> Column:

@@ -11,7 +11,8 @@ from fieldops.functions.text import replace_prefix
 from fieldops.functions.times import HOUR, whole_minutes
 from fieldops.operators.timeline import Fill, clamp_intervals, impute_by_mean_lag, impute_timeline, mean_lag
 from fieldops.plans.staging import staged_orders
-from fieldops.schemas import TIMES, VISIT_KEY
+from fieldops.schemas import LONG, TIMES, VISIT_KEY, schema_of
+from fieldops.sources.outputs import OutputFolder
 
 # Each channel's mean wait from request to dispatch, in microseconds.
 type DispatchLags = Mapping[str, int | None]
@@ -52,13 +53,22 @@ def conform(staged: DataFrame) -> DataFrame:
     return read_order_numbers(staged).withColumn("crew", crew).fillna({"outcome": EFFECTIVE})
 
 
-def dispatch_lag_table(visits: DataFrame) -> DataFrame:
+def _lag_table(visits: DataFrame) -> DataFrame:
     return mean_lag(visits, "requested_at", "travel_start", by="channel")
 
 
 def dispatch_lags(visits: DataFrame) -> DispatchLags:
     """Measure the lags from two columns. As constants, they keep the repair free of joins."""
-    return dict(dispatch_lag_table(visits).select("channel", "mean_lag_us").collect())
+    return dict(_lag_table(visits).collect())
+
+
+def store_dispatch_lags(output: OutputFolder, table: str, visits: DataFrame) -> DispatchLags:
+    """Measure the lags, and keep them for later runs that have to repair times in the same way."""
+    return dict(output.write_table(table, _lag_table(visits)).collect())
+
+
+def read_dispatch_lags(output: OutputFolder, table: str) -> DispatchLags:
+    return dict(output.read_table(table, schema_of(("channel", "mean_lag_us"), mean_lag_us=LONG)).collect())
 
 
 def repaired_travel_start(lags: DispatchLags) -> Column:

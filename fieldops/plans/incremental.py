@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from fieldops.errors import MissingInputError
 from fieldops.functions.times import local_time, period_key
 from fieldops.operators.period_counts import adjust_counts
-from fieldops.plans.cleaning import DispatchLags, conform, dispatch_lag_table, repair, repaired_travel_start
+from fieldops.plans.cleaning import (
+    DispatchLags,
+    conform,
+    read_dispatch_lags,
+    repair,
+    repaired_travel_start,
+    store_dispatch_lags,
+)
 from fieldops.plans.etl import add_channel_id
 from fieldops.plans.labels import add_label_ids, passes_lookups
 from fieldops.plans.staging import add_state_suffix, label_entries, raw_orders, stage_lookup
@@ -119,7 +126,7 @@ class UnifiedStore:
         entries = label_entries(self._output.write_table("merged/lookup", staged_lookup))
         self._visits.upsert(visits, 0)
         stored = self._visits.read()
-        lags = self._store_lags(0, stored)
+        lags = store_dispatch_lags(self._output, "merged/lags/0", stored)
         counts = self._store_counts(0, order_counts(repair(stored, lags)))
         unified = _Statistics(lags, counts).enrich(stored, entries).where(passes_lookups())
         self._commit(0, unified.withColumn("merge_action", F.lit("unchanged")))
@@ -140,8 +147,8 @@ class UnifiedStore:
         corrected = side_table(arrivals.where(F.col("old").isNotNull()).select(*_KEY))
         pairs = _packed(stored.join(corrected, _KEY, "left_anti"), "old", "new").unionByName(arrivals)
 
-        old = _Statistics(self._read_lags(previous), self._read_counts(previous))
-        lags = self._store_lags(version, _unpacked(pairs, "new"))
+        old = _Statistics(read_dispatch_lags(self._output, f"merged/lags/{previous}"), self._read_counts(previous))
+        lags = store_dispatch_lags(self._output, f"merged/lags/{version}", _unpacked(pairs, "new"))
         new = _Statistics(lags, self._store_counts(version, _recount(pairs, old, lags)))
         entries = label_entries(self._output.read_table("merged/lookup", STAGED_LOOKUP))
         self._visits.upsert(_unpacked(arrivals, "new"), version)
@@ -150,14 +157,6 @@ class UnifiedStore:
     def _commit(self, version: int, rows: DataFrame) -> None:
         self._unified.upsert(rows.withColumn("version", F.lit(version).cast("bigint")), version)
 
-    def _store_lags(self, version: int, visits: DataFrame) -> DispatchLags:
-        self._output.write_table(f"merged/lags/{version}", dispatch_lag_table(visits))
-        return self._read_lags(version)
-
-    def _read_lags(self, version: int) -> DispatchLags:
-        schema = schema_of(("channel", "mean_lag_us"), mean_lag_us=LONG)
-        return dict(self._output.read_table(f"merged/lags/{version}", schema).collect())
-
     def _store_counts(self, version: int, counts: DataFrame) -> DataFrame:
         self._output.write_table(f"merged/counts/{version}", counts)
         return self._read_counts(version)

@@ -49,8 +49,9 @@ LOOKUP_IDS = {name: f"id_{name}" for name in LOOKUP_LISTS}
 LOOKUP_COLUMNS = tuple(column for name in LOOKUP_LISTS for column in (LOOKUP_IDS[name], name))
 
 _TYPES: dict[str, DataType] = {
-    **dict.fromkeys(("row_id", "sheet_row", "file_id", "feature_id", "order_id", "channel_id"), LONG),
-    **dict.fromkeys((*LABEL_IDS.values(), *LOOKUP_IDS.values(), *COUNTS, "response_min"), LONG),
+    **dict.fromkeys(("row_id", "file_id", "sheet_row", "record_no", "feature_id"), LONG),
+    **dict.fromkeys(("order_id", "channel_id", "response_min"), LONG),
+    **dict.fromkeys((*LABEL_IDS.values(), *LOOKUP_IDS.values(), *COUNTS), LONG),
     **dict.fromkeys((*LABEL_IDS, *LOOKUP_LISTS, "order_ref", "channel"), TEXT),
     **dict.fromkeys(("file_name", "city_name", "geojson"), TEXT),
     **dict.fromkeys((*TIMES, "loaded_at"), TIME),

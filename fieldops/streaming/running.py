@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fieldops.channels import CHANNELS, Channel
+from fieldops.files import Location
 from fieldops.operators.columns import union_sources
 from fieldops.plans.cleaning import conform
 from fieldops.plans.staging import add_state_suffix, under_shared_names
@@ -67,6 +68,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def has_started(output: OutputFolder, name: str) -> bool:
+    """Whether a stream has run in this folder before, so that whatever it is prepared with is complete."""
+    return Location(output.spark, output.progress_path(name)).exists()
+
+
 def catch_up(output: OutputFolder, name: str, writer: DataStreamWriter) -> None:
     """Run a stream from its checkpoint until it has processed everything available."""
     with _state_on_disk(output.spark):

@@ -151,3 +151,14 @@ def awkward_visits(per_channel: int = 400, seed: int = 7) -> list[dict]:
         visits += own + [rng.choice(own) | {"row_id": row_id} for row_id in range(-20, 0)]
     rng.shuffle(visits)
     return visits
+
+
+def spreadsheet_visits() -> list[dict]:
+    """The awkward visits as a spreadsheet can hold them: whole seconds, and no text that is empty or 'NA'."""
+
+    def as_cell(value: object) -> object:
+        if isinstance(value, datetime):
+            return value.replace(microsecond=0)
+        return None if value in ("", "NA") else value
+
+    return [{name: as_cell(value) for name, value in each.items()} for each in awkward_visits()]

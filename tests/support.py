@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import codecs
 import os
 from pathlib import Path
 
@@ -60,3 +61,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def rows_of(df: DataFrame) -> list[tuple]:
     """A small table's rows in a fixed order, nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def export_parts(output_dir: Path, name: str) -> list[tuple[list[str], str]]:
+    """The header and the remaining text of each file of an export. Every file must start with a BOM."""
+    parts = []
+    for path in sorted((output_dir / "exports" / name).glob("*.csv")):
+        content = path.read_bytes()
+        assert content.startswith(codecs.BOM_UTF8)
+        header, _, body = content.decode("utf-8-sig").partition("\n")
+        parts.append((header.split(";"), body))
+    assert parts
+    return parts
+
+
+def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
+    """The size and modification time of every file below a folder."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
