@@ -65,6 +65,7 @@ _JOBS = (
     load_quality.row_funnel,
     load_quality.daily_load_quality,
     lookup_quality.null_safe_lookup_fanout,
+    lookup_quality.unify_with_legacy_lookups,
     lookup_quality.lookup_sheet_audit,
     lookup_quality.quarantine_unknown_labels,
     lookup_quality.suggest_label_fixes,
@@ -89,6 +90,7 @@ _JOBS = (
     forecasts.duration_model_backtest,
     clustering.cluster_regions,
     clustering.cluster_visits,
+    clustering.city_pattern_mix,
     live_intake.stream_csv_intake,
     live_visits.stream_enrich_orders,
     live_visits.stream_dedup_visits,

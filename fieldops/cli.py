@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from fieldops.catalog import JOBS
 from fieldops.errors import FieldOpsError, SetupError
+from fieldops.ml.predictions import run_predictions
 from fieldops.ml.settings import PRODUCTION, REHEARSAL
-from fieldops.plans.importing import import_sheets
+from fieldops.plans.features import feature_table
+from fieldops.plans.importing import import_sheets, read_unified_csv
 from fieldops.plans.refresh import full_refresh
 from fieldops.session import build_session
 from fieldops.sources.outputs import OutputFolder
@@ -26,8 +28,12 @@ _DATE_OPTIONS = {
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = REHEARSAL if args.rehearse else PRODUCTION
-    full_refresh(spark, args.input, args.output, args.as_of, settings, args.resume).show(truncate=False)
+    full_refresh(spark, args.input, args.output, args.as_of, args.settings, args.resume).show(truncate=False)
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    features = feature_table(read_unified_csv(spark, args.unified), args.as_of)
+    run_predictions(OutputFolder(spark, args.output), features, args.settings)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,17 +64,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldops", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
     commands = parser.add_subparsers(dest="command", required=True)
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--input", required=True, help="the folder that holds the input tables")
-    folders.add_argument("--output", required=True, help="the folder for tables, exports and models")
-
-    refresh = commands.add_parser("refresh", parents=[folders], help="rebuild every table and model")
-    refresh.add_argument("--as-of", required=True, type=date.fromisoformat, help=_DATE_OPTIONS["as_of"])
+    reading, writing, training = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reading.add_argument("--input", required=True, help="the folder that holds the input tables")
+    writing.add_argument("--output", required=True, help="the folder for tables, exports and models")
+    training.add_argument("--as-of", required=True, type=date.fromisoformat, help=_DATE_OPTIONS["as_of"])
+    training.add_argument(
+        "--rehearse",
+        dest="settings",
+        action="store_const",
+        const=REHEARSAL,
+        default=PRODUCTION,
+        help="train with few trees, as a quick trial",
+    )
+
+    refresh = commands.add_parser("refresh", parents=[reading, writing, training], help="rebuild all tables and models")
     refresh.add_argument("--resume", action="store_true", help="keep the stages that the last refresh finished")
-    refresh.add_argument("--rehearse", action="store_true", help="train with few trees, as a quick trial")
     refresh.set_defaults(action=_refresh)
 
-    run = commands.add_parser("run", parents=[folders], help="run one job")
+    predict = commands.add_parser("predict", parents=[writing, training], help="train and score from a unified export")
+    predict.add_argument("--unified", required=True, metavar="PATH", help="the unified table as delimited text")
+    predict.set_defaults(action=_predict)
+
+    run = commands.add_parser("run", parents=[reading, writing], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     for name, meaning in _DATE_OPTIONS.items():
         run.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, help=meaning)

@@ -1,5 +1,7 @@
 """Submitting independent Spark jobs side by side, so that one fills the gaps another leaves."""
 
+import contextvars
+import functools
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,15 +9,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS_SETTING = "spark.fieldops.concurrentJobs"
-DEFAULT_CONCURRENT_JOBS = 8
+DEFAULT_CONCURRENT_JOBS = 12
 
 
-def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """``job`` of every item, in order. Jobs inherit the caller's job group, so cancelling it stops them."""
-    workers = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
-    pool = ThreadPoolExecutor(workers)
+def run_concurrently[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """The jobs' results, in order. They inherit the caller's job group, so cancelling it stops them."""
+    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS))))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    return run_concurrently(spark, *(functools.partial(job, item) for item in items))

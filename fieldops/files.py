@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,9 +44,16 @@ class Location:
         """Create an empty file, and the folders above it."""
         self._fs.create(self._path, True).close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder below ``parent``, removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/fieldops-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -4,16 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.ml.preparation import FEATURES, prepare, standardization
-from fieldops.ml.training import save_model, score, training_set
+from fieldops.ml.preparation import prepare, standardization
+from fieldops.ml.training import WEIGHT, TrainingSet, clustering_set, save_model, score
 from fieldops.operators.sampling import SEED
-from fieldops.plans.features import plausible_visits
+from fieldops.plans.features import read_features
 from fieldops.reports.kpis import PROFILE_MEASURES, city_profiles
-from fieldops.schemas import VISIT_KEY
-from fieldops.scratch import materialize
+from fieldops.scratch import collect_bounded, materialize
 from fieldops.sources.outputs import OutputFolder
 
 REGION_CLUSTERS = 4
@@ -27,19 +26,19 @@ _MAX_ITERATIONS = 1000
 _MAX_STARTS = 8
 
 
-def _fit_k_means(points: DataFrame, clusters: int, tolerance: float) -> KMeansModel:
+def _fit_k_means(training: TrainingSet, clusters: int, tolerance: float) -> KMeansModel:
     """Fit, and start again more thoroughly if a cluster ends up empty although there are points to fill it."""
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, weightCol=WEIGHT, solver="row", tol=tolerance, maxIter=_MAX_ITERATIONS)
     for start in range(_MAX_STARTS):
-        k_means = KMeans(k=clusters, seed=SEED + start, initSteps=2 + 2 * start, tol=tolerance, maxIter=_MAX_ITERATIONS)
-        model = k_means.fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == clusters or filled == points.distinct().count():
+        model = k_means.setSeed(SEED + start).setInitSteps(2 + 2 * start).fit(training.points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, training.size):
             break
     return model
 
 
 def cluster(
-    df: DataFrame, measures: Sequence[str], key: Sequence[str], clusters: int, tolerance: float, order: Column
+    df: DataFrame, measures: Sequence[str], clusters: int, tolerance: float, order: Column
 ) -> tuple[DataFrame, PipelineModel | None]:
     """Cluster the rows of a stored table by their standardised ``measures``.
 
@@ -52,12 +51,12 @@ def cluster(
         return scaled.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS centre_distance"), None
 
     preparation = prepare(scaling)
-    points = training_set(df, preparation, None, key)
-    model = PipelineModel([*preparation.stages, _fit_k_means(points, clusters, tolerance)])
+    model = preparation.followed_by(_fit_k_means(clustering_set(df, preparation), clusters, tolerance))
     members = score(scaled, model, "found")
 
     centre = F.array(*(F.avg(f"z_{name}") for name in measures)).alias("centre")
-    found = sorted(members.groupBy("found").agg(order.alias("order"), centre).select("order", "found", "centre").collect())
+    centres = members.groupBy("found").agg(order.alias("order"), centre).select("order", "found", "centre")
+    found = sorted(collect_bounded(centres, clusters, "clusters"))
     cluster_id = F.array_position(F.lit([row.found for row in found]), F.col("found")).cast("int") - 1
     own_centre = F.lit([row.centre for row in found])[F.col("cluster_id")]
     distance = F.sqrt(sum((F.col(f"z_{name}") - own_centre[axis]) ** 2 for axis, name in enumerate(measures)))
@@ -71,7 +70,7 @@ def cluster_regions(spark: SparkSession, input_dir: str, output_dir: str | None
     their scaling. Clusters are numbered in the order of their first city.
     """
     profiles = materialize(city_profiles(spark, input_dir))
-    regions, model = cluster(profiles, PROFILE_MEASURES, ["city"], REGION_CLUSTERS, 0.0, F.min("city"))
+    regions, model = cluster(profiles, PROFILE_MEASURES, REGION_CLUSTERS, 0.0, F.min("city"))
     if model is not None:
         save_model(model, OutputFolder(spark, output_dir).model_path(REGIONS_MODEL))
     return regions.drop(*PROFILE_MEASURES)
@@ -79,6 +78,19 @@ def cluster_regions(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def cluster_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Segment all visits into six patterns of waiting, travel and work time, numbered from the largest."""
-    visits = materialize(plausible_visits(spark, input_dir).select(*VISIT_KEY, "city", *VISIT_MEASURES))
-    segments, _ = cluster(visits, VISIT_MEASURES, VISIT_KEY, VISIT_CLUSTERS, VISIT_TOLERANCE, -F.count("*"))
+    visits = read_features(spark, input_dir, ["city", *VISIT_MEASURES])
+    segments, _ = cluster(visits, VISIT_MEASURES, VISIT_CLUSTERS, VISIT_TOLERANCE, -F.count("*"))
     return segments.drop(*VISIT_MEASURES)
+
+
+def city_pattern_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare the cities by their mixes of the six visit patterns.
+
+    ``city_share`` is a pattern's share of the city's visits. ``lift`` divides that by its share of all
+    visits, so above 1 means that the pattern is more common there than elsewhere.
+    """
+    mix = materialize(cluster_visits(spark, input_dir).groupBy("city", "cluster_id").agg(F.count("*").alias("visits")))
+    city_visits, pattern_visits = (F.sum("visits").over(Window.partitionBy(by)) for by in ("city", "cluster_id"))
+    city_share = F.col("visits") / city_visits
+    overall_share = pattern_visits / mix.agg(F.sum("visits")).scalar()
+    return mix.withColumns({"city_share": city_share, "lift": city_share / overall_share})

@@ -11,8 +11,7 @@ from fieldops.functions.times import local_time
 from fieldops.ml.models import DURATION_FEATURES, IDEAL_CATEGORIES
 from fieldops.ml.preparation import OneHot, standardize
 from fieldops.operators import sampling
-from fieldops.plans.etl import unified_visits
-from fieldops.plans.features import DEFAULT_AS_OF, add_calendar, drop_outliers, in_horizon, plausible_visits
+from fieldops.plans.features import DEFAULT_AS_OF, in_horizon, plausible_visits, read_features
 from fieldops.schemas import VISIT_KEY
 from fieldops.scratch import materialize
 
@@ -42,7 +41,7 @@ def balance_classes(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_A
 
 def holdout_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split visits into an exact 80/20 holdout and three cross-validation folds, the same on every run."""
-    visits = materialize(plausible_visits(spark, input_dir).select(*VISIT_KEY))
+    visits = read_features(spark, input_dir, VISIT_KEY)
     fold = sampling.holdout_fold(visits, VISIT_KEY)
     test_rows = F.lit(math.ceil(visits.count() * sampling.TEST_SHARE)).cast("bigint")
     return visits.withColumns({"test_rows": test_rows, "is_test": fold.isNull(), "fold": fold})
@@ -52,9 +51,8 @@ def impute_and_standardize(
     spark: SparkSession, input_dir: str, training_end: date = DEFAULT_TRAINING_END
 ) -> DataFrame:
     """Fill and scale the duration model's features with statistics learned from training rows only."""
-    features = add_calendar(drop_outliers(unified_visits(spark, input_dir)))
-    is_train = requested_before(training_end).alias("is_train")
-    rows = materialize(features.select(*VISIT_KEY, is_train, *DURATION_FEATURES))
+    features = read_features(spark, input_dir, ["requested_at", *DURATION_FEATURES])
+    rows = features.select(*VISIT_KEY, requested_before(training_end).alias("is_train"), *DURATION_FEATURES)
     return standardize(rows, rows.where("is_train"), DURATION_FEATURES).drop(*DURATION_FEATURES)
 
 
@@ -63,9 +61,8 @@ def one_hot_encode(spark: SparkSession, input_dir: str, training_end: date = DEF
 
     Returns the positions that each row sets; models get the same encoding as a sparse vector.
     """
-    is_train = requested_before(training_end).alias("is_train")
-    rows = materialize(plausible_visits(spark, input_dir).select(*VISIT_KEY, is_train, *IDEAL_CATEGORIES))
-    encoding = OneHot.fit(rows.where("is_train"), IDEAL_CATEGORIES)
+    rows = read_features(spark, input_dir, ["requested_at", *IDEAL_CATEGORIES])
+    encoding = OneHot.fit(rows.where(requested_before(training_end)), IDEAL_CATEGORIES)
     return (
         PipelineModel(encoding.stages)
         .transform(rows)

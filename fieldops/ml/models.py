@@ -9,17 +9,16 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.channels import EFFECTIVE_ID, FAILED_ID
+from fieldops.concurrency import run_concurrently
 from fieldops.functions.times import offset_month_number
 from fieldops.ml.metrics import classification_scores, regression_errors
 from fieldops.ml.preparation import OneHot, Preparation, marking_missing, prepare, standardization
 from fieldops.ml.settings import Boosting
-from fieldops.ml.training import Trained, fit_pipeline, save_model, score, score_scenario
+from fieldops.ml.training import Trained, fit_classifier, fit_regressor, save_model, score, score_scenario
 from fieldops.operators.outliers import filter_sigma
 from fieldops.operators.sampling import balance_classes, class_distribution, holdout_fold
 from fieldops.plans.features import FORECAST_MONTHS, TRAVEL_SIGMAS
@@ -43,6 +42,15 @@ TRAVEL_CALENDAR = ("travel_start_weekday", "travel_start_month", "travel_end_wee
 IDEAL_CATEGORIES = ("order_type", "city", "crew")
 TRAVEL_FEATURES = (*REQUEST_CALENDAR, *TRAVEL_CALENDAR, "crew_id", "response_min", *BASE_FEATURES)
 
+# The columns of the feature table that each model needs.
+INPUTS = {
+    SERVICE_DURATION: (*DURATION_FEATURES, "service_min"),
+    EFFECTIVENESS: (*BASE_FEATURES, "in_horizon", "outcome_id"),
+    RESPONSE_TIME: (*BASE_FEATURES, "in_horizon", "response_min"),
+    IDEAL_TIME: (*IDEAL_CATEGORIES, *REQUEST_CALENDAR, "service_min"),
+    TRAVEL_TIME: (*TRAVEL_FEATURES, "travel_min"),
+}
+
 TRAIN, TEST, UNUSED = "train", "test", "unused"
 
 
@@ -63,13 +71,13 @@ def scaled(train: DataFrame, features: Sequence[str], fill: float | None = None)
 
 
 def _fit_regressor(name: str, label: str, rows: DataFrame, preparation: Preparation, boosting: Boosting) -> Trained:
-    model = fit_pipeline(rows.where(in_split(TRAIN)), preparation, GBTRegressor(**boosting.spark_params()), label)
+    model = fit_regressor(rows.where(in_split(TRAIN)), preparation, label, boosting)
     return Trained(name, label, model, preparation.slots, rows)
 
 
 def fit_duration_on(train: DataFrame, boosting: Boosting, features: Sequence[str] = DURATION_FEATURES) -> PipelineModel:
     """A service-duration model of all the given rows, for callers that choose their own training period."""
-    return fit_pipeline(train, scaled(train, features), GBTRegressor(**boosting.spark_params()), "service_min")
+    return fit_regressor(train, scaled(train, features), "service_min", boosting)
 
 
 def fit_service_duration(features: DataFrame, boosting: Boosting) -> Trained:
@@ -83,8 +91,7 @@ def fit_effectiveness(features: DataFrame, boosting: Boosting) -> Trained:
     balanced = balance_classes(features.where("in_horizon"), "outcome_id", ["channel"], VISIT_KEY)
     rows = split_rows(balanced, F.col("selected") & F.col("outcome_id").isin(FAILED_ID, EFFECTIVE_ID))
     preparation = prepare(marking_missing(BASE_FEATURES))
-    classifier = GBTClassifier(**boosting.spark_params())
-    model = fit_pipeline(rows.where(in_split(TRAIN)), preparation, classifier, "outcome_id")
+    model = fit_classifier(rows.where(in_split(TRAIN)), preparation, "outcome_id", boosting)
     return Trained(EFFECTIVENESS, "outcome_id", model, preparation.slots, rows)
 
 
@@ -135,11 +142,21 @@ def held_out_metrics(trained: Trained) -> DataFrame:
     return regression_errors(score(test, trained.model, "predicted"), trained.label, "predicted")
 
 
+def _report(output: OutputFolder, name: str, table: DataFrame) -> DataFrame:
+    """Store and log a summary of a few rows."""
+    stored = output.write_table(name, table)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s:\n%s", name, stored.toPandas().to_string(index=False))
+    return stored
+
+
 def publish_model(output: OutputFolder, trained: Trained) -> DataFrame:
-    """Save a model, replacing the old one, and store and return its held-out metrics."""
-    save_model(trained.model, output.model_path(trained.name))
+    """Save a model, replacing the old one, and report and return its held-out metrics."""
     if trained.name == EFFECTIVENESS:
-        output.write_table(f"{trained.name}_classes", class_distribution(trained.rows, trained.label, ["channel"]))
-    metrics_table = f"{trained.name}_metrics"
-    log.info("saved model %s; its held-out metrics go to %s", trained.name, output.table_path(metrics_table))
-    return output.write_table(metrics_table, held_out_metrics(trained))
+        _report(output, f"{trained.name}_classes", class_distribution(trained.rows, trained.label, ["channel"]))
+    metrics, _ = run_concurrently(
+        output.spark,
+        lambda: _report(output, f"{trained.name}_metrics", held_out_metrics(trained)),
+        lambda: save_model(trained.model, output.model_path(trained.name)),
+    )
+    return metrics

@@ -23,11 +23,18 @@ MISSING_MARK = -1
 
 
 class Preparation(NamedTuple):
-    """Stages that add the ``features`` vector, and the input column behind each of its positions."""
+    """Stages that turn some ``inputs`` into the ``features`` vector, and what stands in each of its ``slots``."""
 
     stages: list[Transformer]
+    inputs: list[str]
     slots: list[str]
 
+    def transform(self, df: DataFrame) -> DataFrame:
+        return PipelineModel(self.stages).transform(df)
+
+    def followed_by(self, model: Transformer) -> PipelineModel:
+        return PipelineModel([*self.stages, model])
+
 
 def _adding(expressions: Mapping[str, str]) -> SQLTransformer:
     added = "".join(f", {sql} AS {name}" for name, sql in expressions.items())
@@ -138,4 +145,4 @@ def prepare(numbers: Mapping[str, str], one_hot: OneHot = NO_CATEGORIES, coded:
         _adding(inputs),
         VectorAssembler(inputCols=[*inputs, *indicators], outputCol=FEATURES),
     ]
-    return Preparation(stages, [*numbers, *codes, *one_hot.slots])
+    return Preparation(stages, [*numbers, *one_hot.levels], [*numbers, *codes, *one_hot.slots])

@@ -1,22 +1,32 @@
-"""Fitting, applying, saving and loading models."""
+"""Fitting, applying, saving and loading models.
+
+A fit passes over its input hundreds of times. But the features are ids, counts and calendar parts, whose
+combinations grow far more slowly than the visits. So rows with equal features are first pooled into one
+weighted point, and only that single aggregation reads every row.
+"""
 
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.errors import MissingInputError, NoTrainingRowsError
 from fieldops.files import Location
 from fieldops.ml.preparation import FEATURES, Preparation
-from fieldops.schemas import VISIT_KEY
-from fieldops.scratch import checkpoint
+from fieldops.ml.settings import Boosting
+from fieldops.scratch import checkpoint, materialize
+
+LABEL, WEIGHT = "label", "weight"
 
-# Training makes thousands of short passes over rows times features. Below the first figure, a task costs
+# Training makes thousands of short passes over points times features. Below the first figure, a task costs
 # more to start than to run; the second keeps its cached share to a few hundred megabytes.
 MIN_VALUES_PER_TASK = 500_000
 MAX_VALUES_PER_TASK = 30_000_000
@@ -40,29 +50,62 @@ class Trained:
         return dict(shares.most_common())
 
 
-def training_set(
-    df: DataFrame, preparation: Preparation, label: str | None, key: Sequence[str] = VISIT_KEY
-) -> DataFrame:
-    """The rows' ``features`` and ``label`` as estimators expect them, laid out for an iterative fit.
+class TrainingSet(NamedTuple):
+    """Weighted ``points``, their number (``size``), and the number of ``rows`` that they stand for."""
+
+    points: DataFrame
+    size: int
+    rows: int
+
+
+def _pool(df: DataFrame, preparation: Preparation, by: Sequence[str], *summaries: Column) -> TrainingSet:
+    """One point for all the rows that are equal in ``by``, laid out for an iterative fit.
 
-    Rows are placed and ordered by ``key``, so that a seeded fit gives the same model on every run. The
-    checkpoint keeps the query plan out of each pass's tasks, and spares a lost executor's rows from
+    Points are placed and ordered by value, so that a seeded fit gives the same model on every run. The
+    checkpoint keeps the query plan out of each pass's tasks, and spares a lost executor's points from
     being derived again.
     """
-    spark = df.sparkSession
-    values = df.count() * len(preparation.slots)
+    pooled = materialize(df.groupBy(*by).agg(F.count("*").alias(WEIGHT), *summaries))
+    size, rows = pooled.agg(F.count("*"), F.sum(WEIGHT)).first()
+    values = size * len(preparation.slots)
     if values == 0:
         raise NoTrainingRowsError("there is nothing to learn from")
-    parallel = min(math.ceil(values / MIN_VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
+    parallel = min(math.ceil(values / MIN_VALUES_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
     tasks = max(parallel, math.ceil(values / MAX_VALUES_PER_TASK))
-    prepared = PipelineModel(preparation.stages).transform(df.repartition(tasks, *key).sortWithinPartitions(*key))
-    labels = [F.col(label).cast("double").alias("label")] if label else []
-    return checkpoint(prepared.select(FEATURES, *labels))
+    points = preparation.transform(pooled.repartition(tasks, *by).sortWithinPartitions(*by))
+    kept = [name for name in pooled.columns if name not in preparation.inputs]
+    return TrainingSet(checkpoint(points.select(FEATURES, *kept)), size, rows)
+
+
+def regression_set(df: DataFrame, preparation: Preparation, label: str) -> TrainingSet:
+    """Under squared loss, rows with equal features teach exactly what their weighted mean label does.
+
+    Labels are summed as decimals, so the mean does not depend on the order of the rows.
+    """
+    mean = F.sum(F.col(label).cast("decimal(28, 10)")).cast("double") / F.count("*")
+    return _pool(df, preparation, preparation.inputs, mean.alias(LABEL))
+
+
+def classification_set(df: DataFrame, preparation: Preparation, label: str) -> TrainingSet:
+    return _pool(df.withColumn(LABEL, F.col(label).cast("double")), preparation, [*preparation.inputs, LABEL])
+
+
+def clustering_set(df: DataFrame, preparation: Preparation) -> TrainingSet:
+    return _pool(df, preparation, preparation.inputs)
+
+
+def boost(trees: type[GBTRegressor | GBTClassifier], training: TrainingSet, boosting: Boosting) -> Model:
+    return trees(weightCol=WEIGHT, **boosting.spark_params(training.rows)).fit(training.points)
+
+
+def fit_regressor(train: DataFrame, preparation: Preparation, label: str, boosting: Boosting) -> PipelineModel:
+    """The preparation and the boosted regression trees fitted after it, as one model."""
+    return preparation.followed_by(boost(GBTRegressor, regression_set(train, preparation, label), boosting))
 
 
-def fit_pipeline(train: DataFrame, preparation: Preparation, estimator: Estimator, label: str) -> PipelineModel:
-    """The preparation and the estimator fitted after it, as one model."""
-    return PipelineModel([*preparation.stages, estimator.fit(training_set(train, preparation, label))])
+def fit_classifier(train: DataFrame, preparation: Preparation, label: str, boosting: Boosting) -> PipelineModel:
+    """As :func:`fit_regressor`, for a label of 0 or 1."""
+    return preparation.followed_by(boost(GBTClassifier, classification_set(train, preparation, label), boosting))
 
 
 def score(df: DataFrame, model: PipelineModel, output: str) -> DataFrame:

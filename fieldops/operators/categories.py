@@ -25,7 +25,8 @@ def sorted_levels(df: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS
 
 def category_codes(df: DataFrame, column: str, output: str) -> DataFrame:
     """Add each value's zero-based position among the column's sorted levels; -1 for null."""
-    levels = sorted_levels(df, [column])[column]
+    # Taking the distinct values first lets Spark skip every outer join that does not affect them.
+    levels = sorted_levels(df.select(column).distinct(), [column])[column]
     codes = pa.table({column: pa.array(levels, pa.string()), output: pa.array(range(len(levels)), pa.int32())})
     coded = df.join(F.broadcast(df.sparkSession.createDataFrame(codes)), column, "left")
     return coded.select(*df.columns, F.coalesce(output, F.lit(-1)).alias(output))

@@ -1,9 +1,10 @@
-"""Schema checks, renaming and unions."""
+"""Schema checks, renaming, conversion and unions."""
 
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fieldops.errors import MissingColumnsError
 
@@ -28,6 +29,12 @@ def conform_columns(df: DataFrame, names: Mapping[str, str], source: str = "the
     return select_required(df, names, source).toDF(*names.values())
 
 
+def map_columns(df: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:
+    """Convert several columns of one type alike. The plan holds a single copy of a long conversion."""
+    converted = df.withColumn("_converted", F.transform(F.array(*columns), lambda value: convert(value)))
+    return converted.withColumns({name: F.col("_converted")[i] for i, name in enumerate(columns)}).drop("_converted")
+
+
 def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeated rows."""
     return functools.reduce(DataFrame.unionByName, frames)

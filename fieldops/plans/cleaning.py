@@ -1,18 +1,20 @@
 """Cleaning: corrected labels and order numbers, and a complete, ordered timeline for every visit."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.channels import CHANNELS, CORRECT_DEPOT, EFFECTIVE, FAILED, MISTYPED_DEPOT
+from fieldops.channels import CHANNELS, CORRECT_DEPOT, EFFECTIVE, FAILED, MISTYPED_DEPOT, Channel
 from fieldops.functions.numbers import leading_number, to_int_or
-from fieldops.functions.text import replace_prefix
+from fieldops.functions.text import recode, replace_prefix
 from fieldops.functions.times import HOUR, whole_minutes
+from fieldops.operators.columns import union_sources
 from fieldops.operators.timeline import Fill, clamp_intervals, impute_by_mean_lag, impute_timeline, mean_lag
-from fieldops.plans.staging import staged_orders
-from fieldops.schemas import LONG, TIMES, VISIT_KEY, schema_of
+from fieldops.plans.staging import add_state_suffix, staged_orders, under_shared_names
+from fieldops.schemas import LONG, ROW_KEY, TIMES, VISIT_KEY, schema_of
 from fieldops.sources.outputs import OutputFolder
+from fieldops.sources.tables import read_order_sheets
 
 # Each channel's mean wait from request to dispatch, in microseconds.
 type DispatchLags = Mapping[str, int | None]
@@ -39,18 +41,30 @@ def has_order_number() -> Column:
     return F.col("order_id") != 0
 
 
-def read_order_numbers(staged: DataFrame) -> DataFrame:
-    """Replace ``order_ref`` by ``order_id``. An unreadable one is 0 if compound, null if plain."""
-    compound = F.col("channel").isin(*(channel.name for channel in CHANNELS if channel.compound_reference))
+def _order_number(channel: Channel) -> Column:
     reference = F.col("order_ref")
-    order_id = F.when(compound, leading_number(reference)).otherwise(to_int_or(reference, None))
-    return staged.withColumn("order_ref", order_id).withColumnRenamed("order_ref", "order_id")
+    return leading_number(reference) if channel.compound_reference else to_int_or(reference, None)
 
 
-def conform(staged: DataFrame) -> DataFrame:
+def read_order_numbers(staged: DataFrame, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
+    """Replace ``order_ref`` by ``order_id``. Unreadable text is 0 if compound, null if plain."""
+    if staged.schema["order_ref"].dataType != LONG:
+        numbers = {channel.name: _order_number(channel) for channel in channels}
+        staged = staged.withColumn("order_ref", recode(F.col("channel"), numbers))
+    return staged.withColumnRenamed("order_ref", "order_id")
+
+
+def conform(staged: DataFrame, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     """Read order numbers, correct the mistyped depot, and take a missing outcome as effective."""
     crew = replace_prefix(F.col("crew"), MISTYPED_DEPOT, CORRECT_DEPOT)
-    return read_order_numbers(staged).withColumn("crew", crew).fillna({"outcome": EFFECTIVE})
+    return read_order_numbers(staged, channels).withColumn("crew", crew).fillna({"outcome": EFFECTIVE})
+
+
+def conform_sheets(sheets: Mapping[Channel, DataFrame], keep: Sequence[str] = ROW_KEY) -> DataFrame:
+    """Raw sheets as conformed visits. Each is cleaned on its own, so that numbers never pass through text."""
+    return add_state_suffix(
+        union_sources(conform(under_shared_names(sheet, channel, keep), [channel]) for channel, sheet in sheets.items())
+    )
 
 
 def _lag_table(visits: DataFrame) -> DataFrame:
@@ -58,7 +72,7 @@ def _lag_table(visits: DataFrame) -> DataFrame:
 
 
 def dispatch_lags(visits: DataFrame) -> DispatchLags:
-    """Measure the lags from two columns. As constants, they keep the repair free of joins."""
+    """Measure the lags, one number per channel. As constants, they keep the repair free of joins."""
     return dict(_lag_table(visits).collect())
 
 
@@ -95,7 +109,7 @@ def conform_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 
     No row is dropped and no time is changed.
     """
-    return conform(staged_orders(spark, input_dir))
+    return conform_sheets(read_order_sheets(spark, input_dir))
 
 
 def repair_timeline(spark: SparkSession, input_dir: str) -> DataFrame:

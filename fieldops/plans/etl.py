@@ -7,56 +7,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.channels import CHANNEL_IDS, CHANNELS, COMMERCIAL, EMERGENCY, Channel
-from fieldops.concurrency import map_concurrently
+from fieldops.concurrency import map_concurrently, run_concurrently
 from fieldops.functions.text import recode
 from fieldops.headers import UNIFIED_HEADERS, channel_headers
 from fieldops.operators.columns import union_sources
 from fieldops.plans import staging
-from fieldops.plans.cleaning import conform, conform_orders, repair
+from fieldops.plans.cleaning import conform, conform_orders, conform_sheets, repair
 from fieldops.plans.labels import resolve_labels
 from fieldops.plans.workload import attach_order_counts, order_counts
-from fieldops.schemas import CHANNEL_COLUMNS, STAGED_LOOKUP, STAGED_ORDERS, UNIFIED_ORDERS, schema_of
+from fieldops.schemas import CHANNEL_COLUMNS, ROW_KEY, STAGED_LOOKUP, STAGED_ORDERS, UNIFIED_ORDERS, schema_of
 from fieldops.scratch import side_table
 from fieldops.sources.outputs import OutputFolder
-from fieldops.sources.tables import read_lookup_sheet, read_optional
+from fieldops.sources.tables import read_lookup_sheet, read_optional, read_order_sheets
 
 log = logging.getLogger(__name__)
 
 UNIFIED_TABLE = "unified"
-ROW_KEY = ("row_id",)
 
 
 def add_channel_id(visits: DataFrame) -> DataFrame:
     return visits.withColumn("channel_id", recode(F.col("channel"), CHANNEL_IDS).cast("bigint"))
 
 
-def enrich(staged: DataFrame, entries: DataFrame) -> DataFrame:
-    """The whole ETL for staged rows of any channels: conform, repair, count and resolve.
+def resolve(repaired: DataFrame, entries: DataFrame) -> DataFrame:
+    """The visits that pass the lookups, with the ids of their labels and of their channel."""
+    return add_channel_id(resolve_labels(repaired, entries))
 
-    The counts are computed first, from five narrow columns. While they and the lookup entries are
+
+def enrich(repaired: DataFrame, entries: DataFrame) -> DataFrame:
+    """Count and resolve repaired visits of any channels.
+
+    The counts are computed first, from a few narrow columns. While they and the lookup entries are
     small enough to broadcast, the visits themselves are never shuffled.
     """
-    repaired = repair(conform(staged))
     counts = side_table(order_counts(repaired))
-    return add_channel_id(attach_order_counts(resolve_labels(repaired, entries), counts))
+    return attach_order_counts(resolve(repaired, entries), counts)
+
+
+def _repaired_visits_and_entries(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    return run_concurrently(
+        spark, lambda: repair(conform_orders(spark, input_dir)), lambda: staging.read_label_entries(spark, input_dir)
+    )
 
 
 def unified_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The unified table straight from the raw sheets, for jobs that need no stored copy of it."""
-    enriched = enrich(staging.staged_orders(spark, input_dir), staging.read_label_entries(spark, input_dir))
-    return enriched.select(*UNIFIED_ORDERS.names)
+    return enrich(*_repaired_visits_and_entries(spark, input_dir)).select(*UNIFIED_ORDERS.names)
 
 
 def resolved_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The unified table without the four counts, which are its only costly part."""
-    repaired = repair(conform_orders(spark, input_dir))
-    return add_channel_id(resolve_labels(repaired, staging.read_label_entries(spark, input_dir)))
+    return resolve(*_repaired_visits_and_entries(spark, input_dir))
 
 
 def recorded_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """The resolved visits whose request and dispatch were both recorded, so that no lag is needed."""
     recorded = conform_orders(spark, input_dir).where("requested_at IS NOT NULL AND travel_start IS NOT NULL")
-    return add_channel_id(resolve_labels(repair(recorded, {}), staging.read_label_entries(spark, input_dir)))
+    return resolve(repair(recorded, {}), staging.read_label_entries(spark, input_dir))
 
 
 def _report_repeated_labels(output: OutputFolder, entries: DataFrame, channel: Channel) -> None:
@@ -71,7 +78,7 @@ def run_channel_etl(output: OutputFolder, channel: Channel) -> DataFrame:
     staged = output.read_table(staging.staged_table(channel), STAGED_ORDERS)
     entries = staging.label_entries(output.read_table(staging.STAGED_LOOKUP_TABLE, STAGED_LOOKUP))
     _report_repeated_labels(output, entries, channel)
-    visits = enrich(staged, entries).select(*ROW_KEY, *CHANNEL_COLUMNS)
+    visits = enrich(repair(conform(staged, [channel])), entries).select(*ROW_KEY, *CHANNEL_COLUMNS)
     return output.publish(channel.slug, visits, channel_headers(channel))
 
 
@@ -85,9 +92,9 @@ def run_union(output: OutputFolder, key: Sequence[str] = ROW_KEY) -> DataFrame:
     return output.publish(UNIFIED_TABLE, add_channel_id(union_sources(channels)), UNIFIED_HEADERS)
 
 
-def unify_staged(
+def unify_conformed(
     output: OutputFolder,
-    staged: DataFrame,
+    visits: DataFrame,
     entries: DataFrame,
     channels: Sequence[Channel] = CHANNELS,
     key: Sequence[str] = ROW_KEY,
@@ -95,8 +102,8 @@ def unify_staged(
     """Write the table of each of ``channels``, then the unified table."""
 
     def write_channel(channel: Channel) -> None:
-        visits = enrich(staged.where(F.col("channel") == channel.name), entries)
-        output.write_table(channel.slug, visits.select(*key, *CHANNEL_COLUMNS))
+        enriched = enrich(repair(visits.where(F.col("channel") == channel.name)), entries)
+        output.write_table(channel.slug, enriched.select(*key, *CHANNEL_COLUMNS))
 
     map_concurrently(output.spark, write_channel, channels)
     return run_union(output, key)
@@ -132,9 +139,9 @@ def unify_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, channels: Sequence[Channel] = CHANNELS
 ) -> DataFrame:
     """Build the unified order table of both channels. Nothing is deduplicated."""
-    staged = staging.staged_orders(spark, input_dir, channels)
+    visits = conform_sheets(read_order_sheets(spark, input_dir, channels))
     entries = staging.read_label_entries(spark, input_dir)
-    return unify_staged(OutputFolder(spark, output_dir), staged, entries, channels)
+    return unify_conformed(OutputFolder(spark, output_dir), visits, entries, channels)
 
 
 def unify_missing_channel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

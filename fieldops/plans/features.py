@@ -1,5 +1,6 @@
 """The model input: visits without response and travel outliers, with durations and calendar features."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from fieldops.operators.columns import select_required
 from fieldops.operators.order_statistics import median_over
 from fieldops.operators.outliers import below_sigma_limit, column_moments, within_group_cap
 from fieldops.plans.etl import resolved_visits, unified_visits
-from fieldops.schemas import UNIFIED_ORDERS, VISIT_KEY
+from fieldops.schemas import COUNTS, UNIFIED_ORDERS, VISIT_KEY
 from fieldops.scratch import materialize
 
 # The reporting date used when a job is given none. No job reads the clock, so reruns agree.
@@ -68,14 +69,26 @@ def add_calendar(visits: DataFrame) -> DataFrame:
     )
 
 
+def derive_features(visits: DataFrame, as_of: date) -> DataFrame:
+    return add_calendar(drop_outliers(visits)).withColumn("in_horizon", in_horizon(as_of))
+
+
 def feature_table(unified: DataFrame, as_of: date) -> DataFrame:
-    """The features of a unified table, stored once because every model scans them many times."""
+    """All features of a unified table, stored once because every model scans them many times."""
     visits = select_required(unified, UNIFIED_ORDERS.names, "the unified table").to(UNIFIED_ORDERS)
-    return materialize(add_calendar(drop_outliers(visits)).withColumn("in_horizon", in_horizon(as_of)))
+    return materialize(derive_features(visits, as_of))
+
 
+def read_features(
+    spark: SparkSession, input_dir: str, columns: Sequence[str], as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The visit key and some ``columns`` of the feature table, stored for a job that scans them repeatedly.
 
-def read_features(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return feature_table(unified_visits(spark, input_dir), as_of)
+    The four counts cost a pass of their own, and are computed only if one of them is asked for.
+    """
+    read_visits = resolved_visits if set(COUNTS).isdisjoint(columns) else unified_visits
+    features = derive_features(read_visits(spark, input_dir), as_of)
+    return materialize(features.select(*dict.fromkeys((*VISIT_KEY, *columns))))
 
 
 def plausible_visits(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,19 +96,14 @@ def plausible_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     return drop_outliers(resolved_visits(spark, input_dir))
 
 
-def read_features_without_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A stored feature table for the models that use neither the four counts nor the horizon."""
-    return materialize(add_calendar(plausible_visits(spark, input_dir)))
-
-
 def build_features(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Prepare the model input: drop outliers, then derive durations, calendar features and city codes."""
-    return category_codes(read_features(spark, input_dir, as_of), "city", "city_code")
+    return category_codes(derive_features(unified_visits(spark, input_dir), as_of), "city", "city_code")
 
 
 def travel_sigma_filter(spark: SparkSession, input_dir: str) -> DataFrame:
     """Drop visits whose travel time is two or more standard deviations above the mean."""
-    visits = materialize(plausible_visits(spark, input_dir).select(*VISIT_KEY, "travel_min"))
+    visits = read_features(spark, input_dir, ["travel_min"])
     moments = column_moments(visits, ["travel_min"])["travel_min"]
     statistics = {"mean_min": moments.mean, "stddev_min": moments.sample_deviation}
     kept = visits.where(below_sigma_limit("travel_min", moments, TRAVEL_SIGMAS))
@@ -104,7 +112,7 @@ def travel_sigma_filter(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def group_median_durations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put the exact median service time of its crew and of its city beside every visit."""
-    visits = materialize(plausible_visits(spark, input_dir).select(*VISIT_KEY, "crew", "city", "service_min"))
+    visits = read_features(spark, input_dir, ["crew", "city", "service_min"])
     medians = {"crew_median_min": ["crew"], "city_median_min": ["city"]}
     rounded = round_to_int(F.col("service_min")).alias("service_min_rounded")
     return median_over(visits, "service_min", medians).select(*VISIT_KEY, "crew", "city", rounded, *medians)

@@ -1,4 +1,4 @@
-"""Making an input folder from the three sheets themselves, kept as workbooks or as delimited text."""
+"""Bringing in data kept as workbooks or delimited text: the three sheets, or a finished unified table."""
 
 from collections.abc import Sequence
 
@@ -9,10 +9,10 @@ from fieldops.channels import COMMERCIAL, EMERGENCY, Channel
 from fieldops.errors import MissingColumnsError, MissingInputError
 from fieldops.files import Location
 from fieldops.functions.numbers import to_int_or
-from fieldops.headers import LOOKUP_HEADERS
-from fieldops.operators.columns import conform_columns
+from fieldops.headers import LOOKUP_HEADERS, UNIFIED_HEADERS
+from fieldops.operators.columns import conform_columns, map_columns
 from fieldops.plans.intake import read_times, workbook_rows
-from fieldops.schemas import LOOKUP_SHEET, SHEET_COLUMNS
+from fieldops.schemas import LONG, LOOKUP_SHEET, SHEET_COLUMNS, UNIFIED_ORDERS
 from fieldops.scratch import materialize
 from fieldops.sources.csv_files import decode_csv_files
 from fieldops.sources.delimited import read_delimited
@@ -44,6 +44,11 @@ def _decode_strictly(spark: SparkSession, path: str, extension: str, headers: Se
     return decoded
 
 
+def _numbered(file_rows: DataFrame) -> DataFrame:
+    """Add ``row_id``. The rows come straight from files, with no shuffle, so a retried task numbers them alike."""
+    return file_rows.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def read_order_files(spark: SparkSession, path: str, channel: Channel) -> DataFrame:
     """A channel's raw order table, from one file or a folder of them. A row is loaded when its file was saved."""
     if _file_format(spark, path) == "xlsx":
@@ -55,8 +60,7 @@ def read_order_files(spark: SparkSession, path: str, channel: Channel) -> DataFr
     if not channel.compound_reference:
         rows = rows.withColumn("order_ref", to_int_or(F.col("order_ref"), None))
     names = zip(("row_id", *SHEET_COLUMNS, "loaded_at"), order_sheet_schema(channel).names, strict=True)
-    # The rows come straight from files, with no shuffle, so a retried task numbers them the same way.
-    return conform_columns(rows.withColumn("row_id", F.monotonically_increasing_id()), dict(names))
+    return conform_columns(_numbered(rows), dict(names))
 
 
 def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
@@ -75,3 +79,16 @@ def import_sheets(spark: SparkSession, commercial: str, emergency: str, lookup:
     }
     for name, table in tables.items():
         table.write.parquet(input_path(input_dir, name))
+
+
+def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A unified table from text under its export headers, so that models can be trained without the sheets.
+
+    Other tools write whole numbers as ``12.0`` where a column has gaps; those are read too.
+    """
+    if not Location(spark, path).exists():
+        raise MissingInputError(f"no unified table at {path}")
+    text = read_delimited(spark, path, list(UNIFIED_HEADERS.values())).toDF(*UNIFIED_HEADERS)
+    numbers = [name for name in UNIFIED_HEADERS if UNIFIED_ORDERS[name].dataType == LONG]
+    typed = map_columns(read_times(text), numbers, lambda field: to_int_or(field, None))
+    return _numbered(typed).select(*UNIFIED_ORDERS.names)

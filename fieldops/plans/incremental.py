@@ -18,7 +18,7 @@ from fieldops.functions.times import local_time, period_key
 from fieldops.operators.period_counts import adjust_counts
 from fieldops.plans.cleaning import (
     DispatchLags,
-    conform,
+    conform_sheets,
     read_dispatch_lags,
     repair,
     repaired_travel_start,
@@ -26,7 +26,7 @@ from fieldops.plans.cleaning import (
 )
 from fieldops.plans.etl import add_channel_id
 from fieldops.plans.labels import add_label_ids, passes_lookups
-from fieldops.plans.staging import add_state_suffix, label_entries, raw_orders, stage_lookup
+from fieldops.plans.staging import label_entries, stage_lookup
 from fieldops.plans.workload import COUNT_KEY, attach_order_counts, order_counts
 from fieldops.schemas import (
     CONFORMED_ORDERS,
@@ -39,10 +39,10 @@ from fieldops.schemas import (
     VISIT_KEY,
     schema_of,
 )
-from fieldops.scratch import broadcast_if_small, materialize, side_table
+from fieldops.scratch import broadcast_if_small, materialize, scratch_scope, side_table
 from fieldops.sources.batch_tables import DELETED, KeyedTable
 from fieldops.sources.outputs import OutputFolder
-from fieldops.sources.tables import read_lookup_sheet
+from fieldops.sources.tables import read_lookup_sheet, read_order_sheets
 
 DEFAULT_LOAD_START = date(2025, 6, 1)
 
@@ -136,7 +136,10 @@ class UnifiedStore:
         previous = self.version
         if previous is None:
             raise MissingInputError(f"no unified table to merge into in {self._output.root}")
-        version = previous + 1
+        with scratch_scope(self._output.spark):
+            self._merge(load, previous, previous + 1)
+
+    def _merge(self, load: DataFrame, previous: int, version: int) -> None:
         stored = self._visits.read(before=version)
         known = stored.join(side_table(load.select(*_KEY)), _KEY, "left_semi")
         arrivals = materialize(
@@ -174,7 +177,7 @@ def incremental_refresh(
     If there is no stored table yet, it is first built from the visits loaded before that date.
     """
     store = UnifiedStore(OutputFolder(spark, output_dir))
-    visits = conform(add_state_suffix(raw_orders(spark, input_dir)))
+    visits = conform_sheets(read_order_sheets(spark, input_dir), keep=["row_id", "loaded_at"])
     is_new = F.col("loaded_at") >= local_time(loaded_from)
     if store.version is None:
         store.start(visits.where(~is_new), stage_lookup(read_lookup_sheet(spark, input_dir)))

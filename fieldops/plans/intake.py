@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from fieldops.channels import CHANNEL_HEADERS, CHANNELS, Channel
 from fieldops.concurrency import map_concurrently
 from fieldops.functions.times import ISO_SECONDS, from_day_serial, to_timestamp_or_null
-from fieldops.operators.columns import union_sources
-from fieldops.plans.cleaning import read_order_numbers
-from fieldops.plans.etl import unify_staged
+from fieldops.operators.columns import map_columns, union_sources
+from fieldops.plans.cleaning import conform, read_order_numbers
+from fieldops.plans.etl import unify_conformed
 from fieldops.plans.staging import add_state_suffix, read_label_entries, staged_table
 from fieldops.schemas import SHEET_COLUMNS, TIMES
 from fieldops.scratch import materialize
@@ -29,6 +29,7 @@ SKIPPED_WORKBOOKS_TABLE = "skipped_workbooks"
 SKIPPED_CSV_TABLE = "skipped_csv_files"
 OVERLONG_TABLE = "overlong_records"
 CSV_ORDERS_TABLE = "csv_orders"
+STAGED_CSV_TABLE = "staged_csv_orders"
 
 
 def _decoded_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -70,10 +71,9 @@ def csv_records(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def read_times(records: DataFrame) -> DataFrame:
     """Parse the five times of text records; ``bad_times`` counts those that were given but unreadable."""
-    parsed = records.withColumn("times", F.transform(F.array(*TIMES), lambda text: to_timestamp_or_null(text)))
-    bad_times = F.size(F.array_compact(F.array(*TIMES))) - F.size(F.array_compact("times"))
-    times = {name: F.col("times")[index] for index, name in enumerate(TIMES)}
-    return parsed.withColumns({**times, "bad_times": bad_times}).drop("times")
+    present = F.size(F.array_compact(F.array(*TIMES)))
+    parsed = map_columns(records.withColumn("given_times", present), TIMES, to_timestamp_or_null)
+    return parsed.withColumn("bad_times", F.col("given_times") - present).drop("given_times")
 
 
 def type_csv_records(records: DataFrame) -> DataFrame:
@@ -115,7 +115,8 @@ def unify_from_workbooks(
     """
     output = OutputFolder(spark, output_dir)
     entries = read_label_entries(spark, lookup_dir or input_dir)
-    return unify_staged(output, ingest_workbooks(spark, input_dir, output.root), entries, key=WORKBOOK_KEY)
+    staged = ingest_workbooks(spark, input_dir, output.root)
+    return unify_conformed(output, conform(staged), entries, key=WORKBOOK_KEY)
 
 
 def read_order_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,8 +142,9 @@ def unify_from_csv_files(
     """Go from delivered CSV files to the unified order table in one run, as for workbooks."""
     output = OutputFolder(spark, output_dir)
     entries = read_label_entries(spark, lookup_dir or input_dir)
-    staged = add_state_suffix(read_times(read_order_csv(spark, input_dir, output.root)))
-    return unify_staged(output, output.write_table("staged_csv_orders", staged), entries, key=CSV_KEY)
+    records = read_order_csv(spark, input_dir, output.root)
+    staged = output.write_table(STAGED_CSV_TABLE, add_state_suffix(read_times(records)))
+    return unify_conformed(output, conform(staged), entries, key=CSV_KEY)
 
 
 def file_intake_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

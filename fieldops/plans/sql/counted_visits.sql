@@ -1,10 +1,10 @@
 -- Every conformed visit with its repaired times and the four counts, before the lookups.
 -- uses: conform_orders, repair_timeline
 SELECT * EXCLUDE (failed_id),
-       if(visit_date IS NULL, NULL, count(DISTINCT order_id) OVER crew_month) AS crew_orders_month,
-       if(visit_date IS NULL, NULL, count(DISTINCT order_id) OVER crew_day) AS crew_orders_day,
-       if(visit_date IS NULL, 0, count(DISTINCT failed_id) OVER city_month) AS city_failed_month,
-       if(visit_date IS NULL, 0, count(DISTINCT failed_id) OVER city_day) AS city_failed_day
+       if(crew IS NULL OR visit_date IS NULL, NULL, count(DISTINCT order_id) OVER crew_month) AS crew_orders_month,
+       if(crew IS NULL OR visit_date IS NULL, NULL, count(DISTINCT order_id) OVER crew_day) AS crew_orders_day,
+       if(city IS NULL OR visit_date IS NULL, 0, count(DISTINCT failed_id) OVER city_month) AS city_failed_month,
+       if(city IS NULL OR visit_date IS NULL, 0, count(DISTINCT failed_id) OVER city_day) AS city_failed_day
 FROM (
     SELECT t.*, crew, order_id, city, order_type, order_subtype, outcome,
            CAST(t.travel_start AS DATE) AS visit_date, if(outcome = 'NÃO EFETIVA', order_id, NULL) AS failed_id

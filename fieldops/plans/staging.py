@@ -1,6 +1,6 @@
 """Staging: the raw sheets cut down to their required columns, under names that both channels share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +10,12 @@ from fieldops.concurrency import map_concurrently
 from fieldops.functions.numbers import to_int_or
 from fieldops.functions.text import suffix_if_in
 from fieldops.headers import LOOKUP_HEADERS
-from fieldops.operators.columns import conform_columns, require_columns, union_sources
+from fieldops.operators.columns import conform_columns, map_columns, require_columns, union_sources
 from fieldops.operators.lookups import first_entries, unpivot_lists
-from fieldops.schemas import LOOKUP_IDS, STAGED_LOOKUP, STAGED_ORDERS
+from fieldops.schemas import LOOKUP_IDS, ROW_KEY, STAGED_LOOKUP
 from fieldops.scratch import side_table
 from fieldops.sources.outputs import OutputFolder
-from fieldops.sources.tables import LOOKUP_TABLE, read_lookup_sheet, read_order_sheet
+from fieldops.sources.tables import LOOKUP_TABLE, read_lookup_sheet, read_order_sheets
 
 STAGED_LOOKUP_TABLE = "staged_lookup"
 
@@ -28,38 +28,29 @@ def add_state_suffix(orders: DataFrame) -> DataFrame:
     return orders.withColumn("city", suffix_if_in(F.col("city"), SUFFIXED_CITIES, STATE_SUFFIX))
 
 
-def under_shared_names(sheet: DataFrame, channel: Channel, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    """A raw sheet's eleven columns, uncleaned, with its ``channel`` and the columns to ``keep``."""
+def under_shared_names(sheet: DataFrame, channel: Channel, keep: Sequence[str] = ROW_KEY) -> DataFrame:
+    """A raw sheet's ``channel``, the columns to ``keep``, and its eleven columns, uncleaned."""
     names = {name: name for name in keep} | {header: name for name, header in channel.sheet_headers.items()}
-    renamed = conform_columns(sheet, names, channel.table)
-    return renamed.withColumns({"channel": F.lit(channel.name), "order_ref": F.col("order_ref").cast("string")})
+    return conform_columns(sheet, names, channel.table).select(F.lit(channel.name).alias("channel"), "*")
 
 
-def raw_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Both sheets as they were loaded, with row_id and loaded_at, under the shared names."""
+def stack_sheets(sheets: Mapping[Channel, DataFrame], keep: Sequence[str] = ROW_KEY) -> DataFrame:
+    """Raw sheets as one table under the shared names, with every order reference as text."""
     return union_sources(
-        under_shared_names(read_order_sheet(spark, input_dir, channel), channel, ["row_id", "loaded_at"])
-        for channel in CHANNELS
+        under_shared_names(sheet, channel, keep).withColumn("order_ref", F.col("order_ref").cast("string"))
+        for channel, sheet in sheets.items()
     )
 
 
-def stage_order_sheet(sheet: DataFrame, channel: Channel) -> DataFrame:
-    return add_state_suffix(under_shared_names(sheet, channel)).select(*STAGED_ORDERS.names)
-
-
 def staged_orders(spark: SparkSession, input_dir: str, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     """The staged rows of the given channels, without writing anything."""
-    return union_sources(
-        stage_order_sheet(read_order_sheet(spark, input_dir, channel), channel) for channel in channels
-    )
+    return add_state_suffix(stack_sheets(read_order_sheets(spark, input_dir, channels)))
 
 
 def stage_lookup(sheet: DataFrame) -> DataFrame:
     """The lookup sheet with its hand-typed ids read as integers; an unreadable or blank id is 0."""
     require_columns(sheet, STAGED_LOOKUP.names, LOOKUP_TABLE)
-    with_ids = sheet.withColumn("ids", F.transform(F.array(*LOOKUP_IDS.values()), lambda cell: to_int_or(cell)))
-    ids = {name: F.col("ids")[index] for index, name in enumerate(LOOKUP_IDS.values())}
-    return with_ids.withColumns(ids).select(*STAGED_LOOKUP.names)
+    return map_columns(sheet, list(LOOKUP_IDS.values()), to_int_or).select(*STAGED_LOOKUP.names)
 
 
 def lookup_cells(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Counts are per channel and by repaired travel start. They are taken before the l
 that is later dropped for a misspelt label still counts.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ SUBJECTS = {"crew": "crew_orders", "city": "city_failed"}
 COUNT_KEY = ("channel", "subject", "name")
 
 
-def order_counts(repaired: DataFrame) -> DataFrame:
-    """Both subjects' counts from one scan: a row per channel, subject, name and month."""
+def order_counts(repaired: DataFrame, subjects: Iterable[str] = SUBJECTS) -> DataFrame:
+    """The subjects' counts from one scan: a row per channel, subject, name and month."""
     names = repaired.withColumn("city", F.when(is_failed(), F.col("city")))
-    counted = names.unpivot(["channel", "order_id", "travel_start"], list(SUBJECTS), "subject", "name")
+    counted = names.unpivot(["channel", "order_id", "travel_start"], list(subjects), "subject", "name")
     return distinct_counts_by_period(counted, COUNT_KEY, "order_id", "travel_start")
 
 
@@ -29,13 +31,11 @@ def attach_subject_counts(df: DataFrame, counts: DataFrame, subject: str, time:
 
 
 def attach_order_counts(repaired: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the four counts. An undated visit has an unknown crew workload, and no city failures."""
+    """Add the four counts. Without a crew or a date the workload is unknown; city failures are never null."""
     for subject in SUBJECTS:
         repaired = attach_subject_counts(repaired, counts, subject, "travel_start")
-    dated = F.col("travel_start").isNotNull()
-    return repaired.withColumns(
-        {name: F.when(dated, F.col(name)) for name in ("crew_orders_month", "crew_orders_day")}
-    )
+    known = F.expr("crew IS NOT NULL AND travel_start IS NOT NULL")
+    return repaired.withColumns({name: F.when(known, F.col(name)) for name in ("crew_orders_month", "crew_orders_day")})
 
 
 def _daily_counts(spark: SparkSession, input_dir: str, subject: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _daily_counts(spark: SparkSession, input_dir: str, subject: str) -> DataFram
         .groupBy("channel", subject, period_key(F.col("travel_start"), "day").alias("visit_date"))
         .agg(F.count("*").alias("visits"))
     )
-    counted = attach_subject_counts(days, order_counts(repaired), subject, "visit_date")
+    counted = attach_subject_counts(days, order_counts(repaired, [subject]), subject, "visit_date")
     return counted.select(*days.columns, f"{SUBJECTS[subject]}_day", f"{SUBJECTS[subject]}_month")
 
 

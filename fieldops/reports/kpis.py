@@ -37,10 +37,10 @@ def _sums(names: Sequence[str]) -> list[Column]:
 
 
 def _per_order(visits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Additive totals per group and order. Times are summed as whole numbers, so no rounding builds up."""
+    """Additive totals per group and order. Microseconds are summed as doubles, which cannot overflow."""
 
     def total_micros(duration: str) -> Column:
-        return F.sum(micros_between(*map(F.col, DURATIONS[duration])).cast("decimal(28, 0)"))
+        return F.sum(micros_between(*map(F.col, DURATIONS[duration])).cast("double"))
 
     numbered = F.col("order_id").isNotNull()
     return visits.groupBy(*dict.fromkeys([*by, *ORDER_KEY])).agg(
@@ -59,8 +59,8 @@ def _measures() -> list[Column | str]:
         *_ORDER_SUMS,
         F.try_divide("failed_orders", "order_count").alias("failure_rate"),
         F.expr("response_min / visits AS mean_response_min"),
-        F.expr(f"double(travel_us) / visits / {MICROS_PER_MINUTE} AS mean_travel_min"),
-        F.expr(f"double(service_us) / visits / {MICROS_PER_MINUTE} AS mean_service_min"),
+        F.expr(f"travel_us / visits / {MICROS_PER_MINUTE} AS mean_travel_min"),
+        F.expr(f"service_us / visits / {MICROS_PER_MINUTE} AS mean_service_min"),
     ]
 
 

@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.channels import CHANNELS
+from fieldops.functions.text import recode
 from fieldops.functions.times import HOUR, period_key
 from fieldops.operators.outliers import below_sigma_limit, column_moments
 from fieldops.plans.cleaning import INTERVALS, conform_orders, dispatch_lags, fill_times, repair
 from fieldops.plans.features import TRAVEL_SIGMAS, add_durations, within_response_cap, within_travel_cap
-from fieldops.functions.text import recode
 from fieldops.plans.labels import add_label_ids, passes_lookups
-from fieldops.plans.staging import raw_orders, read_label_entries, staged_orders
+from fieldops.plans.staging import read_label_entries, stack_sheets, staged_orders
 from fieldops.schemas import SHEET_COLUMNS, TIMES
 from fieldops.scratch import materialize
+from fieldops.sources.tables import read_order_sheets
 
 LATE_AFTER = 24 * HOUR
 FUNNEL_STAGES = ("raw", "lookups", "response_cap", "travel_cap", "travel_sigma")
@@ -71,7 +72,8 @@ def daily_load_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     A day's resent rows are its rows less its first copies, so copies are never joined to each other.
     """
     key = ["channel", "load_date"]
-    visits = raw_orders(spark, input_dir).withColumn("load_date", period_key(F.col("loaded_at"), "day"))
+    raw = stack_sheets(read_order_sheets(spark, input_dir), keep=["row_id", "loaded_at"])
+    visits = raw.withColumn("load_date", period_key(F.col("loaded_at"), "day"))
     loads = visits.groupBy(key).agg(
         F.count("*").alias("loaded_rows"),
         F.count_if(F.expr(" OR ".join(f"{time} IS NULL" for time in TIMES))).alias("incomplete_rows"),

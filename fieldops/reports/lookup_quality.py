@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from fieldops.functions.numbers import to_int_or
 from fieldops.operators.lookups import lookup, unpivot_lists
 from fieldops.operators.similarity import edit_distance_join
-from fieldops.plans.cleaning import conform_orders
-from fieldops.plans.labels import is_optional, list_of, rejected_visits
+from fieldops.plans.cleaning import conform_orders, repair
+from fieldops.plans.etl import add_channel_id
+from fieldops.plans.labels import is_optional, list_of, passes_lookups, rejected_visits
 from fieldops.plans.staging import lookup_cells, read_label_entries
-from fieldops.schemas import LABEL_IDS, LOOKUP_IDS, LOOKUP_LISTS, TIMES, VISIT_KEY
+from fieldops.plans.workload import attach_order_counts, order_counts
+from fieldops.schemas import LABEL_IDS, LOOKUP_IDS, LOOKUP_LISTS, TIMES, UNIFIED_ORDERS, VISIT_KEY
 from fieldops.scratch import materialize, side_table
 from fieldops.sources.outputs import OutputFolder
 from fieldops.sources.tables import read_lookup_sheet
@@ -62,6 +64,24 @@ def null_safe_lookup_fanout(spark: SparkSession, input_dir: str) -> DataFrame:
     return visits.select(*VISIT_KEY, *(F.zeroifnull(name).alias(name) for name in _MATCH_COLUMNS.values()), copies)
 
 
+def unify_with_legacy_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild the unified table as spreadsheet-style lookups would, to reconcile with figures made that way.
+
+    A null label takes the id of every sheet row that is blank in its list, and a label listed twice
+    takes both. There is one row per visit and combination of ids; ``copies`` says how often such lookups
+    would repeat it, so that the repeats are never built.
+    """
+    listings = lookup_cells(spark, input_dir).groupBy("dimension", "label", "label_id").count()
+    entries = side_table(listings.withColumn("match", F.struct("label_id", "count")))
+    repaired = repair(conform_orders(spark, input_dir))
+    visits = attach_order_counts(repaired, side_table(order_counts(repaired))).withColumn("copies", F.lit(1))
+    for label, id_column in LABEL_IDS.items():
+        matched = lookup(visits, entries, list_of(label), label, "match", null_safe=True, value="match")
+        copies = F.col("copies") * F.coalesce("match.count", F.lit(1))
+        visits = matched.withColumns({id_column: F.col("match.label_id"), "copies": copies}).drop("match")
+    return add_channel_id(visits.where(passes_lookups())).select(*UNIFIED_ORDERS.names, "copies")
+
+
 def quarantine_unknown_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the visits that the lookups drop, with every reason, so that they can be corrected."""
     rejected = rejected_visits(conform_orders(spark, input_dir), read_label_entries(spark, input_dir))

@@ -1,21 +1,25 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import contextlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.errors import SetupError, TooManyValuesError
-from fieldops.files import Location
+from fieldops.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.fieldops.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
-_RUN_NAME = f"fieldops-{uuid.uuid4().hex}"
-_SETUP_LOCK = threading.Lock()
+_setup_lock = threading.Lock()
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,14 +39,30 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    with _setup_lock:
+        parent = shared_folder(spark)
+        if parent not in _application_folders:
+            _application_folders[parent] = TemporaryFolder(spark, parent)
+        return _application_folders[parent]
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own part of the shared folder, which goes when it ends."""
-    with _SETUP_LOCK:
-        run_folder = f"{shared_folder(spark)}/{_RUN_NAME}"
-        location = Location(spark, run_folder)
-        if not location.exists():
-            location.make_temporary_folder()
-    return f"{run_folder}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts until the current scope or the application ends."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the space of the tables materialized inside, for work whose results are stored elsewhere."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -61,7 +81,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """As :func:`materialize`, where the partitions and the order of rows must stay exactly as they are."""
-    with _SETUP_LOCK:
+    with _setup_lock:
         shared_folder(df.sparkSession)
     return df.checkpoint()
 

@@ -37,6 +37,7 @@ def write_delimited(df: DataFrame, path: str, bom: bool = True) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat=TIME_FORMAT,
+        maxRecordsPerFile=MAX_RECORDS_PER_FILE,
         # A record that starts with the comment mark gets quoted, so choose one that is quoted anyway.
         comment=SEPARATOR,
     ).csv(path)

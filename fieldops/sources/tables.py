@@ -1,11 +1,13 @@
 """Parquet tables read with declared schemas. An input folder holds each table as ``<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldops import schemas
-from fieldops.channels import Channel
+from fieldops.channels import CHANNELS, Channel
 from fieldops.errors import MissingInputError
 from fieldops.files import Location
 from fieldops.operators.columns import require_columns
@@ -45,8 +47,13 @@ def order_sheet_schema(channel: Channel) -> StructType:
     return schemas.schema_of(("row_id", *types, "loaded_at"), **types)
 
 
-def read_order_sheet(spark: SparkSession, input_dir: str, channel: Channel) -> DataFrame:
-    return read_table(spark, input_path(input_dir, channel.table), order_sheet_schema(channel))
+def read_order_sheets(
+    spark: SparkSession, input_dir: str, channels: Sequence[Channel] = CHANNELS
+) -> dict[Channel, DataFrame]:
+    return {
+        channel: read_table(spark, input_path(input_dir, channel.table), order_sheet_schema(channel))
+        for channel in channels
+    }
 
 
 def read_lookup_sheet(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -28,20 +28,20 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
     """Stream a member's elements of one tag, releasing each after use."""
     with archive.open(part) as member:
         for _, element in ElementTree.iterparse(member):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _string(item: Element) -> str:
+def _string(item: Element, ns: str) -> str:
     """Plain text, or rich-text runs joined; phonetic hints are not part of it."""
-    return "".join(text.text or "" for path in ("{*}t", "{*}r/{*}t") for text in item.iterfind(path))
+    return "".join([run.findtext(ns + "t", "") for run in (item, *item.findall(ns + "r"))])
 
 
-def _cell(element: Element, shared_strings: Sequence[str]) -> Cell:
-    kind, text = element.get("t", "n"), element.findtext("{*}v")
+def _cell(element: Element, ns: str, shared_strings: Sequence[str]) -> Cell:
+    kind, text = element.get("t", "n"), element.findtext(ns + "v")
     if kind == "inlineStr":
-        text = "".join(map(_string, element.iterfind("{*}is")))
+        text = "".join([_string(item, ns) for item in element.findall(ns + "is")])
     elif kind == "s" and text:
         text = shared_strings[int(text)]
     return (text, kind == "n") if text and kind != "e" else _BLANK
@@ -60,18 +60,20 @@ def _first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
         (workbook,) = _linked_parts(archive, "", "officeDocument").values()
         listed = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
         (link_id,) = (value for name, value in listed.items() if name.endswith("}id"))
+        # Strict and transitional workbooks differ in their namespace. Naming it is far faster than a wildcard.
+        ns = listed.tag.removesuffix("sheet")
         shared_strings = [
-            _string(item)
+            _string(item, ns)
             for part in _linked_parts(archive, workbook, "sharedStrings").values()
-            for item in _elements(archive, part, "si")
+            for item in _elements(archive, part, ns + "si")
         ]
         row_number = 0
-        for row in _elements(archive, _linked_parts(archive, workbook, "worksheet")[link_id], "row"):
+        for row in _elements(archive, _linked_parts(archive, workbook, "worksheet")[link_id], ns + "row"):
             row_number = int(row.get("r", row_number + 1))
             cells, column = {}, 0
-            for element in row.iterfind("{*}c"):
+            for element in row.findall(ns + "c"):
                 column = _column_number(element.get("r", "")) or column + 1
-                cells[column] = _cell(element, shared_strings)
+                cells[column] = _cell(element, ns, shared_strings)
             yield row_number, cells
 
 

@@ -15,7 +15,7 @@ from fieldops.schemas import LONG, TIME, schema_of
 from fieldops.scratch import side_table
 from fieldops.sources.batch_tables import DELETED, AppendTable, KeyedTable
 from fieldops.sources.outputs import OutputFolder
-from fieldops.streaming.running import catch_up, conformed_stream
+from fieldops.streaming.running import conformed_stream, process_batches
 
 BURSTS_TABLE = "emergency_bursts"
 MIN_BURST_ORDERS = 3
@@ -110,5 +110,5 @@ def stream_emergency_bursts(spark: SparkSession, input_dir: str, output_dir: str
     tables = BurstTables(output)
     visits = conformed_stream(spark, input_dir, [EMERGENCY]).where(has_order_number())
     requests = visits.select("city", "order_id", "requested_at").dropna()
-    catch_up(output, BURSTS_TABLE, requests.writeStream.foreachBatch(tables.add))
+    process_batches(output, BURSTS_TABLE, requests, tables.add)
     return tables.bursts.read()

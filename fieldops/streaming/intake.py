@@ -13,7 +13,8 @@ from fieldops.sources.batch_tables import AppendTable
 from fieldops.sources.csv_files import decode_csv_files
 from fieldops.sources.deliveries import DELIVERY_TABLES, USABLE, delivered_once
 from fieldops.sources.outputs import OutputFolder
-from fieldops.streaming.running import catch_up, read_table_stream
+from fieldops.streaming.copies import first_of_each_key
+from fieldops.streaming.running import process_batches, read_table_stream
 
 LIVE_CSV_ORDERS_TABLE = "live_csv_orders"
 LIVE_REJECTED_TABLE = "live_rejected_files"
@@ -53,12 +54,12 @@ def stream_csv_intake(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     output = OutputFolder(spark, output_dir)
     deliveries = read_table_stream(spark, input_dir, DELIVERY_TABLES["csv"], DELIVERIES)
-    decoded = decode_csv_files(delivered_once(deliveries.dropDuplicates(["file_id"])), CHANNEL_HEADERS)
+    decoded = decode_csv_files(delivered_once(first_of_each_key(deliveries, ["file_id"])), CHANNEL_HEADERS)
     tables = {name: AppendTable(spark, output.table_path(name), df.schema) for name, df in _outputs(decoded).items()}
 
     def store(rows: DataFrame, batch: int) -> None:
         additions = _outputs(materialize(rows))
         map_concurrently(spark, lambda name: tables[name].append(additions[name], batch), tables)
 
-    catch_up(output, LIVE_CSV_ORDERS_TABLE, decoded.writeStream.foreachBatch(store))
+    process_batches(output, LIVE_CSV_ORDERS_TABLE, decoded, store)
     return _summed_per_day(tables[LIVE_TOTALS_TABLE].read())

@@ -9,7 +9,7 @@ disk rather than on the heap.
 """
 
 import contextlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,9 +17,8 @@ from pyspark.sql.types import StructType
 
 from fieldops.channels import CHANNELS, Channel
 from fieldops.files import Location
-from fieldops.operators.columns import union_sources
-from fieldops.plans.cleaning import conform
-from fieldops.plans.staging import add_state_suffix, under_shared_names
+from fieldops.plans.cleaning import conform_sheets
+from fieldops.scratch import scratch_scope
 from fieldops.sources.batch_tables import KeyedTable
 from fieldops.sources.outputs import OutputFolder
 from fieldops.sources.tables import input_path, order_sheet_schema, read_table
@@ -32,6 +31,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping that metric would cost an extra lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,15 +45,16 @@ def read_table_stream(spark: SparkSession, input_dir: str, table: str, schema: S
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def raw_order_stream(spark: SparkSession, input_dir: str, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
-    return union_sources(
-        under_shared_names(read_table_stream(spark, input_dir, channel.table, order_sheet_schema(channel)), channel)
-        for channel in channels
-    )
+def order_sheet_streams(
+    spark: SparkSession, input_dir: str, channels: Sequence[Channel] = CHANNELS
+) -> dict[Channel, DataFrame]:
+    return {
+        channel: read_table_stream(spark, input_dir, channel.table, order_sheet_schema(channel)) for channel in channels
+    }
 
 
 def conformed_stream(spark: SparkSession, input_dir: str, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
-    return conform(add_state_suffix(raw_order_stream(spark, input_dir, channels)))
+    return conform_sheets(order_sheet_streams(spark, input_dir, channels))
 
 
 @contextlib.contextmanager
@@ -83,6 +85,18 @@ def catch_up(output: OutputFolder, name: str, writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def process_batches(
+    output: OutputFolder, name: str, rows: DataFrame, store: Callable[[DataFrame, int], object]
+) -> None:
+    """Hand each batch's new or changed rows to ``store``, which must be safe to repeat with the same number."""
+
+    def process(changed: DataFrame, batch: int) -> None:
+        with scratch_scope(output.spark):
+            store(changed, batch)
+
+    catch_up(output, name, rows.writeStream.outputMode("update").foreachBatch(process))
+
+
 def append_stream(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
     """Append a stream's rows to a table exactly once, and return the table."""
     path = output.table_path(name)
@@ -93,5 +107,5 @@ def append_stream(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame
 def upsert_stream(output: OutputFolder, name: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a table, and return the table."""
     table = KeyedTable(output.spark, output.table_path(name), totals.schema, key)
-    catch_up(output, name, totals.writeStream.outputMode("update").foreachBatch(table.upsert))
+    process_batches(output, name, totals, table.upsert)
     return table.read()

@@ -4,7 +4,7 @@ Visits are cleaned but neither repaired nor looked up. No state row grows with t
 orders are counted by remembering each one under a key of its own, never in a set per city or crew.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +15,47 @@ from fieldops.operators.period_counts import day_bit
 from fieldops.plans.cleaning import has_order_number, is_failed
 from fieldops.plans.features import within_response_cap
 from fieldops.schemas import ORDER_KEY
+from fieldops.sources.batch_tables import KeyedTable
 from fieldops.sources.outputs import OutputFolder
-from fieldops.streaming.running import conformed_stream, upsert_stream
+from fieldops.streaming.copies import IS_FIRST, track_groups
+from fieldops.streaming.running import conformed_stream, process_batches, upsert_stream
 
 ALERT_WINDOW = "24 hours"
 ALERT_EVERY = "6 hours"
 
 
-def _with_distinct_orders(
-    visits: DataFrame, key: Sequence[str], counts: Mapping[str, Column], aggregates: Sequence[Column]
+def _upsert_order_counts(
+    output: OutputFolder,
+    name: str,
+    visits: DataFrame,
+    key: list[str],
+    counts: Mapping[str, Column],
+    aggregates: Mapping[str, Column],
 ) -> DataFrame:
-    """Per ``key``: ``aggregates`` of the visits, and for each of ``counts`` the distinct orders that meet it.
+    """Keep a table of ``aggregates`` per key, and of the distinct orders that meet each of ``counts``.
 
-    A stream has no distinct count. So it is joined by a second one, holding a row for the first time
-    each order meets each condition. Those rows are null outside the key, and aggregates must skip them.
+    A stream has no distinct count. So beside a key's own state row there is one for each order and
+    condition that it has met; those are null outside the key, and the aggregates must skip them.
+    A batch adds the orders that it is the first to bring to the stored counts.
     """
-    met = F.array(*(F.when(condition, name) for name, condition in counts.items()))
+    met = F.array(*(F.when(condition, count) for count, condition in counts.items()))
     sightings = visits.select(*key, "order_id", F.explode(met).alias("counted")).dropna()
-    rows = visits.unionByName(sightings.dropDuplicates().drop("order_id"), allowMissingColumns=True)
-    distinct_orders = [F.count_if(F.col("counted") == name).alias(name) for name in counts]
-    return rows.groupBy(*key).agg(*aggregates, *distinct_orders)
+    rows = visits.drop("order_id").unionByName(sightings, allowMissingColumns=True)
+    state = track_groups(rows, [*key, "counted", "order_id"], *(value.alias(n) for n, value in aggregates.items()))
+
+    def per_key(changed: DataFrame) -> DataFrame:
+        new_orders = [F.count_if(F.col(IS_FIRST) & (F.col("counted") == count)).alias(count) for count in counts]
+        return changed.groupBy(key).agg(*(F.max(column).alias(column) for column in aggregates), *new_orders)
+
+    table = KeyedTable(output.spark, output.table_path(name), per_key(state).schema, key)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        before = table.read(before=batch).select(*key, F.struct(*counts).alias("before"))
+        totals = {count: F.col(count) + F.zeroifnull(f"before.{count}") for count in counts}
+        table.upsert(per_key(changed).join(before, key, "left").withColumns(totals), batch)
+
+    process_batches(output, name, state, store)
+    return table.read()
 
 
 def stream_city_failures(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,8 +67,8 @@ def stream_city_failures(spark: SparkSession, input_dir: str, output_dir: str |
         .withColumn("visit_date", period_key(F.col("travel_start"), "day"))
     )
     counts = {"order_count": F.lit(True), "failed_orders": is_failed()}
-    days = _with_distinct_orders(visits, key, counts, [F.count("row_id").alias("visits")])
-    return upsert_stream(OutputFolder(spark, output_dir), "live_city_days", days, key)
+    output = OutputFolder(spark, output_dir)
+    return _upsert_order_counts(output, "live_city_days", visits, key, counts, {"visits": F.count("travel_start")})
 
 
 def stream_crew_workload(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,9 +86,8 @@ def stream_crew_workload(spark: SparkSession, input_dir: str, output_dir: str |
         "last_start": last["travel_start"],
         "last_city": last["city"],
     }
-    months = _with_distinct_orders(visits, key, counts, [value.alias(name) for name, value in activity.items()])
-    output = OutputFolder(spark, output_dir)
-    return upsert_stream(output, "live_crew_months", months.select(*key, *counts, *activity), key)
+    months = _upsert_order_counts(OutputFolder(spark, output_dir), "live_crew_months", visits, key, counts, activity)
+    return months.select(*key, *counts, *activity)
 
 
 def stream_order_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -52,7 +52,11 @@ def read_csv_file(channel: str, content: bytes | None) -> tuple[str, list[tuple]
 
 def parse_time(text: str | None) -> datetime | None:
     shape = re.sub(r"\.9{1,6}\Z", ".9", re.sub("[0-9]", "9", text or ""))
-    layouts = {"9999-99-99": "%Y-%m-%d", "99/99/9999 99:99": "%d/%m/%Y %H:%M", "99/99/9999 99:99:99": "%d/%m/%Y %H:%M:%S"}
+    layouts = {
+        "9999-99-99": "%Y-%m-%d",
+        "99/99/9999 99:99": "%d/%m/%Y %H:%M",
+        "99/99/9999 99:99:99": "%d/%m/%Y %H:%M:%S",
+    }
     for gap in " T":
         for clock, layout in {"99:99": "%H:%M", "99:99:99": "%H:%M:%S", "99:99:99.9": "%H:%M:%S.%f"}.items():
             layouts[f"9999-99-99{gap}{clock}"] = f"%Y-%m-%d{gap}{layout}"

@@ -30,13 +30,17 @@ def load_table(folder: str | Path, table: str) -> pa.Table:
     return ds.dataset(Path(folder, f"{table}.parquet")).to_table()
 
 
-def defined_result(folder: str | Path, name: str) -> pa.Table:
-    """What a job's SQL definition gives on the tables in ``folder``."""
+def sql_result(folder: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
             if Path(folder, f"{table}.parquet").exists():
                 connection.register(table, load_table(folder, table))
-        return pa.table(connection.sql(sql_definition(name)))
+        return pa.table(connection.sql(statement))
+
+
+def defined_result(folder: str | Path, name: str) -> pa.Table:
+    """What a job's SQL definition gives on the tables in ``folder``."""
+    return sql_result(folder, sql_definition(name))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -55,7 +59,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), 1e-9, 1e-9, err_msg=field.name)
         elif not left.equals(right):
             row = next(i for i, pair in enumerate(zip(left.to_pylist(), right.to_pylist())) if pair[0] != pair[1])
-            raise AssertionError(f"{field.name}: {actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}")
+            found, wanted = (table.take([row]).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{field.name}: {found} != {wanted}")
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -18,7 +18,7 @@ from fieldops.plans.exports import export_unified_csv
 from fieldops.reports.kpis import order_kpis
 from fieldops.reports.maps import city_map_layer
 from fieldops.schemas import COUNTS, TIMES
-from fieldops.sources.delimited import read_delimited
+from fieldops.sources import delimited
 from fieldops.sources.outputs import OutputFolder
 from tests.samples import BOUNDARIES, visit, write_inputs
 from tests.support import defined_result, export_parts, load_table, rows_of
@@ -114,7 +114,14 @@ def test_only_an_absent_channel_counts_as_empty(spark, tmp_path):
 def test_delimited_text_is_read_by_header_without_bad_bytes_or_missing_tokens(spark, tmp_path):
     # The stray bytes are made up for the test.
     (tmp_path / "sheet.csv").write_bytes(b'\xef\xbb\xbfA;B C;D\r\nGOI\xffAS;"x;\n""y""";1\r\nNULL; z ;2\r\n')
-    assert rows_of(read_delimited(spark, str(tmp_path), ["B C", "A"])) == [(" z ", None), ('x;\n"y"', "GOIAS")]
+    fields = delimited.read_delimited(spark, str(tmp_path), ["B C", "A"])
+    assert rows_of(fields) == [(" z ", None), ('x;\n"y"', "GOIAS")]
+
+
+def test_a_long_export_is_cut_into_headed_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_RECORDS_PER_FILE", 2)
+    OutputFolder(spark, str(tmp_path)).export("numbers", spark.range(5, numPartitions=1), {"id": "ID"})
+    assert export_parts(tmp_path, "numbers") == [(["ID"], "0\n1\n"), (["ID"], "2\n3\n"), (["ID"], "4\n")]
 
 
 def test_the_map_layer_is_valid_geojson(spark, awkward_dir, tmp_path):

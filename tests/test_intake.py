@@ -1,17 +1,20 @@
 """Delivered workbooks and CSV files. The broken files here are made up for the tests."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 from fieldops.channels import CHANNELS, COMMERCIAL, EMERGENCY
 from fieldops.errors import MissingInputError
 from fieldops.plans import intake
 from fieldops.plans.staging import stage_orders
 from fieldops.schemas import DELIVERIES, SHEET_COLUMNS, TIMES
+from fieldops.sources import xlsx
 from tests.brute_force import parse_time, read_csv_file
 from tests.samples import spreadsheet_visits, write_inputs, write_part
 from tests.support import assert_same_rows, defined_result, load_table, rows_of
@@ -87,6 +90,16 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
     ]
 
 
+def test_the_cell_reader_runs_where_the_package_is_not_installed():
+    task = cloudpickle.dumps((xlsx.read_columns, workbook([["A"], ["x"]])))
+    program = (
+        "import pickle, sys; sys.modules['fieldops'] = None;"
+        "read, content = pickle.load(sys.stdin.buffer); print(read(content, ['A']))"
+    )
+    result = subprocess.run([sys.executable, "-c", program], input=task, capture_output=True, check=True)
+    assert result.stdout.decode().strip() == "([], [(2, [('x', False)])])"
+
+
 def test_the_intake_report_gives_each_file_its_reason(spark, tmp_path):
     miscased = [name.title() if name in ("PREFIXO", "MUNICIPIO") else name for name in COMMERCIAL.headers]
     good = workbook([COMMERCIAL.headers, ["PRI01"], ["PRI01"]])
@@ -124,7 +137,8 @@ def sheet_dir(tmp_path_factory):
 
 def test_a_folder_of_workbooks_unifies_like_the_tables_it_was_made_from(spark, sheet_dir, tmp_path):
     for channel in CHANNELS:
-        rows = [[each[name] for name in SHEET_COLUMNS] for each in spreadsheet_visits() if each["channel"] == channel.name]
+        visits = [each for each in spreadsheet_visits() if each["channel"] == channel.name]
+        rows = [[each[name] for name in SHEET_COLUMNS] for each in visits]
         (tmp_path / channel.name).mkdir()
         (tmp_path / channel.name / "first.xlsx").write_bytes(workbook([channel.headers, *rows[:100]]))
         reversed_columns = [row[::-1] for row in (channel.headers, *rows[100:])]

@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from fieldops.channels import COMMERCIAL
 from fieldops.errors import MissingColumnsError, MissingInputError, NoTrainingRowsError
 from fieldops.ml import clustering, datasets, forecasts, jobs, models, predictions
-from fieldops.ml.preparation import OneHot, prepare, standardize
+from fieldops.ml.preparation import OneHot, marking_missing, prepare, standardize
 from fieldops.ml.settings import PRODUCTION, REHEARSAL, Boosting, TuningGrid
-from fieldops.ml.training import fit_pipeline, load_model, score
+from fieldops.ml.training import fit_classifier, fit_regressor, load_model, regression_set, score
 from fieldops.ml.tuning import Candidate, best_candidate, grid_search
-from fieldops.plans.features import read_features
+from fieldops.plans.etl import unified_visits
+from fieldops.plans.features import DEFAULT_AS_OF, feature_table, read_features
 from tests.samples import visit, write_inputs
 from tests.support import assert_same_rows, defined_result, export_parts, rows_of
 
@@ -56,7 +57,7 @@ def features(medium_dir):
 
 @pytest.fixture(scope="module")
 def small_features(spark, small_dir):
-    return read_features(spark, small_dir)
+    return feature_table(unified_visits(spark, small_dir), DEFAULT_AS_OF)
 
 
 def test_production_settings():
@@ -71,17 +72,31 @@ def test_one_hot_drops_the_first_level_and_ignores_unseen_values(spark):
     train = spark.createDataFrame([("", "x"), ("b", "x"), ("c", None)], "city string, crew string")
     preparation = prepare({}, OneHot.fit(train, ["crew", "city"]), coded=["city"])
     later = spark.createDataFrame([(city, "y") for city in ("", "c", "z", None)], "city string, crew string")
-    vectors = {row.city: list(row.features) for row in PipelineModel(preparation.stages).transform(later).collect()}
+    vectors = {row.city: list(row.features) for row in preparation.transform(later).collect()}
     assert preparation.slots == ["city_code", "city", "city"]
     assert vectors == {"": [0, 0, 0], "c": [2, 0, 1], "z": [-1, 0, 0], None: [-1, 0, 0]}
 
 
 def test_scaling_handles_nulls_constants_and_columns_without_values(spark):
-    train = spark.createDataFrame([(-1, 0.1, None), (-3, 0.1, None), *[(None, 0.1, None)] * 6], "a int, b double, c int")
+    rows = [(-1, 0.1, None), (-3, 0.1, None), *[(None, 0.1, None)] * 6]
+    train = spark.createDataFrame(rows, "a int, b double, c int")
     later = spark.createDataFrame([(None, 0.1, 1), (0, 2.1, None)], train.schema)
     assert rows_of(standardize(later, train, "abc").drop(*"abc")) == [(0.0, 0.0, None), (4.0, 2.0, None)]
 
 
+@pytest.mark.parametrize(("fit", "trees"), [(fit_regressor, GBTRegressor), (fit_classifier, GBTClassifier)])
+def test_pooled_rows_give_the_same_trees_as_the_rows_themselves(spark, fit, trees):
+    rows = spark.range(3000).selectExpr("id", "bigint(-ln(rand(1)) * 1.5) AS a", "id % 5 AS b")
+    signal = F.sin("a") + F.col("b") / 4 + F.randn(2)
+    rows = rows.withColumn("y", signal if trees is GBTRegressor else (signal > 1).cast("double"))
+    preparation, boosting = prepare(marking_missing(["a", "b"])), Boosting(4, 4, 0.3)
+    assert regression_set(rows, preparation, "y").size < 100
+
+    unpooled = trees(labelCol="y", maxIter=4, maxDepth=4, stepSize=0.15, minInstancesPerNode=boosting.min_leaf_rows)
+    expected = preparation.followed_by(unpooled.fit(preparation.transform(rows)))
+    assert_same_rows(*(score(rows, model, "p") for model in (fit(rows, preparation, "y", boosting), expected)))
+
+
 def test_service_duration_model(spark, medium_dir, features, tmp_path):
     scored = jobs.service_duration_model(spark, medium_dir, str(tmp_path), settings=REHEARSAL)
     result = keyed(scored)
@@ -89,7 +104,8 @@ def test_service_duration_model(spark, medium_dir, features, tmp_path):
     assert result.is_test.equals(keyed(datasets.holdout_split(spark, medium_dir)).is_test)
     assert_beats_the_mean(result, "service_min", "service_min_pred", ~result.is_test, result.is_test)
 
-    reloaded = forecasts.score_durations(read_features(spark, medium_dir), str(tmp_path / "models" / "service_duration"))
+    unscored = read_features(spark, medium_dir, models.DURATION_FEATURES)
+    reloaded = forecasts.score_durations(unscored, str(tmp_path / "models" / "service_duration"))
     assert_same_rows(*(df.select(*KEY, "service_min_pred") for df in (reloaded, scored)))
 
 
@@ -167,7 +183,7 @@ def test_scoring_a_models_first_trees_equals_fitting_a_shorter_one(small_feature
 
     short, _ = grid_search(rows, "travel_min", scaled, TuningGrid((3, 6), (0.1,), (3,), (0.8,)))
     train = rows.where("fold <> 1")
-    model = fit_pipeline(train, scaled(train), GBTRegressor(**short.boosting.spark_params()), "travel_min")
+    model = fit_regressor(train, scaled(train), "travel_min", short.boosting)
     evaluator = RegressionEvaluator(labelCol="travel_min", metricName="r2")
     assert short.boosting.trees == 3
     assert short.fold_r2[1] == pytest.approx(evaluator.evaluate(model.transform(rows.where("fold = 1"))))
@@ -193,7 +209,8 @@ def test_the_scored_table_of_awkward_visits(spark, awkward_dir, tmp_path):
 
     assert np.isfinite(result.filter(like="_min_pred")).all(axis=None)
     for group in ("crew", "city"):
-        assert (result[f"{group}_median_pred"] == result.groupby(group).service_min_pred.transform("median").round()).all()
+        medians = result.groupby(group).service_min_pred.transform("median")
+        assert (result[f"{group}_median_pred"] == medians.round()).all()
     header, body = export_parts(tmp_path, "scored")[0]
     assert len(header) == 38 and header[-3] == "TEMPO_DESLOCAMENTO_PRED"
     assert body.split(";")[-3] in {f"{value:.2f}" for value in result.travel_min_pred}
@@ -278,6 +295,15 @@ def test_visit_clusters_are_stable_and_numbered_by_size(spark, medium_dir, featu
     assert list(sizes.index) == list(range(6)) and sizes.is_monotonic_decreasing
 
 
+def test_a_citys_mix_of_patterns_is_compared_with_the_overall_one(spark, awkward_dir):
+    visits = clustering.cluster_visits(spark, awkward_dir).toPandas()
+    mix = clustering.city_pattern_mix(spark, awkward_dir).toPandas().set_index(["city", "cluster_id"]).sort_index()
+    shares = visits.groupby("city").cluster_id.value_counts(normalize=True).sort_index()
+    assert mix.visits.equals(visits.groupby(["city", "cluster_id"]).size())
+    assert np.allclose(mix.city_share, shares)
+    assert np.allclose(mix.lift, shares.div(visits.cluster_id.value_counts(normalize=True), level="cluster_id"))
+
+
 @pytest.mark.parametrize("distinct_points", [0, 1, 3])
 def test_there_are_no_more_clusters_than_distinct_points(spark, tmp_path, distinct_points):
     ends = [pd.Timestamp(2024, 3, 1, 10 + point) for point in range(distinct_points)] * 4

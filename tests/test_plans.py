@@ -1,13 +1,16 @@
 """The shape of the plans that must hold at scale, and where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from fieldops.concurrency import run_concurrently
 from fieldops.errors import SetupError
 from fieldops.plans.etl import unified_visits
 from fieldops.reports.responses import response_outlier_audit, slowest_responses
-from fieldops.scratch import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING, materialize, shared_folder
+from fieldops.scratch import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, defined_result
 
 
@@ -54,6 +57,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_a_scope_frees_its_own_intermediate_results_only(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *run_concurrently(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
