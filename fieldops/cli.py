@@ -41,16 +41,16 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """A job that writes outputs of its own is given the folder; any other's result is stored under its name."""
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in _DATE_OPTIONS if getattr(args, name)}
     if unused := options.keys() - accepted.keys():
         raise SetupError(f"{args.job} does not take {', '.join(sorted(unused))}")
-    if "output_dir" in accepted:
-        result = job(spark, args.input, output_dir=args.output, **options)
-    else:
-        result = OutputFolder(spark, args.output).write_table(args.job, job(spark, args.input, **options))
+    if has_own_outputs := "output_dir" in accepted:
+        options["output_dir"] = args.output
+    result = job(spark, args.input, **options)
+    if args.store or not has_own_outputs:
+        result = OutputFolder(spark, args.output).write_table(f"results/{args.job}", result)
     result.show(args.show, truncate=False)
 
 
@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     for name, meaning in _DATE_OPTIONS.items():
         run.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, help=meaning)
+    run.add_argument("--store", action="store_true", help="store the result even if the job has outputs of its own")
     run.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many result rows to print")
     run.set_defaults(action=_run)
 

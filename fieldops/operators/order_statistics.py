@@ -2,13 +2,11 @@
 
 Spark's own exact ``percentile`` buffers all of a group's values in one place. Here the value range is
 cut into ordered blocks instead. Counting rows per block shows which block holds a wanted rank, and
-only that block is shuffled and sorted.
+only the distinct values of that block are shuffled and sorted.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +14,8 @@ from fieldops.concurrency import map_concurrently
 from fieldops.operators.joins import join_groups
 from fieldops.scratch import side_table
 
-MAX_VALUE_BLOCKS = 16_384
-
-
-def block_count(rows: int) -> int:
-    """As many blocks as each has rows, which keeps both the block list and one block small."""
-    return max(2, math.isqrt(rows))
+# The values of one block differ by about a thousandth of their size at most.
+BLOCK_WIDTH = 0.001
 
 
 def values_at_ranks(blocked: DataFrame, keys: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
@@ -57,17 +51,9 @@ def values_at_ranks(blocked: DataFrame, keys: Sequence[str], ranks: Sequence[Col
     )
 
 
-def _equal_sized_blocks(values: DataFrame) -> DataFrame:
-    """Number blocks of about equal size. Their bounds are estimates, which affects balance only."""
-    rows = values.count()
-    if rows == 0:
-        return values.withColumn("block", F.lit(0))
-    blocks = min(block_count(rows), MAX_VALUE_BLOCKS)
-    cutter = QuantileDiscretizer(
-        inputCol="value", outputCol="bucket", numBuckets=blocks, relativeError=0.5 / blocks
-    )
-    bucketed = cutter.fit(values).transform(values)
-    return bucketed.select(*values.columns, F.col("bucket").cast("int").alias("block"))
+def _logarithmic_block(value: Column) -> Column:
+    """Blocks that need no look at the data. Around an hour, in minutes, one spans under four seconds."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) / BLOCK_WIDTH)
 
 
 def exact_quantiles(
@@ -76,12 +62,12 @@ def exact_quantiles(
     """Per group: ``group_rows`` and one column per named quantile of the non-null values.
 
     The quantile p is the value at position p * (n - 1), interpolated between its neighbours.
-    ``df`` is scanned several times, so it should be a stored table.
+    ``df`` is scanned twice, so it should be a stored table.
     """
     values = df.select(*keys, F.col(value).cast("double").alias("value")).dropna(subset=["value"])
     positions = [(F.col("group_rows") - 1) * p for p in quantiles.values()]
     ranks = [rounded(position) for position in positions for rounded in (F.floor, F.ceil)]
-    found = values_at_ranks(_equal_sized_blocks(values), keys, ranks)
+    found = values_at_ranks(values.withColumn("block", _logarithmic_block(F.col("value"))), keys, ranks)
 
     results = []
     for index, (name, position) in enumerate(zip(quantiles, positions, strict=True)):
@@ -98,6 +84,6 @@ def median_over(df: DataFrame, value: str, groupings: Mapping[str, Sequence[str]
         return side_table(exact_quantiles(df, groupings[output], value, {output: 0.5}).drop("group_rows"))
 
     result = df
-    for keys, side in zip(groupings.values(), map_concurrently(df.sparkSession, medians, groupings)):
+    for keys, side in zip(groupings.values(), map_concurrently(df.sparkSession, medians, groupings), strict=True):
         result = join_groups(result, side, keys)
     return result

@@ -1,12 +1,12 @@
 """Exact distinct counts per calendar month and day, from a single shuffle of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions.times import period_key
-from fieldops.operators.columns import union_sources
 
 _DAYS_IN_MONTH = 31
 
@@ -35,20 +35,19 @@ def distinct_counts_by_period(df: DataFrame, keys: Sequence[str], item: str, tim
     )
 
 
-def adjust_counts(counts: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Swap the contribution of some items for a new one.
+def add_counts(counts: DataFrame, other: DataFrame, keys: Sequence[str], sign: Literal[1, -1] = 1) -> DataFrame:
+    """The sum or difference of two tables of counts, without the rows that come to nothing.
 
-    Distinct counts add up over disjoint sets of items. So if ``removed`` and ``added`` count all the old
-    and all the new rows of the same items, the result equals a full recount.
+    Distinct counts add up over disjoint sets of items. So taking away the counts of some items' old rows,
+    and adding those of their new rows, equals a full recount.
     """
-    parts = ((counts, 1), (removed, -1), (added, 1))
-    signed = union_sources(part.withColumn("sign", F.lit(sign)) for part, sign in parts)
+    signed = counts.withColumn("sign", F.lit(1)).unionByName(other.withColumn("sign", F.lit(sign)))
     day_counts = ", ".join(f"sum(sign * day_counts[{day}])" for day in range(_DAYS_IN_MONTH))
     totals = signed.groupBy(*keys, "month_start").agg(
         F.expr("sum(sign * month_count)").alias("month_count"),
         F.expr(f"array({day_counts})").alias("day_counts"),
     )
-    return totals.where(F.col("month_count") > 0)
+    return totals.where("month_count <> 0 OR exists(day_counts, n -> n <> 0)")
 
 
 def attach_period_counts(

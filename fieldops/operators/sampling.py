@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldops.functions.numbers import int_div
 from fieldops.operators.joins import join_groups
-from fieldops.operators.order_statistics import block_count, values_at_ranks
+from fieldops.operators.order_statistics import values_at_ranks
 from fieldops.scratch import side_table
 
 SEED = 42
@@ -31,7 +31,9 @@ def _draw(key: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 def _draws_at_ranks(df: DataFrame, keys: Sequence[str], draw: Column, ranks: Sequence[Column]) -> DataFrame:
-    block = F.shiftright(draw["hash"], 64 - block_count(df.count()).bit_length())
+    # As many blocks as each has rows keeps both the list of blocks and a single block small.
+    block_bits = df.count().bit_length() // 2 + 1
+    block = F.shiftright(draw["hash"], 64 - block_bits)
     return values_at_ranks(df.select(*keys, draw.alias("value"), block.alias("block")), keys, ranks)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldops.channels import CHANNEL_IDS, CHANNELS, COMMERCIAL, EMERGENCY, Channel
 from fieldops.concurrency import map_concurrently, run_concurrently
+from fieldops.files import Location
 from fieldops.functions.text import recode
 from fieldops.headers import UNIFIED_HEADERS, channel_headers
 from fieldops.operators.columns import union_sources
@@ -15,10 +16,10 @@ from fieldops.plans import staging
 from fieldops.plans.cleaning import conform, conform_orders, conform_sheets, repair
 from fieldops.plans.labels import resolve_labels
 from fieldops.plans.workload import attach_order_counts, order_counts
-from fieldops.schemas import CHANNEL_COLUMNS, ROW_KEY, STAGED_LOOKUP, STAGED_ORDERS, UNIFIED_ORDERS, schema_of
+from fieldops.schemas import CHANNEL_COLUMNS, COUNTS, ROW_KEY, STAGED_LOOKUP, STAGED_ORDERS, UNIFIED_ORDERS, schema_of
 from fieldops.scratch import side_table
 from fieldops.sources.outputs import OutputFolder
-from fieldops.sources.tables import read_lookup_sheet, read_optional, read_order_sheets
+from fieldops.sources.tables import input_path, read_lookup_sheet, read_optional, read_order_sheets
 
 log = logging.getLogger(__name__)
 
@@ -50,13 +51,25 @@ def _repaired_visits_and_entries(spark: SparkSession, input_dir: str) -> list[Da
     )
 
 
+def _stored_unified(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The unified table of a folder that an earlier job wrote to, unless the folder has raw sheets too."""
+    output = OutputFolder(spark, folder)
+    if not output.has_table(UNIFIED_TABLE) or Location(spark, input_path(folder, COMMERCIAL.table)).exists():
+        return None
+    return output.read_table(UNIFIED_TABLE, UNIFIED_ORDERS)
+
+
 def unified_visits(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The unified table straight from the raw sheets, for jobs that need no stored copy of it."""
+    """The unified table: as stored if ``input_dir`` is a refresh's output, else straight from the raw sheets."""
+    if (stored := _stored_unified(spark, input_dir)) is not None:
+        return stored
     return enrich(*_repaired_visits_and_entries(spark, input_dir)).select(*UNIFIED_ORDERS.names)
 
 
 def resolved_visits(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The unified table without the four counts, which are its only costly part."""
+    """As :func:`unified_visits` without the four counts, which are the only part that is costly to derive."""
+    if (stored := _stored_unified(spark, input_dir)) is not None:
+        return stored.drop(*COUNTS)
     return resolve(*_repaired_visits_and_entries(spark, input_dir))
 
 

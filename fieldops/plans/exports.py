@@ -8,7 +8,7 @@ from fieldops.headers import UNIFIED_HEADERS
 from fieldops.plans.cleaning import repair_timeline
 from fieldops.plans.etl import UNIFIED_TABLE, unified_visits
 from fieldops.plans.features import DURATIONS
-from fieldops.schemas import VISIT_KEY
+from fieldops.schemas import LABEL_IDS, VISIT_KEY
 from fieldops.sources.delimited import record_text
 from fieldops.sources.outputs import OutputFolder
 
@@ -20,7 +20,7 @@ def export_unified_csv(spark: SparkSession, input_dir: str, output_dir: str | No
     output = OutputFolder(spark, output_dir)
     output.export(UNIFIED_TABLE, unified_visits(spark, input_dir), UNIFIED_HEADERS)
     written = output.read_export(UNIFIED_TABLE, UNIFIED_HEADERS)
-    records = written.select(record_text(map(F.col, UNIFIED_HEADERS)).alias("record_text"))
+    records = written.select(record_text(UNIFIED_HEADERS, free_text=LABEL_IDS).alias("record_text"))
     return records.groupBy("record_text").agg(F.count("*").alias("copies"))
 
 

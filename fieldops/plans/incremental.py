@@ -1,41 +1,34 @@
 """Keeping the unified table current load by load, writing only the rows that change.
 
-A load affects older rows in two ways: it adds to the counts of their crew and city, and it moves the
-channel's mean lag, on which their filled-in times depend. A unified row is a function of its source
-row, the lags and the counts. Storing the last two with every version lets one scan work out each row's
-old and new values side by side, so the history is never joined with itself, and only the orders that a
-load touches are counted again.
+A load affects older rows in two ways. It moves the channel's mean lag, and with it the times of the few
+visits that have no recorded travel start. And it adds to the counts of crews and cities.
+
+So a merge sets the *unsettled* visits apart: new, corrected or undated ones. Only their orders are
+counted again, and only they are compared with their old values. The rest of the history is scanned but
+not shuffled, to pick out the rows whose counts have moved.
 """
 
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops.concurrency import map_concurrently
 from fieldops.errors import MissingInputError
-from fieldops.functions.times import local_time, period_key
-from fieldops.operators.period_counts import adjust_counts
-from fieldops.plans.cleaning import (
-    DispatchLags,
-    conform_sheets,
-    read_dispatch_lags,
-    repair,
-    repaired_travel_start,
-    store_dispatch_lags,
-)
-from fieldops.plans.etl import add_channel_id
-from fieldops.plans.labels import add_label_ids, passes_lookups
+from fieldops.functions.times import local_time
+from fieldops.operators.period_counts import add_counts
+from fieldops.plans.cleaning import conform_sheets, read_dispatch_lags, repair, store_dispatch_lags
+from fieldops.plans.etl import resolve
 from fieldops.plans.staging import label_entries, stage_lookup
-from fieldops.plans.workload import COUNT_KEY, attach_order_counts, order_counts
+from fieldops.plans.workload import COUNT_KEY, COUNTED_COLUMNS, attach_order_counts, order_counts
 from fieldops.schemas import (
     CONFORMED_ORDERS,
+    COUNTS,
     LONG,
     ORDER_KEY,
     STAGED_LOOKUP,
     TEXT,
     UNIFIED_ORDERS,
-    VISIT_COLUMNS,
     VISIT_KEY,
     schema_of,
 )
@@ -51,47 +44,29 @@ _UNIFIED_VALUES = [name for name in UNIFIED_ORDERS.names if name not in VISIT_KE
 _STORED = schema_of((*UNIFIED_ORDERS.names, "merge_action", "version"), merge_action=TEXT, version=LONG)
 
 
-class _Statistics(NamedTuple):
-    """What a unified row depends on besides its own source row."""
-
-    lags: DispatchLags
-    counts: DataFrame
-
-    def enrich(self, visits: DataFrame, entries: DataFrame) -> DataFrame:
-        labelled = add_label_ids(repair(visits, self.lags), entries)
-        return add_channel_id(attach_order_counts(labelled, self.counts))
+def _unified_rows(repaired: DataFrame, entries: DataFrame, counts: DataFrame) -> DataFrame:
+    return attach_order_counts(resolve(repaired, entries), counts).select(*UNIFIED_ORDERS.names)
 
 
-def _packed(visits: DataFrame, *names: str) -> DataFrame:
-    return visits.select(*_KEY, *(F.struct(*VISIT_COLUMNS).alias(name) for name in names))
+def _count_changes(settled: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the counts move when the unsettled visits turn from ``before`` into ``after``."""
+    before, after = before.select(*COUNTED_COLUMNS), after.select(*COUNTED_COLUMNS)
+    orders = side_table(before.union(after).select(*ORDER_KEY).distinct())
+    their_other_visits = materialize(settled.join(orders, list(ORDER_KEY), "left_semi").select(*COUNTED_COLUMNS))
+    old, new = (order_counts(visits.union(their_other_visits)) for visits in (before, after))
+    return side_table(add_counts(new, old, COUNT_KEY, sign=-1))
 
 
-def _unpacked(pairs: DataFrame, name: str) -> DataFrame:
-    return pairs.where(F.col(name).isNotNull()).select(*_KEY, f"{name}.*")
+def _with_moved_counts(settled: DataFrame, count_changes: DataFrame) -> DataFrame:
+    moved = " OR ".join(f"{count} <> 0" for count in COUNTS)
+    return attach_order_counts(settled, count_changes).where(moved).drop(*COUNTS)
 
 
-def _recount(pairs: DataFrame, old: _Statistics, lags: DispatchLags) -> DataFrame:
-    """The counts after a load, recounting only orders with a visit that changed or moved to another day."""
-    old_day, new_day = (period_key(repaired_travel_start(each), "day") for each in (old.lags, lags))
-    settled = F.col("old").eqNullSafe(F.col("new")) & old_day.eqNullSafe(new_day)
-    order_ids = F.explode(F.array("old.order_id", "new.order_id")).alias("order_id")
-    orders = side_table(pairs.select("*", "new.*").where(~settled).select("channel", order_ids).distinct())
-    touched = materialize(
-        pairs.select("channel", F.posexplode(F.array("old", "new")).alias("is_new", "visit"))
-        .select("channel", "is_new", "visit.*")
-        .join(orders, list(ORDER_KEY), "left_semi")
-    )
-    removed = order_counts(repair(touched.where("is_new = 0"), old.lags))
-    added = order_counts(repair(touched.where("is_new = 1"), lags))
-    return adjust_counts(old.counts, removed, added, COUNT_KEY)
-
-
-def _changed_rows(pairs: DataFrame, entries: DataFrame, old: _Statistics, new: _Statistics) -> DataFrame:
-    """The unified rows that differ between two versions, with their ``merge_action``."""
-    for name, other, statistics in (("old", "new", old), ("new", "old", new)):
-        enriched = statistics.enrich(pairs.select(*_KEY, other, f"{name}.*"), entries)
-        pairs = enriched.select(*_KEY, other, F.when(passes_lookups(), F.struct(*_UNIFIED_VALUES)).alias(name))
-    return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The unified rows that were inserted, updated or deleted between two versions."""
+    old, new = (rows.select(*_KEY, F.struct(*_UNIFIED_VALUES)) for rows in (old, new))
+    pairs = old.toDF(*_KEY, "old").join(new.toDF(*_KEY, "new"), _KEY, "full")
+    return pairs.where("NOT old <=> new").select(
         *_KEY,
         "new.*",
         F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("merge_action"),
@@ -125,10 +100,9 @@ class UnifiedStore:
         """Build version 0 from conformed visits. All later merges use the same lookup sheet."""
         entries = label_entries(self._output.write_table("merged/lookup", staged_lookup))
         self._visits.upsert(visits, 0)
-        stored = self._visits.read()
-        lags = store_dispatch_lags(self._output, "merged/lags/0", stored)
-        counts = self._store_counts(0, order_counts(repair(stored, lags)))
-        unified = _Statistics(lags, counts).enrich(stored, entries).where(passes_lookups())
+        stored = self._visits.read(before=1)
+        repaired = repair(stored, store_dispatch_lags(self._output, "merged/lags/0", stored))
+        unified = _unified_rows(repaired, entries, self._store_counts(0, order_counts(repaired)))
         self._commit(0, unified.withColumn("merge_action", F.lit("unchanged")))
 
     def merge(self, load: DataFrame) -> None:
@@ -137,25 +111,29 @@ class UnifiedStore:
         if previous is None:
             raise MissingInputError(f"no unified table to merge into in {self._output.root}")
         with scratch_scope(self._output.spark):
-            self._merge(load, previous, previous + 1)
-
-    def _merge(self, load: DataFrame, previous: int, version: int) -> None:
-        stored = self._visits.read(before=version)
-        known = stored.join(side_table(load.select(*_KEY)), _KEY, "left_semi")
-        arrivals = materialize(
-            _packed(load, "new").join(_packed(known, "old"), _KEY, "left").where("NOT new <=> old")
-        )
-        if arrivals.isEmpty():
-            return
-        corrected = side_table(arrivals.where(F.col("old").isNotNull()).select(*_KEY))
-        pairs = _packed(stored.join(corrected, _KEY, "left_anti"), "old", "new").unionByName(arrivals)
-
-        old = _Statistics(read_dispatch_lags(self._output, f"merged/lags/{previous}"), self._read_counts(previous))
-        lags = store_dispatch_lags(self._output, f"merged/lags/{version}", _unpacked(pairs, "new"))
-        new = _Statistics(lags, self._store_counts(version, _recount(pairs, old, lags)))
+            stored = self._visits.read(before=previous + 1)
+            known = materialize(stored.join(side_table(load.select(*_KEY)), _KEY, "left_semi"))
+            arrivals = materialize(load.select(*known.columns).subtract(known))
+            if not arrivals.isEmpty():
+                replaced = side_table(known.join(arrivals, _KEY, "left_semi"))
+                self._write_version(previous + 1, stored.join(replaced, _KEY, "left_anti"), replaced, arrivals)
+
+    def _write_version(self, version: int, kept: DataFrame, replaced: DataFrame, arrivals: DataFrame) -> None:
+        old_lags = read_dispatch_lags(self._output, f"merged/lags/{version - 1}")
+        lags = store_dispatch_lags(self._output, f"merged/lags/{version}", kept.unionByName(arrivals))
+        settled, undated = kept.where("travel_start IS NOT NULL"), materialize(kept.where("travel_start IS NULL"))
+        unsettled = [repair(undated.unionByName(replaced), old_lags), repair(undated.unionByName(arrivals), lags)]
+        before, after = map_concurrently(self._output.spark, materialize, unsettled)
+
+        old_counts, count_changes = self._read_counts(version - 1), _count_changes(settled, before, after)
+        counts = self._store_counts(version, add_counts(old_counts, count_changes, COUNT_KEY))
+
         entries = label_entries(self._output.read_table("merged/lookup", STAGED_LOOKUP))
-        self._visits.upsert(_unpacked(arrivals, "new"), version)
-        self._commit(version, _changed_rows(pairs, entries, old, new))
+        recounted = _unified_rows(repair(_with_moved_counts(settled, count_changes), lags), entries, counts)
+        updates = recounted.withColumns({"merge_action": F.lit("updated"), DELETED: F.lit(False)})
+        others = _differences(_unified_rows(before, entries, old_counts), _unified_rows(after, entries, counts))
+        self._visits.upsert(arrivals, version)
+        self._commit(version, updates.unionByName(others))
 
     def _commit(self, version: int, rows: DataFrame) -> None:
         self._unified.upsert(rows.withColumn("version", F.lit(version).cast("bigint")), version)

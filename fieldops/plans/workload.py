@@ -16,6 +16,8 @@ from fieldops.plans.cleaning import conform_orders, is_failed, repair
 # The column that each count is grouped by, and the prefix of its month and day columns.
 SUBJECTS = {"crew": "crew_orders", "city": "city_failed"}
 COUNT_KEY = ("channel", "subject", "name")
+# All that the counts depend on.
+COUNTED_COLUMNS = ("channel", "order_id", "travel_start", "outcome", *SUBJECTS)
 
 
 def order_counts(repaired: DataFrame, subjects: Iterable[str] = SUBJECTS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Semicolon-separated text as spreadsheets expect it: headed, UTF-8 with a BOM, quotes doubled."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +67,12 @@ def read_delimited(spark: SparkSession, path: str, headers: Sequence[str]) -> Da
     return fields.select(*(null_if_missing(F.replace(fields[h], undecodable)).alias(h) for h in headers))
 
 
-def record_text(fields: Iterable[Column]) -> Column:
-    """Text fields as one record of this dialect, without its line ending."""
+def _quoted(field: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(f'[{SEPARATOR}"\r\n]'), in_quotes).otherwise(field)
 
-    def quoted(field: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(f'[{SEPARATOR}"\r\n]'), in_quotes).otherwise(field)
 
-    return F.array_join(F.transform(F.array(*fields), quoted), SEPARATOR, "")
+def record_text(columns: Iterable[str], free_text: Container[str]) -> Column:
+    """Text columns as one record of this dialect, without its line ending. Only ``free_text`` can need quotes."""
+    fields = (_quoted(F.col(name)) if name in free_text else F.col(name) for name in columns)
+    return F.concat_ws(SEPARATOR, *(F.coalesce(field, F.lit("")) for field in fields))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldops.concurrency import map_concurrently
+from fieldops.files import Location
 from fieldops.operators.columns import conform_columns
 from fieldops.scratch import scratch_path
 from fieldops.sources.delimited import read_export, write_fixed_decimals
@@ -41,6 +42,12 @@ class OutputFolder:
         """Replace several independent tables, side by side."""
         map_concurrently(self.spark, lambda name: self.write_table(name, tables[name]), tables)
 
+    def has_table(self, name: str) -> bool:
+        return Location(self.spark, self.table_path(name)).exists()
+
+    def has_model(self, name: str) -> bool:
+        return Location(self.spark, self.model_path(name)).exists()
+
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, self.table_path(name), schema)
 
