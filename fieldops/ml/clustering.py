@@ -7,8 +7,8 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.ml.preparation import prepare, standardization
-from fieldops.ml.training import WEIGHT, TrainingSet, clustering_set, save_model, score
+from fieldops.ml.preparation import adding_columns, prepare, standardization
+from fieldops.ml.training import WEIGHT, TrainingSet, clustering_set, save_model
 from fieldops.operators.sampling import SEED
 from fieldops.plans.features import read_features
 from fieldops.reports.kpis import PROFILE_MEASURES, city_profiles
@@ -43,7 +43,8 @@ def cluster(
     """Cluster the rows of a stored table by their standardised ``measures``.
 
     Adds a ``z_`` column per measure, ``cluster_id``, numbered from 0 by the aggregate ``order``, and
-    ``centre_distance``, to the mean of the cluster's members. An empty table yields no model.
+    ``centre_distance``, to the mean of the cluster's members. The model gives other rows their
+    ``cluster_id``; an empty table yields none.
     """
     scaling = standardization(df, measures)
     scaled = df.withColumns({f"z_{name}": F.expr(sql) for name, sql in scaling.items()})
@@ -51,16 +52,17 @@ def cluster(
         return scaled.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS centre_distance"), None
 
     preparation = prepare(scaling)
-    model = preparation.followed_by(_fit_k_means(clustering_set(df, preparation), clusters, tolerance))
-    members = score(scaled, model, "found")
-
+    k_means = preparation.followed_by(_fit_k_means(clustering_set(df, preparation), clusters, tolerance))
     centre = F.array(*(F.avg(f"z_{name}") for name in measures)).alias("centre")
-    centres = members.groupBy("found").agg(order.alias("order"), centre).select("order", "found", "centre")
-    found = sorted(collect_bounded(centres, clusters, "clusters"))
-    cluster_id = F.array_position(F.lit([row.found for row in found]), F.col("found")).cast("int") - 1
+    centres = k_means.transform(scaled).groupBy("prediction").agg(order.alias("order"), centre)
+    found = sorted(collect_bounded(centres.select("order", "prediction", "centre"), clusters, "clusters"))
+
+    in_order = ", ".join(str(row.prediction) for row in found)
+    numbering = adding_columns({"cluster_id": f"int(array_position(array({in_order}), prediction)) - 1"})
+    model = PipelineModel([*k_means.stages, numbering])
     own_centre = F.lit([row.centre for row in found])[F.col("cluster_id")]
     distance = F.sqrt(sum((F.col(f"z_{name}") - own_centre[axis]) ** 2 for axis, name in enumerate(measures)))
-    return members.withColumn("cluster_id", cluster_id).withColumn("centre_distance", distance).drop("found"), model
+    return model.transform(scaled).select(*scaled.columns, "cluster_id", distance.alias("centre_distance")), model
 
 
 def cluster_regions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

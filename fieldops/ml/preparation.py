@@ -36,7 +36,8 @@ class Preparation(NamedTuple):
         return PipelineModel([*self.stages, model])
 
 
-def _adding(expressions: Mapping[str, str]) -> SQLTransformer:
+def adding_columns(expressions: Mapping[str, str]) -> SQLTransformer:
+    """A stage that adds each named SQL expression as a column."""
     added = "".join(f", {sql} AS {name}" for name, sql in expressions.items())
     return SQLTransformer(statement=f"SELECT *{added} FROM __THIS__")
 
@@ -84,7 +85,7 @@ def _indexing(levels: Mapping[str, Sequence[str]], suffix: str) -> list[Transfor
         )
         for tag, (column, values) in zip(tags, levels.items(), strict=True)
     ]
-    return [_adding(tags), *indexers]
+    return [adding_columns(tags), *indexers]
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,7 @@ def prepare(numbers: Mapping[str, str], one_hot: OneHot = NO_CATEGORIES, coded:
     stages = [
         *one_hot.stages,
         *_indexing(coded_levels, "rank"),
-        _adding(inputs),
+        adding_columns(inputs),
         VectorAssembler(inputCols=[*inputs, *indicators], outputCol=FEATURES),
     ]
     return Preparation(stages, [*numbers, *one_hot.levels], [*numbers, *codes, *one_hot.slots])

@@ -74,7 +74,8 @@ def _pool(df: DataFrame, preparation: Preparation, by: Sequence[str], *summaries
     tasks = max(parallel, math.ceil(values / MAX_VALUES_PER_TASK))
     points = preparation.transform(pooled.repartition(tasks, *by).sortWithinPartitions(*by))
     kept = [name for name in pooled.columns if name not in preparation.inputs]
-    return TrainingSet(checkpoint(points.select(FEATURES, *kept)), size, rows)
+    # Without their metadata, indicators are split as numbers rather than as categories: the same trees, sooner.
+    return TrainingSet(checkpoint(points.select(FEATURES, *kept).withMetadata(FEATURES, {})), size, rows)
 
 
 def regression_set(df: DataFrame, preparation: Preparation, label: str) -> TrainingSet:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.channels import COMMERCIAL, EMERGENCY, Channel
-from fieldops.errors import MissingColumnsError, MissingInputError
+from fieldops.errors import MissingColumnsError, MissingInputError, SetupError
 from fieldops.files import Location
 from fieldops.functions.numbers import to_int_or
 from fieldops.headers import LOOKUP_HEADERS, UNIFIED_HEADERS
@@ -77,6 +77,8 @@ def import_sheets(spark: SparkSession, commercial: str, emergency: str, lookup:
         EMERGENCY.table: read_order_files(spark, emergency, EMERGENCY),
         LOOKUP_TABLE: read_lookup_file(spark, lookup),
     }
+    if existing := [name for name in tables if Location(spark, input_path(input_dir, name)).exists()]:
+        raise SetupError(f"{input_dir} already holds {', '.join(existing)}")
     for name, table in tables.items():
         table.write.parquet(input_path(input_dir, name))
 

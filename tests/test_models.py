@@ -283,7 +283,10 @@ def test_regional_clusters_have_converged(spark, medium_dir, tmp_path):
     own, nearest = check_clusters(result, profiles)
     assert (own - nearest).max() <= 1e-6
     assert list(result.cluster_id.unique()) == [0, 1, 2, 3]
-    assert len(load_model(spark, str(tmp_path / "models" / clustering.REGIONS_MODEL)).stages[-1].clusterCenters()) == 4
+    saved = load_model(spark, str(tmp_path / "models" / clustering.REGIONS_MODEL))
+    assert len(saved.stages[-2].clusterCenters()) == 4
+    assigned = saved.transform(spark.createDataFrame(defined_result(medium_dir, "city_profiles")))
+    assert_same_rows(*(each.select("city", "cluster_id") for each in (assigned, regions)))
     assert_same_rows(clustering.cluster_regions(spark, medium_dir), regions)
 
 

@@ -9,8 +9,16 @@ import pytest
 from fieldops.concurrency import run_concurrently
 from fieldops.errors import SetupError
 from fieldops.plans.etl import unified_visits
+from fieldops.plans.workload import attach_order_counts, order_counts
 from fieldops.reports.responses import response_outlier_audit, slowest_responses
-from fieldops.scratch import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from fieldops.scratch import (
+    BROADCAST_LIMIT_SETTING,
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    side_table,
+)
 from tests.support import assert_same_rows, defined_result
 
 
@@ -39,6 +47,29 @@ def test_sides_above_the_limit_are_joined_by_shuffle_with_the_same_result(spark,
     assert_same_rows(unified, defined_result(awkward_dir, "unify_orders"))
 
 
+def test_a_hot_crew_is_split_when_its_counts_are_too_large_to_broadcast(spark, plan_of, configure):
+    configure(
+        {
+            BROADCAST_LIMIT_SETTING: "0",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    visits = spark.range(30_000, numPartitions=8).selectExpr(
+        "'COMERCIAL' AS channel",
+        "xxhash64(id) AS order_id",
+        "if(id % 3 = 0, 'HOT', string(id % 1000)) AS crew",
+        "string(id % 1000) AS city",
+        "'EFETIVA' AS outcome",
+        "timestamp_ntz'2024-03-01' + make_dt_interval(int(id % 2)) AS travel_start",
+    )
+    counted = attach_order_counts(visits, side_table(order_counts(visits)))
+    workloads = {(row.crew_orders_month, row.crew_orders_day) for row in counted.collect() if row.crew == "HOT"}
+    assert workloads == {(10_000, 5_000)}
+    assert "skew=true" in plan_of(counted)
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, awkward_dir, plan_of):
     plan = plan_of(response_outlier_audit(spark, awkward_dir))
     for unread in ("ocorrencia", "fim_deslocamento", "fim_execucao"):
