@@ -83,6 +83,7 @@ _JOBS = (
     model_jobs.travel_time_model,
     model_jobs.travel_time_grid_search,
     predictions.predict_orders,
+    predictions.rescore_orders,
     predictions.model_feature_importance,
     forecasts.score_with_saved_model,
     forecasts.ideal_time_outlook,

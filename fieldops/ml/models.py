@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.channels import EFFECTIVE_ID, FAILED_ID
-from fieldops.concurrency import run_concurrently
 from fieldops.functions.times import offset_month_number
 from fieldops.ml.metrics import classification_scores, regression_errors
 from fieldops.ml.preparation import OneHot, Preparation, marking_missing, prepare, standardization
@@ -152,11 +151,7 @@ def _report(output: OutputFolder, name: str, table: DataFrame) -> DataFrame:
 
 def publish_model(output: OutputFolder, trained: Trained) -> DataFrame:
     """Save a model, replacing the old one, and report and return its held-out metrics."""
+    save_model(trained.model, output.model_path(trained.name))
     if trained.name == EFFECTIVENESS:
         _report(output, f"{trained.name}_classes", class_distribution(trained.rows, trained.label, ["channel"]))
-    metrics, _ = run_concurrently(
-        output.spark,
-        lambda: _report(output, f"{trained.name}_metrics", held_out_metrics(trained)),
-        lambda: save_model(trained.model, output.model_path(trained.name)),
-    )
-    return metrics
+    return _report(output, f"{trained.name}_metrics", held_out_metrics(trained))

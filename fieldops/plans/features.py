@@ -17,7 +17,7 @@ from fieldops.plans.etl import resolved_visits, unified_visits
 from fieldops.schemas import COUNTS, UNIFIED_ORDERS, VISIT_KEY
 from fieldops.scratch import materialize
 
-# The reporting date used when a job is given none. No job reads the clock, so reruns agree.
+# The reporting date used when a job is given none. It is never taken from the clock, so reruns agree.
 DEFAULT_AS_OF = date(2025, 3, 15)
 FORECAST_MONTHS = 3
 TRAVEL_CAP_MIN = 120

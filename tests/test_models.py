@@ -22,7 +22,7 @@ from fieldops.ml.tuning import Candidate, best_candidate, grid_search
 from fieldops.plans.etl import unified_visits
 from fieldops.plans.features import DEFAULT_AS_OF, feature_table, read_features
 from tests.samples import visit, write_inputs
-from tests.support import assert_same_rows, defined_result, export_parts, rows_of
+from tests.support import assert_same_rows, defined_result, export_parts, file_states, rows_of
 
 KEY = ["channel", "row_id"]
 
@@ -215,6 +215,12 @@ def test_the_scored_table_of_awkward_visits(spark, awkward_dir, tmp_path):
     assert len(header) == 38 and header[-3] == "TEMPO_DESLOCAMENTO_PRED"
     assert body.split(";")[-3] in {f"{value:.2f}" for value in result.travel_min_pred}
 
+    saved = file_states(tmp_path / "models")
+    pd.testing.assert_frame_equal(keyed(predictions.rescore_orders(spark, awkward_dir, str(tmp_path))), result)
+    assert file_states(tmp_path / "models") == saved
+    with pytest.raises(MissingInputError):
+        predictions.rescore_orders(spark, awkward_dir, str(tmp_path / "untrained"))
+
 
 def test_feature_importances_are_shares(spark, small_dir):
     settings = replace(REHEARSAL, deep=REHEARSAL.shallow)
