@@ -44,6 +44,14 @@ class Location:
         """Create an empty file, and the folders above it."""
         self._fs.create(self._path, True).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a small file from bytes held by this process."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder below ``parent``, removed on request or else when the application ends."""

@@ -1,10 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import contextlib
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,6 +15,8 @@ from fieldops.files import Location, TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.fieldops.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+# Repetitive rows compress to almost nothing, so each counts as at least this much toward the limit.
+MIN_BYTES_PER_ROW = 16
 
 _setup_lock = threading.Lock()
 _application_folders: dict[str, TemporaryFolder] = {}
@@ -26,14 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Spark's own checkpoints are directed there too.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session, whose executors share
-    one machine, falls back to a temporary folder.
+    one machine, falls back to a folder in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise SetupError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fieldops-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -79,6 +80,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, scratch_path(df.sparkSession))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute``, and free the space of everything it materialized on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """As :func:`materialize`, where the partitions and the order of rows must stay exactly as they are."""
     with _setup_lock:
@@ -87,14 +95,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame, path: str) -> DataFrame:
-    """Mark the table stored at ``path`` for broadcast if its files are within the limit.
+    """Mark the table stored at ``path`` for broadcast if both its files and its rows are within the limit.
 
     The other side of a join is then not shuffled at all. Above the limit the join shuffles, and
     because this side is a plain scan, adaptive execution is able to split hot keys.
     """
     spark = stored.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if Location(spark, path).size() <= limit else stored
+    small = Location(spark, path).size() <= limit and stored.count() * MIN_BYTES_PER_ROW <= limit
+    return F.broadcast(stored) if small else stored
 
 
 def side_table(df: DataFrame) -> DataFrame:
