@@ -1,0 +1,43 @@
+"""Row numbers and running totals over any number of rows, without gathering a group in one task.
+
+Rows are range-partitioned and stored, which fixes their ranges for good. Each range then needs only the
+total of the ranges before it. The input is read twice, so it should be cheap to read.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from fieldops.operators.joins import join_groups
+from fieldops.scratch import materialize, side_table
+
+# Spark's increasing ids hold a row's number within its partition in this many low bits.
+_ROW_BITS = 33
+
+
+def _total_before(amount: str, window: WindowSpec) -> Column:
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add each row's place in the given order, from 0."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    within = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    ranged = materialize(ordered.withColumns({"_range": F.spark_partition_id(), name: within}))
+    sizes = ranged.groupBy("_range").count()
+    starts = sizes.select("_range", _total_before("count", Window.orderBy("_range")).alias("_before"))
+    # There is one row per shuffle partition.
+    joined = ranged.join(F.broadcast(starts), "_range")
+    return joined.withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
+
+
+def running_total(df: DataFrame, by: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of the same group. A null key is a group too."""
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    stretch = [*by, "_range"]
+    totals = ranged.groupBy(*stretch).agg(F.sum(amount).alias(amount))
+    starts = totals.select(*stretch, _total_before(amount, Window.partitionBy(*by).orderBy("_range")).alias("_before"))
+    within = ranged.withColumn(name, _total_before(amount, Window.partitionBy(*stretch).orderBy(*order)))
+    joined = join_groups(within, side_table(starts), stretch, "inner")
+    return joined.withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
