@@ -2,23 +2,27 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.scratch import collect_bounded
+from fieldops.operators.ordering import numbered
+from fieldops.scratch import collect_bounded, side_table
 
-MAX_LEVELS = 100_000
+MAX_LEVELS_SETTING = "spark.fieldops.maxModelLevels"
+DEFAULT_MAX_LEVELS = 100_000
 
 
-def sorted_levels(df: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, list[str]]:
+def sorted_levels(df: DataFrame, columns: Sequence[str], limit: int | None = None) -> dict[str, list[str]]:
     """Each text column's distinct non-null values in code-point order, found in one pass.
 
-    Levels become part of a model, so their number is limited; more than that is an error.
+    Levels become part of a model, so their number is limited, by default to the session's
+    ``spark.fieldops.maxModelLevels``. More than that is an error.
     """
+    limit = limit or int(df.sparkSession.conf.get(MAX_LEVELS_SETTING, str(DEFAULT_MAX_LEVELS)))
     pairs = df.unpivot([], list(columns), "column", "level").dropna().distinct()
     levels: dict[str, list[str]] = {column: [] for column in columns}
-    for column, level in sorted(collect_bounded(pairs, limit, f"levels of {', '.join(columns)}")):
+    what = f"levels of {', '.join(columns)}; see {MAX_LEVELS_SETTING}"
+    for column, level in sorted(collect_bounded(pairs, limit, what)):
         levels[column].append(level)
     return levels
 
@@ -26,7 +30,6 @@ def sorted_levels(df: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS
 def category_codes(df: DataFrame, column: str, output: str) -> DataFrame:
     """Add each value's zero-based position among the column's sorted levels; -1 for null."""
     # Taking the distinct values first lets Spark skip every outer join that does not affect them.
-    levels = sorted_levels(df.select(column).distinct(), [column])[column]
-    codes = pa.table({column: pa.array(levels, pa.string()), output: pa.array(range(len(levels)), pa.int32())})
-    coded = df.join(F.broadcast(df.sparkSession.createDataFrame(codes)), column, "left")
-    return coded.select(*df.columns, F.coalesce(output, F.lit(-1)).alias(output))
+    codes = numbered(df.select(column).distinct().dropna(), [column], output)
+    coded = df.join(side_table(codes), column, "left")
+    return coded.select(*df.columns, F.coalesce(F.col(output).cast("int"), F.lit(-1)).alias(output))

@@ -165,6 +165,11 @@ def test_lookups_keep_drop_or_multiply_rows(spark):
     assert ids(cells, how="inner", null_safe=True) == [*[(None, 0)] * 3, ("RAIO", 1), ("RAIO", 2)]
 
 
+def test_category_codes_have_no_limit(spark):
+    coded = category_codes(spark.range(120_000).selectExpr("id", "format_string('%06d', id) AS label"), "label", "code")
+    assert coded.where("code = id").count() == 120_000
+
+
 def test_category_codes_follow_code_point_order(spark):
     table = spark.createDataFrame([("b",), ("Á",), ("B",), ("b",), (None,)], "city string")
     assert rows_of(category_codes(table, "city", "code")) == [(None, -1), ("B", 0), ("b", 1), ("b", 1), ("Á", 2)]
