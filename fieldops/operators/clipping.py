@@ -18,6 +18,7 @@ from fieldops.operators.ranking import rank_groups
 from fieldops.scratch import materialize, side_table
 
 TAIL_VALUES = 100_000
+_SLICES = 16
 
 _RESULT = "group_rows bigint, kept bigint, rounds int, mean double, limit double, settled boolean"
 
@@ -46,7 +47,10 @@ def _run_pass(histogram: DataFrame, keys: Sequence[str], sigmas: float, tail_val
         F.sum(weighted).alias("total"),
         F.sum(weighted * F.col("value")).alias("squares"),
     )
-    tails = rank_groups(histogram.select(*keys, "value", "copies"), keys, [F.desc("value")], tail_values, "rank")
+    # Spark trims only short rankings before the shuffle, so the tail is first taken from slices of the group.
+    tails = histogram.select(*keys, "value", "copies", F.pmod("value", F.lit(_SLICES)).alias("slice"))
+    for within in ([*keys, "slice"], keys):
+        tails = rank_groups(tails, within, [F.desc("value")], tail_values, "rank")
     schema = f"{histogram.select(*keys).schema.toDDL()}, {_RESULT}"
     return join_groups(tails, sums, keys, "inner").groupBy(*keys).applyInPandas(run_rounds, schema)
 

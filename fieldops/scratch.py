@@ -17,6 +17,8 @@ BROADCAST_LIMIT_SETTING = "spark.fieldops.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 # Repetitive rows compress to almost nothing, so each counts as at least this much toward the limit.
 MIN_BYTES_PER_ROW = 16
+# Lets Spark split a hot join key even where that costs a further shuffle.
+SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _setup_lock = threading.Lock()
 _application_folders: dict[str, TemporaryFolder] = {}
@@ -98,12 +100,16 @@ def broadcast_if_small(stored: DataFrame, path: str) -> DataFrame:
     """Mark the table stored at ``path`` for broadcast if both its files and its rows are within the limit.
 
     The other side of a join is then not shuffled at all. Above the limit the join shuffles, and
-    because this side is a plain scan, adaptive execution is able to split hot keys.
+    because this side is a plain scan, adaptive execution is able to split hot keys. The session is
+    told to do so, unless it has chosen otherwise.
     """
     spark = stored.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    small = Location(spark, path).size() <= limit and stored.count() * MIN_BYTES_PER_ROW <= limit
-    return F.broadcast(stored) if small else stored
+    if Location(spark, path).size() <= limit and stored.count() * MIN_BYTES_PER_ROW <= limit:
+        return F.broadcast(stored)
+    if spark.conf.get(SPLIT_HOT_KEYS_SETTING, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS_SETTING, "true")
+    return stored
 
 
 def side_table(df: DataFrame) -> DataFrame:
