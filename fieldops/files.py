@@ -1,10 +1,22 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """A file's path, from the URI under which Spark lists it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def literally(path: str) -> str:
+    """A path in the form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached through the Hadoop file system that its scheme names."""
 
@@ -53,7 +65,15 @@ class Location:
             stream.close()
 
 
-class TemporaryFolder(Location):
+class OwnFolder(Location):
+    """A folder that this application created, and may therefore remove."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
     """A new, uniquely named folder below ``parent``, removed on request or else when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
@@ -61,7 +81,3 @@ class TemporaryFolder(Location):
         super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldops.channels import CHANNEL_HEADERS, CHANNELS, Channel
 from fieldops.concurrency import map_concurrently
+from fieldops.errors import MissingInputError
 from fieldops.functions.times import ISO_SECONDS, from_day_serial, to_timestamp_or_null
 from fieldops.operators.columns import map_columns, union_sources
 from fieldops.plans.cleaning import conform, read_order_numbers
@@ -19,7 +20,7 @@ from fieldops.plans.staging import add_state_suffix, read_label_entries, staged_
 from fieldops.schemas import SHEET_COLUMNS, TIMES
 from fieldops.scratch import materialize
 from fieldops.sources.csv_files import decode_csv_files
-from fieldops.sources.deliveries import USABLE, delivered_once, distinct_files, read_deliveries
+from fieldops.sources.deliveries import USABLE, delivered_once, distinct_files, has_deliveries, read_deliveries
 from fieldops.sources.outputs import OutputFolder
 from fieldops.sources.workbooks import decode_workbooks
 
@@ -149,7 +150,10 @@ def unify_from_csv_files(
 
 def file_intake_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell operators which delivered files were usable, with how many rows, and why others were not."""
-    decoded = {"xlsx": _decoded_workbooks(spark, input_dir), "csv": _decoded_csv_files(spark, input_dir)}
+    decoders = {"xlsx": _decoded_workbooks, "csv": _decoded_csv_files}
+    decoded = {name: decoders[name](spark, input_dir) for name in decoders if has_deliveries(spark, input_dir, name)}
+    if not decoded:
+        raise MissingInputError(f"no deliveries of either format in {input_dir}")
     report = union_sources(
         rows.groupBy(F.lit(name).alias("file_format"), "file_id", "deliveries", "status", "missing_names").agg(
             F.count("fields").alias("data_rows")

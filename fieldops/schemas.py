@@ -68,6 +68,7 @@ def schema_of(columns: Iterable[str], **overrides: DataType) -> StructType:
 
 LOOKUP_SHEET = schema_of(("sheet_row", *LOOKUP_COLUMNS), **dict.fromkeys(LOOKUP_IDS.values(), TEXT))
 DELIVERIES = schema_of(("file_id", "channel", "file_name", "file_bytes", "loaded_at"))
+LOOKUP_DELIVERIES = schema_of(("file_id", "file_name", "file_bytes", "loaded_at"))
 CITY_BOUNDARIES = schema_of(("feature_id", "city_name", "geojson"))
 
 STAGED_ORDERS = schema_of((*VISIT_KEY, *SHEET_COLUMNS))

@@ -8,12 +8,13 @@ every other row is a record, with the text of its required columns in ``fields``
 import re
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops import schemas
 from fieldops.errors import MissingInputError
-from fieldops.files import Location
+from fieldops.files import Location, path_of
 from fieldops.functions.text import recode
 from fieldops.sources.tables import input_path, read_table
 
@@ -22,16 +23,32 @@ type Layouts = Mapping[str, Sequence[str]]
 
 FILE_COLUMNS = ("file_id", "channel", "file_name", "loaded_at", "deliveries")
 DELIVERY_TABLES = {"xlsx": "order_workbooks", "csv": "order_csv_files"}
+LOOKUP_DELIVERIES = "lookup_workbooks"
+LOOKUP_CHANNEL = "LOOKUP"
 USABLE = "ok"
 
 
+def _files(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    return spark.read.format("binaryFile").options(pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True).load(path)
+
+
+def file_paths(spark: SparkSession, path: str, extension: str) -> list[str]:
+    """The files at or below a path that have the extension in any case, as Spark lists them."""
+    return list(map(path_of, _files(spark, path, extension).inputFiles())) if Location(spark, path).exists() else []
+
+
 def read_file_folder(spark: SparkSession, path: str, extension: str, channel: Column) -> DataFrame:
-    """The files below a folder as deliveries. ``channel`` may refer to the file's ``path``.
+    """The files at or below a path as deliveries. ``channel`` may refer to the file's ``path``.
 
-    A file's id is a hash of its path. Spark does not list files of zero bytes.
+    A file's id is a hash of its path. Spark lists files of zero bytes but does not read them, so they are
+    added from the listing, without content or time.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    return reader.load(path).select(
+    if not (paths := file_paths(spark, path, extension)):
+        raise MissingInputError(f"neither a table of deliveries nor any .{extension} file at {path}")
+    files = _files(spark, path, extension)
+    empty = spark.createDataFrame(pa.table({"path": paths})).join(files.select("path"), "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path").alias("file_id"),
         channel.alias("channel"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -55,11 +72,20 @@ def read_deliveries(spark: SparkSession, input_dir: str, extension: str, layouts
     table = input_path(input_dir, DELIVERY_TABLES[extension])
     if Location(spark, table).exists():
         return read_table(spark, table, schemas.DELIVERIES)
-    if Location(spark, input_dir).exists():
-        files = read_file_folder(spark, input_dir, extension, _channel_in_path(layouts))
-        if not files.isEmpty():
-            return files
-    raise MissingInputError(f"neither {table} nor any .{extension} file in {input_dir}")
+    return read_file_folder(spark, input_dir, extension, _channel_in_path(layouts))
+
+
+def has_deliveries(spark: SparkSession, input_dir: str, extension: str) -> bool:
+    table = Location(spark, input_path(input_dir, DELIVERY_TABLES[extension]))
+    return table.exists() or bool(file_paths(spark, input_dir, extension))
+
+
+def read_lookup_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """As :func:`read_deliveries`, for the workbooks of the lookup sheet."""
+    table, channel = input_path(input_dir, LOOKUP_DELIVERIES), F.lit(LOOKUP_CHANNEL)
+    if Location(spark, table).exists():
+        return read_table(spark, table, schemas.LOOKUP_DELIVERIES).withColumn("channel", channel)
+    return read_file_folder(spark, input_dir, "xlsx", channel)
 
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:

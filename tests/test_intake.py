@@ -160,6 +160,19 @@ def test_a_folder_of_csv_files_unifies_like_the_tables_it_was_made_from(spark, s
     assert_same_rows(unified.drop(*intake.CSV_KEY), defined_result(sheet_dir, "unify_orders").drop("row_id"))
 
 
+@pytest.mark.parametrize(
+    ("extension", "content"),
+    [("csv", HEADER + b"\nPRI01"), ("xlsx", workbook([COMMERCIAL.headers, ["PRI01"]]))],
+    ids=["csv", "xlsx"],
+)
+def test_every_file_in_a_folder_of_one_format_is_accounted_for(spark, tmp_path, extension, content):
+    (tmp_path / f"comercial_a.{extension}").write_bytes(content)
+    (tmp_path / f"COMERCIAL março 100%.{extension.upper()}").write_bytes(content)
+    (tmp_path / f"comercial vazio.{extension}").touch()
+    report = intake.file_intake_report(spark, str(tmp_path)).select("file_format", "status", "data_rows")
+    assert rows_of(report) == [(extension, "ok", 1), (extension, "ok", 1), (extension, "unreadable", 0)]
+
+
 def test_a_folder_without_deliveries_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         intake.ingest_workbooks(spark, str(tmp_path))
