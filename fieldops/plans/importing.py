@@ -7,28 +7,28 @@ from pyspark.sql import functions as F
 
 from fieldops.channels import COMMERCIAL, EMERGENCY, Channel
 from fieldops.errors import MissingColumnsError, MissingInputError, SetupError
-from fieldops.files import Location
+from fieldops.files import Location, literally
 from fieldops.functions.numbers import to_int_or
 from fieldops.headers import LOOKUP_HEADERS, UNIFIED_HEADERS
-from fieldops.operators.columns import conform_columns, map_columns
-from fieldops.plans.intake import read_times, workbook_rows
+from fieldops.operators.columns import conform_columns, map_columns, union_sources
+from fieldops.plans.intake import WORKBOOK_KEY, read_times, workbook_rows
 from fieldops.schemas import LONG, LOOKUP_SHEET, SHEET_COLUMNS, UNIFIED_ORDERS
 from fieldops.scratch import materialize
 from fieldops.sources.csv_files import decode_csv_files
 from fieldops.sources.delimited import read_delimited
-from fieldops.sources.deliveries import USABLE, delivered_once, read_file_folder
+from fieldops.sources.deliveries import USABLE, delivered_once, file_paths, read_file_folder
 from fieldops.sources.tables import LOOKUP_TABLE, input_path, order_sheet_schema
 from fieldops.sources.workbooks import decode_workbooks
 
 _DECODERS = {"xlsx": decode_workbooks, "csv": decode_csv_files}
 _SHEET = "sheet"
+_COPIES_PER_SHARE = 100_000
 
 
 def _file_format(spark: SparkSession, path: str) -> str:
-    if Location(spark, path).exists():
-        for extension in _DECODERS:
-            if not read_file_folder(spark, path, extension, F.lit(_SHEET)).isEmpty():
-                return extension
+    for extension in _DECODERS:
+        if file_paths(spark, path, extension):
+            return extension
     raise MissingInputError(f"no .xlsx or .csv file at {path}")
 
 
@@ -44,23 +44,40 @@ def _decode_strictly(spark: SparkSession, path: str, extension: str, headers: Se
     return decoded
 
 
-def _numbered(file_rows: DataFrame) -> DataFrame:
-    """Add ``row_id``. The rows come straight from files, with no shuffle, so a retried task numbers them alike."""
-    return file_rows.withColumn("row_id", F.monotonically_increasing_id())
+def _numbered(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add ``row_id``: a hash of the ``identity`` columns, and of the row's ordinal among those equal in them.
+
+    A row thus has the same id however it is read, and other rows have other ids in any import. Equal rows
+    are counted rather than sorted, and dealt out again in shares, so that they never meet in one task.
+    """
+    details = [F.min(name).alias(name) for name in rows.columns if name not in identity]
+    counted = rows.groupBy(*identity).agg(F.count("*").alias("copies"), *details)
+    shares = counted.withColumn("first", F.explode(F.expr(f"sequence(0, copies - 1, {_COPIES_PER_SHARE})")))
+    ordinal = F.explode(F.expr(f"sequence(first, least(first + {_COPIES_PER_SHARE}, copies) - 1)"))
+    # The hash passes over nulls, so it is also told where they are.
+    row_id = F.xxhash64(*identity, *map(F.isnull, identity), "ordinal")
+    return shares.hint("rebalance").withColumn("ordinal", ordinal).select(row_id.alias("row_id"), *rows.columns)
 
 
 def read_order_files(spark: SparkSession, path: str, channel: Channel) -> DataFrame:
-    """A channel's raw order table, from one file or a folder of them. A row is loaded when its file was saved."""
+    """A channel's raw order table, from one file or a folder of them. A row is loaded when its file was saved.
+
+    Its id follows from its content and its file's name, so importing a file again gives the same ids.
+    """
+    tables = []
     if _file_format(spark, path) == "xlsx":
-        rows = workbook_rows(_decode_strictly(spark, path, "xlsx", channel.headers), keep=["loaded_at"])
-    else:
-        saved_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        text = read_delimited(spark, path, channel.headers).withColumn("loaded_at", saved_at)
-        rows = read_times(text.toDF(*SHEET_COLUMNS, "loaded_at"))
+        decoded = _decode_strictly(spark, path, "xlsx", channel.headers)
+        tables.append(workbook_rows(decoded, keep=["file_name", "loaded_at"]).drop(*WORKBOOK_KEY, "channel"))
+    if paths := file_paths(spark, path, "csv"):
+        details = ["file_name", "file_modification_time"]
+        text = read_delimited(spark, list(map(literally, paths)), channel.headers, details)
+        typed = read_times(text.toDF(*SHEET_COLUMNS, "file_name", "loaded_at")).drop("bad_times")
+        tables.append(typed.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")))
+    rows = union_sources(tables)
     if not channel.compound_reference:
         rows = rows.withColumn("order_ref", to_int_or(F.col("order_ref"), None))
     names = zip(("row_id", *SHEET_COLUMNS, "loaded_at"), order_sheet_schema(channel).names, strict=True)
-    return conform_columns(_numbered(rows), dict(names))
+    return conform_columns(_numbered(rows, [*SHEET_COLUMNS, "file_name"]), dict(names))
 
 
 def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
@@ -93,4 +110,4 @@ def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:
     text = read_delimited(spark, path, list(UNIFIED_HEADERS.values())).toDF(*UNIFIED_HEADERS)
     numbers = [name for name in UNIFIED_HEADERS if UNIFIED_ORDERS[name].dataType == LONG]
     typed = map_columns(read_times(text), numbers, lambda field: to_int_or(field, None))
-    return _numbered(typed).select(*UNIFIED_ORDERS.names)
+    return _numbered(typed, list(UNIFIED_HEADERS)).select(*UNIFIED_ORDERS.names)

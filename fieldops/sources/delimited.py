@@ -1,13 +1,16 @@
 """Semicolon-separated text as spreadsheets expect it: headed, UTF-8 with a BOM, quotes doubled."""
 
+from collections import defaultdict
 from collections.abc import Container, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from fieldops.errors import MissingInputError
+from fieldops.files import literally, path_of
 from fieldops.functions.numbers import fixed_decimals
-from fieldops.operators.columns import select_required
+from fieldops.operators.columns import select_required, union_sources
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SEPARATOR = ";"
@@ -18,6 +21,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None")
 MAX_RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {"sep": SEPARATOR, "header": True, "escape": '"', "encoding": "UTF-8"}
+_CLOSED_FIELD = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{SEPARATOR}]*+'
+_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:{SEPARATOR}{_CLOSED_FIELD})*+\z"
 
 
 def null_if_missing(field: Column) -> Column:
@@ -56,15 +61,41 @@ def read_export(spark: SparkSession, path: str, headers: Iterable[str]) -> DataF
     return reader.schema(schema).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
-    """Stream the named columns of files of any size, which must all share one header, as text.
-
-    Undecodable bytes are dropped and missing-value tokens become null. For deliveries that differ
-    from file to file, or may be broken, see :mod:`fieldops.sources.csv_files`.
+def _files_by_layout(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, bool], list[str]]:
+    """The files that are not blank, by their header and by whether any of their records spans lines."""
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path", "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place", "value"
+    )
+    unclosed = F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)
+    files = lines.where("trim(value) <> ''").groupBy("file_path").agg(F.min_by("value", "place"), F.bool_or(unclosed))
+    layouts = defaultdict(list)
+    # One row per file, like the listing that Spark itself holds here.
+    for uri, header, multi_line in sorted(files.collect()):
+        layouts[header, multi_line].append(path_of(uri))
+    return layouts
+
+
+def read_delimited(
+    spark: SparkSession, path: str | list[str], headers: Sequence[str], file_details: Sequence[str] = ()
+) -> DataFrame:
+    """Stream the named columns of files of any size as text, followed by the named fields of ``_metadata``.
+
+    Each file may order its columns differently, and one that lacks any is an error. Undecodable bytes are
+    dropped and missing-value tokens become null. A large file is split among tasks unless it has line
+    breaks within quotes; then its rows are spread right after the scan. For deliveries that may be broken,
+    see :mod:`fieldops.sources.csv_files`.
     """
-    fields = select_required(spark.read.options(**_DIALECT, multiLine=True).csv(path), headers, path)
     undecodable = F.lit("\N{REPLACEMENT CHARACTER}")
-    return fields.select(*(null_if_missing(F.replace(fields[h], undecodable)).alias(h) for h in headers))
+    tables = []
+    for (_, multi_line), paths in _files_by_layout(spark, path).items():
+        records = spark.read.options(**_DIALECT, multiLine=multi_line).csv(list(map(literally, paths)))
+        detailed = records.select("*", *(f"_metadata.{name}" for name in file_details))
+        fields = select_required(detailed, [*headers, *file_details], paths[0])
+        tables.append(fields.repartition(spark.sparkContext.defaultParallelism) if multi_line else fields)
+    if not tables:
+        raise MissingInputError(f"no delimited text at {path}")
+    cleaned = (null_if_missing(F.replace(F.col(f"`{name}`"), undecodable)).alias(name) for name in headers)
+    return union_sources(tables).select(*cleaned, *file_details)
 
 
 def _quoted(field: Column) -> Column:
