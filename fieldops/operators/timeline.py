@@ -20,14 +20,20 @@ class Fill(NamedTuple):
     gap: timedelta = timedelta(0)
 
 
-def mean_lag(df: DataFrame, start: str, end: str, by: str) -> DataFrame:
-    """Per group, ``mean_lag_us`` over the rows having both times, truncated toward zero; null without any.
+def lag_totals(df: DataFrame, start: str, end: str, by: str) -> DataFrame:
+    """Per group, the ``lag_pairs`` rows having both times and their ``lag_sum``, a decimal so that it stays exact."""
+    lags = df.select(by, micros_between(F.col(start), F.col(end)).cast("decimal(38, 0)").alias("lag"))
+    return lags.groupBy(by).agg(F.sum("lag").alias("lag_sum"), F.count("lag").alias("lag_pairs"))
+
+
+def mean_of_totals() -> Column:
+    """``mean_lag_us`` from :func:`lag_totals`, truncated toward zero; null without any pair."""
+    return int_div(F.col("lag_sum"), F.nullifzero("lag_pairs")).alias("mean_lag_us")
 
-    The sum is a decimal, so the mean stays exact however many rows there are.
-    """
-    lags = df.select(by, micros_between(F.col(start), F.col(end)).alias("lag"))
-    mean = int_div(F.sum(F.col("lag").cast("decimal(38, 0)")), F.nullifzero(F.count("lag")))
-    return lags.groupBy(by).agg(mean.alias("mean_lag_us"))
+
+def mean_lag(df: DataFrame, start: str, end: str, by: str) -> DataFrame:
+    """Per group, ``mean_lag_us`` over the rows having both times."""
+    return lag_totals(df, start, end, by).select(by, mean_of_totals())
 
 
 def impute_by_mean_lag(target: str, anchor: str, by: str, lags: Mapping[str, int | None]) -> Column:

@@ -3,21 +3,23 @@
 A load affects older rows in two ways. It moves the channel's mean lag, and with it the times of the few
 visits that have no recorded travel start. And it adds to the counts of crews and cities.
 
-So a merge sets the *unsettled* visits apart: new, corrected or undated ones. Only their orders are
-counted again, and only they are compared with their old values. The rest of the history is scanned but
-not shuffled, to pick out the rows whose counts have moved.
+So the visits are stored by channel and month, with the undated ones apart, and the lag as a sum and a count.
+A merge reads the *unsettled* visits: new, corrected or undated ones. Of the others it reads only the months
+in which one of those has come, gone or changed its day, and counts only the orders concerned again.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from fieldops.concurrency import map_concurrently
 from fieldops.errors import MissingInputError
-from fieldops.functions.times import local_time
+from fieldops.functions.times import local_time, period_key
 from fieldops.operators.period_counts import add_counts
-from fieldops.plans.cleaning import conform_sheets, read_dispatch_lags, repair, store_dispatch_lags
+from fieldops.operators.timeline import lag_totals, mean_of_totals
+from fieldops.plans.cleaning import DispatchLags, conform_sheets, repair
 from fieldops.plans.etl import resolve
 from fieldops.plans.staging import label_entries, stage_lookup
 from fieldops.plans.workload import COUNT_KEY, COUNTED_COLUMNS, attach_order_counts, order_counts
@@ -41,19 +43,55 @@ DEFAULT_LOAD_START = date(2025, 6, 1)
 
 _KEY = list(VISIT_KEY)
 _UNIFIED_VALUES = [name for name in UNIFIED_ORDERS.names if name not in VISIT_KEY]
-_STORED = schema_of((*UNIFIED_ORDERS.names, "merge_action", "version"), merge_action=TEXT, version=LONG)
+_PARTITION = ("channel", "month")
+_VISITS = schema_of((*CONFORMED_ORDERS.names, "month"), month=DateType())
+_STORED = schema_of(
+    (*UNIFIED_ORDERS.names, "merge_action", "version", "month"), merge_action=TEXT, version=LONG, month=DateType()
+)
+
+
+def _with_month(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("month", period_key(F.col("travel_start"), "month"))
+
+
+def _partitions_of(visits: DataFrame) -> Column:
+    """A partition filter for the channels and months of some visits. The calendar bounds their number."""
+    partition = F.concat_ws(" ", *_PARTITION)
+    return partition.isin([name for (name,) in visits.select(partition).distinct().collect()])
+
+
+def _stored_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The stored visits that a load sends again. A correction may lie in any month, so the keys are searched first."""
+    keys = side_table(load.select(*_KEY))
+    lowest, highest = keys.agg(F.min("row_id"), F.max("row_id")).first()
+    known = stored.where(F.col("row_id").between(lowest, highest)).join(keys, _KEY, "left_semi")
+    return known.where(_partitions_of(known))
+
+
+def _lag_totals(visits: DataFrame) -> DataFrame:
+    return lag_totals(visits, "requested_at", "travel_start", by="channel")
 
 
 def _unified_rows(repaired: DataFrame, entries: DataFrame, counts: DataFrame) -> DataFrame:
     return attach_order_counts(resolve(repaired, entries), counts).select(*UNIFIED_ORDERS.names)
 
 
-def _count_changes(settled: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def _moved(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The orders and months in which the unsettled visits differ in anything that the counts depend on."""
+    day = period_key(F.col("travel_start"), "day")
+    sides = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    balance = sides.withColumn("travel_start", day).groupBy(*COUNTED_COLUMNS).agg(F.sum("sign").alias("balance"))
+    return _with_month(balance.where("balance <> 0")).select(*ORDER_KEY, "month").dropna().distinct()
+
+
+def _count_changes(settled: DataFrame, before: DataFrame, after: DataFrame, moved: DataFrame) -> DataFrame:
     """How the counts move when the unsettled visits turn from ``before`` into ``after``."""
-    before, after = before.select(*COUNTED_COLUMNS), after.select(*COUNTED_COLUMNS)
-    orders = side_table(before.union(after).select(*ORDER_KEY).distinct())
-    their_other_visits = materialize(settled.join(orders, list(ORDER_KEY), "left_semi").select(*COUNTED_COLUMNS))
-    old, new = (order_counts(visits.union(their_other_visits)) for visits in (before, after))
+
+    def concerned(visits: DataFrame) -> DataFrame:
+        return _with_month(visits).join(moved, moved.columns, "left_semi").select(*COUNTED_COLUMNS)
+
+    their_other_visits = materialize(concerned(settled))
+    old, new = (order_counts(concerned(visits).union(their_other_visits)) for visits in (before, after))
     return side_table(add_counts(new, old, COUNT_KEY, sign=-1))
 
 
@@ -83,8 +121,10 @@ class UnifiedStore:
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        self._visits = KeyedTable(output.spark, output.table_path("merged/visits"), CONFORMED_ORDERS, _KEY)
-        self._unified = KeyedTable(output.spark, output.table_path("merged/unified"), _STORED, _KEY)
+        self._visits, self._unified = (
+            KeyedTable(output.spark, output.table_path(f"merged/{name}"), schema, _KEY, partition_by=_PARTITION)
+            for name, schema in (("visits", _VISITS), ("unified", _STORED))
+        )
 
     @property
     def version(self) -> int | None:
@@ -94,14 +134,14 @@ class UnifiedStore:
     def read(self) -> DataFrame:
         """The table, with what the last merge that brought anything new did to each row."""
         action = F.when(F.col("version") == self.version, F.col("merge_action")).otherwise("unchanged")
-        return self._unified.read().withColumn("merge_action", action).drop("version")
+        return self._unified.read().withColumn("merge_action", action).drop("version", "month")
 
     def start(self, visits: DataFrame, staged_lookup: DataFrame) -> None:
         """Build version 0 from conformed visits. All later merges use the same lookup sheet."""
         entries = label_entries(self._output.write_table("merged/lookup", staged_lookup))
-        self._visits.upsert(visits, 0)
+        self._visits.upsert(_with_month(visits), 0)
         stored = self._visits.read(before=1)
-        repaired = repair(stored, store_dispatch_lags(self._output, "merged/lags/0", stored))
+        repaired = repair(stored, self._store_lags(0, _lag_totals(stored)))
         unified = _unified_rows(repaired, entries, self._store_counts(0, order_counts(repaired)))
         self._commit(0, unified.withColumn("merge_action", F.lit("unchanged")))
 
@@ -112,20 +152,24 @@ class UnifiedStore:
             raise MissingInputError(f"no unified table to merge into in {self._output.root}")
         with scratch_scope(self._output.spark):
             stored = self._visits.read(before=previous + 1)
-            known = materialize(stored.join(side_table(load.select(*_KEY)), _KEY, "left_semi"))
-            arrivals = materialize(load.select(*known.columns).subtract(known))
+            known = materialize(_stored_versions(stored, load))
+            arrivals = materialize(_with_month(load).select(*known.columns).subtract(known))
             if not arrivals.isEmpty():
                 replaced = side_table(known.join(arrivals, _KEY, "left_semi"))
                 self._write_version(previous + 1, stored.join(replaced, _KEY, "left_anti"), replaced, arrivals)
 
     def _write_version(self, version: int, kept: DataFrame, replaced: DataFrame, arrivals: DataFrame) -> None:
-        old_lags = read_dispatch_lags(self._output, f"merged/lags/{version - 1}")
-        lags = store_dispatch_lags(self._output, f"merged/lags/{version}", kept.unionByName(arrivals))
-        settled, undated = kept.where("travel_start IS NOT NULL"), materialize(kept.where("travel_start IS NULL"))
+        old_lags = self._read_lags(version - 1)
+        withdrawn = _lag_totals(replaced).selectExpr("channel", "-lag_sum", "-lag_pairs")
+        totals = self._read_lag_totals(version - 1).union(withdrawn).union(_lag_totals(arrivals))
+        lags = self._store_lags(version, totals)
+        undated = materialize(kept.where("month IS NULL"))
         unsettled = [repair(undated.unionByName(replaced), old_lags), repair(undated.unionByName(arrivals), lags)]
         before, after = map_concurrently(self._output.spark, materialize, unsettled)
 
-        old_counts, count_changes = self._read_counts(version - 1), _count_changes(settled, before, after)
+        moved = side_table(_moved(before, after))
+        settled = kept.where(_partitions_of(moved))
+        old_counts, count_changes = self._read_counts(version - 1), _count_changes(settled, before, after, moved)
         counts = self._store_counts(version, add_counts(old_counts, count_changes, COUNT_KEY))
 
         entries = label_entries(self._output.read_table("merged/lookup", STAGED_LOOKUP))
@@ -136,7 +180,18 @@ class UnifiedStore:
         self._commit(version, updates.unionByName(others))
 
     def _commit(self, version: int, rows: DataFrame) -> None:
-        self._unified.upsert(rows.withColumn("version", F.lit(version).cast("bigint")), version)
+        self._unified.upsert(_with_month(rows).withColumn("version", F.lit(version).cast("bigint")), version)
+
+    def _store_lags(self, version: int, totals: DataFrame) -> DispatchLags:
+        summed = totals.groupBy("channel").agg(*(F.sum(name).alias(name) for name in ("lag_sum", "lag_pairs")))
+        self._output.write_table(f"merged/lags/{version}", summed)
+        return self._read_lags(version)
+
+    def _read_lag_totals(self, version: int) -> DataFrame:
+        return self._output.spark.read.parquet(self._output.table_path(f"merged/lags/{version}"))
+
+    def _read_lags(self, version: int) -> DispatchLags:
+        return dict(self._read_lag_totals(version).select("channel", mean_of_totals()).collect())
 
     def _store_counts(self, version: int, counts: DataFrame) -> DataFrame:
         self._output.write_table(f"merged/counts/{version}", counts)

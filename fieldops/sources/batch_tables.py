@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from fieldops.files import Location
+from fieldops.files import Location, OwnFolder
 from fieldops.sources.tables import empty_table
 
 DELETED = "_deleted"
@@ -18,10 +18,11 @@ BATCHES_PER_SNAPSHOT = 24
 
 
 class AppendTable:
-    """A table that is the union of its batches."""
+    """A table that is the union of its batches, each of which may be partitioned by some columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
+        self._created: dict[int, OwnFolder] = {}
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -37,14 +38,24 @@ class AppendTable:
 
     def append(self, df: DataFrame, batch: int) -> DataFrame:
         """Write a batch, and return it as stored."""
-        writer = df.select(*self.schema.names).write.mode("overwrite")
+        if not Location(self.spark, self._folder(batch)).exists():
+            self._created[batch] = OwnFolder(self.spark, self._folder(batch))
+        rows = df.select(*self.schema.names)
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        writer = rows.write.mode("overwrite").partitionBy(self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
         return self.read_batches([batch])
 
+    def retire(self, before: int) -> None:
+        """Remove the earlier batches that were created through this object. Those of other runs are left alone."""
+        for batch in [batch for batch in self._created if batch < before]:
+            self._created.pop(batch).remove()
+
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches)).select(*self.schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a given batch."""
@@ -55,7 +66,8 @@ class KeyedTable:
     """A table with one row per non-null key, in which the latest batch to mention a key wins.
 
     An upsert writes only the rows that changed. Every so often the whole table is written as a
-    snapshot, so that a reader merges a limited number of batches. Older folders are never removed.
+    snapshot, so that a reader merges a limited number of batches. What the snapshot before that one
+    had already superseded is then removed, as far as this run wrote it.
     """
 
     def __init__(
@@ -65,11 +77,12 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        partition_by: Sequence[str] = (),
     ):
         self.schema, self.key, self.batches_per_snapshot = schema, list(key), batches_per_snapshot
         change_schema = StructType(list(schema)).add("_batch", LongType()).add(DELETED, BooleanType())
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", change_schema)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partition_by)
+        self._changes = AppendTable(spark, f"{path}/changes", change_schema, partition_by)
 
     def last_batch(self) -> int | None:
         return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
@@ -92,6 +105,8 @@ class KeyedTable:
             return
         if len(since) >= self.batches_per_snapshot:
             self._snapshots.append(self.read(before=batch), since[-1])
+            self._snapshots.retire(before=snapshot[0])
+            self._changes.retire(before=snapshot[0] + 1)
         self._changes.append(changes.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
 
     def read(self, before: int | None = None) -> DataFrame:

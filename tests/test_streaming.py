@@ -138,4 +138,14 @@ def test_a_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):
         assert rows_of(table.read()) == sorted(expected.items())
         assert rows_of(table.read(before=batch)) == before
     assert table.last_batch() == 5
-    assert len(list((tmp_path / "snapshots").iterdir())) == 3
+    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=2", "batch=4"}
+
+
+def test_a_keyed_table_stays_bounded_but_leaves_what_other_runs_wrote(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"]).upsert(spark.range(1), 0)
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], batches_per_snapshot=2)
+    for batch in range(1, 12):
+        table.upsert(spark.range(batch, batch + 1), batch)
+    assert rows_of(table.read()) == [(key,) for key in range(12)]
+    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=0", "batch=8", "batch=10"}
+    assert {path.name for path in (tmp_path / "changes").iterdir()} == {"batch=9", "batch=10", "batch=11"}
