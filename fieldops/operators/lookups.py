@@ -1,13 +1,13 @@
 """Resolving labels to ids through a sheet of side-by-side lists."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def unpivot_lists(sheet: DataFrame, id_columns: Mapping[str, str]) -> DataFrame:
+def unpivot_lists(sheet: DataFrame, id_columns: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per sheet row and list, padding included: dimension, sheet_row, label, label_id.
 
     ``id_columns`` maps each list's label column to the id column beside it.
@@ -16,15 +16,15 @@ def unpivot_lists(sheet: DataFrame, id_columns: Mapping[str, str]) -> DataFrame:
         F.struct(F.lit(name).alias("dimension"), F.col(name).alias("label"), F.col(ids).alias("label_id"))
         for name, ids in id_columns.items()
     ]
-    long_form = sheet.select("sheet_row", F.inline(F.array(*cells)))
-    return long_form.select("dimension", "sheet_row", "label", "label_id")
+    long_form = sheet.select(*keep, "sheet_row", F.inline(F.array(*cells)))
+    return long_form.select(*keep, "dimension", "sheet_row", "label", "label_id")
 
 
-def first_entries(cells: DataFrame) -> DataFrame:
+def first_entries(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per list and label, with the id of its topmost entry and its number of ``listings``."""
     return (
         cells.where(F.col("label").isNotNull())
-        .groupBy("dimension", "label")
+        .groupBy(*within, "dimension", "label")
         .agg(
             F.min_by("label_id", "sheet_row").alias("label_id"),
             F.min("sheet_row").alias("sheet_row"),

@@ -47,10 +47,10 @@ def staged_orders(spark: SparkSession, input_dir: str, channels: Sequence[Channe
     return add_state_suffix(stack_sheets(read_order_sheets(spark, input_dir, channels)))
 
 
-def stage_lookup(sheet: DataFrame) -> DataFrame:
+def stage_lookup(sheet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lookup sheet with its hand-typed ids read as integers; an unreadable or blank id is 0."""
     require_columns(sheet, STAGED_LOOKUP.names, LOOKUP_TABLE)
-    return map_columns(sheet, list(LOOKUP_IDS.values()), to_int_or).select(*STAGED_LOOKUP.names)
+    return map_columns(sheet, list(LOOKUP_IDS.values()), to_int_or).select(*keep, *STAGED_LOOKUP.names)
 
 
 def lookup_cells(spark: SparkSession, input_dir: str) -> DataFrame:
