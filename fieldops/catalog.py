@@ -4,9 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fieldops.ml import baselines, clustering, datasets, forecasts, predictions
+from fieldops.ml import baselines, clustering, datasets, demand, drift, forecasts, predictions
 from fieldops.ml import jobs as model_jobs
-from fieldops.plans import cleaning, etl, exports, features, incremental, intake, refresh, staging, workload
+from fieldops.plans import (
+    cleaning,
+    etl,
+    exports,
+    features,
+    incremental,
+    intake,
+    lookup_versions,
+    refresh,
+    staging,
+    workload,
+)
 from fieldops.reports import crews, kpis, load_quality, lookup_quality, maps, orders, responses
 from fieldops.streaming import bursts
 from fieldops.streaming import intake as live_intake
@@ -20,6 +31,8 @@ _JOBS = (
     intake.unify_from_workbooks,
     intake.unify_from_csv_files,
     intake.file_intake_report,
+    lookup_versions.ingest_lookup_workbooks,
+    lookup_versions.lookup_id_history,
     staging.stage_orders,
     staging.stage_lookup_sheet,
     staging.split_lookup_sheet,
@@ -85,6 +98,9 @@ _JOBS = (
     predictions.predict_orders,
     predictions.rescore_orders,
     predictions.model_feature_importance,
+    predictions.model_scorecard,
+    drift.feature_drift_report,
+    demand.order_demand_forecast,
     forecasts.score_with_saved_model,
     forecasts.ideal_time_outlook,
     forecasts.delay_risk_model,

@@ -29,6 +29,10 @@ class NoTrainingRowsError(FieldOpsError):
     """A model was asked to learn from an empty table."""
 
 
+class NotConvergedError(FieldOpsError):
+    """An iterative fit reached its limit without settling."""
+
+
 class StageFailedError(FieldOpsError):
     """A stage of a refresh failed, and no later stage was run."""
 

@@ -7,6 +7,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldops.errors import NotConvergedError
 from fieldops.ml.preparation import adding_columns, prepare, standardization
 from fieldops.ml.training import WEIGHT, TrainingSet, clustering_set, save_model
 from fieldops.operators.sampling import SEED
@@ -32,9 +33,10 @@ def _fit_k_means(training: TrainingSet, clusters: int, tolerance: float) -> KMea
     k_means = KMeans(k=clusters, weightCol=WEIGHT, solver="row", tol=tolerance, maxIter=_MAX_ITERATIONS)
     for start in range(_MAX_STARTS):
         model = k_means.setSeed(SEED + start).setInitSteps(2 + 2 * start).fit(training.points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, training.size):
-            break
-    return model
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == min(clusters, training.size) and model.summary.numIter < _MAX_ITERATIONS:
+            return model
+    raise NotConvergedError(f"K-means did not settle on {clusters} clusters in any of {_MAX_STARTS} starts")
 
 
 def cluster(

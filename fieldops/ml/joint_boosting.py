@@ -1,0 +1,246 @@
+"""Fitting many boosted regression models in the same passes over the rows.
+
+Spark ML makes a pass for every level of every tree of every model, which comes to tens of thousands for
+a tuning grid. Here one pass sums the histograms that the next level of *every* model needs, so a whole
+grid, with its folds and refits, takes as many passes as its longest model.
+
+The result does not depend on how rows are partitioned: a row is subsampled by a hash of its key, and
+residuals are rounded to whole multiples of a small unit, so that their sums are exact.
+"""
+
+import functools
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from fieldops.concurrency import map_concurrently
+from fieldops.errors import NoTrainingRowsError
+from fieldops.ml.preparation import FEATURES, Preparation
+from fieldops.ml.settings import Boosting
+from fieldops.ml.trees import Bins, Tree, descend, spark_model
+from fieldops.scratch import materialize
+from fieldops.shipping import ship_package
+
+# The candidate split points are quantiles of a seeded sample of at most this many rows.
+BIN_SAMPLE_ROWS = 100_000
+# Below the first figure a task costs more to start than to run; the second bounds a task's cached rows.
+MIN_ROWS_PER_TASK = 8_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+_BLOCK_ROWS = 20_000
+_TREES_PER_CHECKPOINT = 20
+_UNITS_PER_RANGE = 2**24
+_TASKS_PER_SUM = 32
+
+# The fold that a model leaves out and is scored on; None for a model of all rows.
+type Fold = int | None
+
+
+class Fit(NamedTuple):
+    boosting: Boosting
+    fold: Fold = None
+
+
+class _View(NamedTuple):
+    """What the models of one fold learn before their trees: the preparation, the bins and the mean label."""
+
+    preparation: Preparation
+    bins: Bins
+    mean: float
+
+
+class _Block(NamedTuple):
+    """Some rows: their bins in each fold's view, and their residuals under each model so far."""
+
+    hashes: np.ndarray
+    folds: np.ndarray
+    bins: Mapping[Fold, np.ndarray]
+    residuals: np.ndarray
+
+
+class _Request(NamedTuple):
+    """Asks for the histograms of some ``nodes`` below ``splits``, over the rows that a tree learns from."""
+
+    model: int
+    fold: Fold
+    subsample: float
+    salt: int
+    splits: np.ndarray
+    nodes: np.ndarray
+    width: int
+
+
+class Booster:
+    """One model in the making. ``squared_errors`` are those on its left-out fold, after each tree."""
+
+    def __init__(self, number: int, fit: Fit, view: _View, unit: float):
+        self.number, (self.boosting, self.fold), self._view, self._unit = number, fit, view, unit
+        self.trees: list[Tree] = []
+        self.squared_errors: list[float] = []
+        self._salts = np.random.default_rng(self.boosting.seed).integers(2**64, size=self.boosting.trees, dtype="u8")
+        self._histograms = np.empty(0)
+
+    def _wanted_nodes(self) -> np.ndarray:
+        """Only the smaller of two siblings is counted. The other's histogram is their parent's less that one."""
+        tree = self.trees[-1]
+        lefts = np.arange(1 << tree.depth, 2 << tree.depth, 2)
+        return lefts + (tree.rows[lefts + 1] < tree.rows[lefts])
+
+    def request(self) -> _Request:
+        salt, width = int(self._salts[len(self.trees) - 1]) | 1, len(self._view.bins.upper)
+        splits = self.trees[-1].splits()
+        return _Request(self.number, self.fold, self.boosting.subsample, salt, splits, self._wanted_nodes(), width)
+
+    def grow(self, counted: np.ndarray) -> None:
+        tree = self.trees[-1]
+        places = self._wanted_nodes() - (1 << tree.depth)
+        level = np.empty((2, 1 << tree.depth, counted.shape[2]))
+        level[:, places] = counted
+        if tree.depth:
+            level[:, places ^ 1] = self._histograms - counted
+        self._histograms = level
+        tree.grow(level, self._view.bins, self.boosting.min_leaf_rows)
+
+    def model(self, spark: SparkSession, trees: int | None = None) -> PipelineModel:
+        """The preparation and the first so many trees, as a Spark ML pipeline."""
+        preparation, bins, mean = self._view
+        nodes = [
+            list(tree.spark_nodes(bins, 0.0 if number else mean, self.boosting.learning_rate * self._unit))
+            for number, tree in enumerate(self.trees[:trees])
+        ]
+        return preparation.followed_by(spark_model(spark, nodes, len(preparation.slots), self.boosting))
+
+
+def _histograms(block: _Block, request: _Request) -> np.ndarray:
+    """Rows and residual sums, by requested node and bin."""
+    bins, size = block.bins[request.fold], len(request.nodes) * request.width
+    starts = np.full(2 * request.splits.shape[1], -1)
+    starts[request.nodes] = np.arange(0, size, request.width)
+    starts = starts.take(descend(bins, request.splits))
+    chosen = starts >= 0
+    if request.fold is not None:
+        chosen &= block.folds != request.fold
+    if request.subsample < 1:
+        chosen &= block.hashes * np.uint64(request.salt) < int(request.subsample * 2**64)
+    rows = np.flatnonzero(chosen)
+    cells = (bins.take(rows, axis=0) + starts.take(rows)[:, None]).ravel()
+    residuals = block.residuals[request.model].take(rows).astype(float).repeat(bins.shape[1])
+    return np.array([np.bincount(cells, weights, size) for weights in (None, residuals)]).reshape(2, -1, request.width)
+
+
+def _squared_error(block: _Block, model: int, fold: Fold) -> float:
+    return np.square(block.residuals[model][block.folds == fold], dtype=float).sum()
+
+
+def _add(left: list, right: list) -> list:
+    return [a + b for a, b in zip(left, right, strict=True)]
+
+
+def _measure(requests: Sequence[_Request], scored: Sequence[tuple[int, Fold]], block: _Block) -> list:
+    return [*(_histograms(block, each) for each in requests), *(_squared_error(block, *each) for each in scored)]
+
+
+def _after_trees(steps: Sequence[tuple[int, Fold, np.ndarray, np.ndarray]], block: _Block) -> _Block:
+    residuals = block.residuals.copy()
+    for model, fold, splits, corrections in steps:
+        residuals[model] -= corrections.round().astype(np.int32).take(descend(block.bins[fold], splits))
+    return block._replace(residuals=residuals)
+
+
+def _pass(blocks: RDD, growing: Sequence[Booster], scored: Sequence[Booster], unit: float) -> None:
+    """Grow some models' newest trees by a level, and record some models' errors."""
+    requests, folds = [each.request() for each in growing], [(each.number, each.fold) for each in scored]
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _TASKS_PER_SUM)))
+    sums = iter(blocks.map(functools.partial(_measure, requests, folds)).treeReduce(_add, depth))
+    for booster in growing:
+        booster.grow(next(sums))
+    for booster in scored:
+        booster.squared_errors.append(float(next(sums)) * unit**2)
+
+
+def _boost(blocks: RDD, boosters: Sequence[Booster], unit: float) -> None:
+    """The residuals are cached from tree to tree, and checkpointed now and then to keep their lineage short."""
+    cached, scored = [], []
+    for number in range(max(booster.boosting.trees for booster in boosters)):
+        cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        if number % _TREES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        active = [booster for booster in boosters if number < booster.boosting.trees]
+        for booster in active:
+            booster.trees.append(Tree(booster.boosting.max_depth))
+        while growing := [booster for booster in active if booster.trees[-1].depth < booster.boosting.max_depth]:
+            _pass(blocks, growing, scored, unit)
+            scored = []
+        if number:
+            cached.pop(0).unpersist()
+        steps = [
+            (each.number, each.fold, each.trees[-1].splits(), each.boosting.learning_rate * each.trees[-1].means())
+            for each in active
+        ]
+        blocks = blocks.map(functools.partial(_after_trees, steps))
+        scored = [booster for booster in active if booster.fold is not None]
+    if scored:
+        _pass(blocks, [], scored, unit)
+    cached.pop().unpersist()
+
+
+def _points(rows: DataFrame, key: Sequence[str], label: str, preparations: Sequence[Preparation]) -> DataFrame:
+    """Each row's ``hash``, ``fold`` and ``target``, then its features under each preparation."""
+    views = []
+    for number, preparation in enumerate(preparations):
+        views.append(f"view_{number}")
+        rows = preparation.transform(rows).select(*rows.columns, vector_to_array(F.col(FEATURES)).alias(views[-1]))
+    return materialize(rows.select(F.xxhash64(*key).alias("hash"), "fold", F.col(label).alias("target"), *views))
+
+
+def fit_together(
+    rows: DataFrame, key: Sequence[str], label: str, prepare: Callable[[DataFrame], Preparation], fits: Iterable[Fit]
+) -> dict[Fit, Booster]:
+    """Fit squared-loss boosted trees to ``rows``, which have a ``fold`` and are identified by ``key``.
+
+    Whatever a model learns, its preparation and split points included, comes from outside its own fold.
+    """
+    spark, fits = rows.sparkSession, list(dict.fromkeys(fits))
+    folds = list(dict.fromkeys(fit.fold for fit in fits))
+
+    def outside(df: DataFrame, fold: Fold) -> DataFrame:
+        return df if fold is None else df.where(F.col("fold") != fold)
+
+    preparations = map_concurrently(spark, lambda fold: prepare(outside(rows, fold)), folds)
+    points = _points(rows, key, label, preparations)
+
+    def view(number: int) -> _View:
+        train = outside(points, folds[number])
+        sample = train.orderBy("hash").limit(BIN_SAMPLE_ROWS).select(f"view_{number}").toArrow()[0]
+        if len(sample) == 0:
+            raise NoTrainingRowsError("there is nothing to learn from")
+        matrix = np.asarray(sample.combine_chunks().flatten()).reshape(len(sample), -1)
+        (mean,) = train.selectExpr("double(avg(cast(target AS decimal(28, 10))))").first()
+        return _View(preparations[number], Bins.fit(matrix, max(fit.boosting.bins for fit in fits)), mean)
+
+    views = dict(zip(folds, map_concurrently(spark, view, range(len(folds))), strict=True))
+    count, spread = points.selectExpr("count(*)", "max(target) - min(target)").first()
+    unit = (spread or 1) / _UNITS_PER_RANGE
+    bins, means = {fold: views[fold].bins for fold in folds}, np.array([[views[fit.fold].mean] for fit in fits])
+
+    def in_blocks(partition: Iterable[Row]) -> Iterator[_Block]:
+        for some in batched(partition, _BLOCK_ROWS):
+            hashes, own_folds, labels, *features = map(np.array, zip(*some, strict=True))
+            binned = {fold: bins[fold].of(values) for fold, values in zip(folds, features, strict=True)}
+            residuals = ((labels - means) / unit).round().astype(np.int32)
+            yield _Block(hashes.view(np.uint64), own_folds.astype(np.int8), binned, residuals)
+
+    ship_package(spark)
+    busy = min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    blocks = points.repartition(max(2, busy, math.ceil(count / MAX_ROWS_PER_TASK)), "hash").rdd.mapPartitions(in_blocks)
+    boosters = [Booster(number, fit, views[fit.fold], unit) for number, fit in enumerate(fits)]
+    _boost(blocks, boosters, unit)
+    return dict(zip(fits, boosters, strict=True))

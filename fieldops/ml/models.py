@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldops.channels import EFFECTIVE_ID, FAILED_ID
 from fieldops.functions.times import offset_month_number
+from fieldops.ml.joint_boosting import Fit, fit_together
 from fieldops.ml.metrics import classification_scores, regression_errors
 from fieldops.ml.preparation import OneHot, Preparation, marking_missing, prepare, standardization
 from fieldops.ml.settings import Boosting
@@ -31,6 +32,8 @@ EFFECTIVENESS = "effectiveness"
 RESPONSE_TIME = "response_time"
 IDEAL_TIME = "ideal_time"
 TRAVEL_TIME = "travel_time"
+UNTUNED_TRAVEL_TIME = "travel_time_untuned"
+# The models that are saved and make the published predictions.
 MODEL_NAMES = (SERVICE_DURATION, EFFECTIVENESS, RESPONSE_TIME, IDEAL_TIME, TRAVEL_TIME)
 
 ORDER_FEATURES = ("city_id", "channel_id", "type_id", "subtype_id")
@@ -71,7 +74,7 @@ def scaled(train: DataFrame, features: Sequence[str], fill: float | None = None)
 
 def _fit_regressor(name: str, label: str, rows: DataFrame, preparation: Preparation, boosting: Boosting) -> Trained:
     model = fit_regressor(rows.where(in_split(TRAIN)), preparation, label, boosting)
-    return Trained(name, label, model, preparation.slots, rows)
+    return Trained(name, label, model, rows)
 
 
 def fit_duration_on(train: DataFrame, boosting: Boosting, features: Sequence[str] = DURATION_FEATURES) -> PipelineModel:
@@ -91,7 +94,7 @@ def fit_effectiveness(features: DataFrame, boosting: Boosting) -> Trained:
     rows = split_rows(balanced, F.col("selected") & F.col("outcome_id").isin(FAILED_ID, EFFECTIVE_ID))
     preparation = prepare(marking_missing(BASE_FEATURES))
     model = fit_classifier(rows.where(in_split(TRAIN)), preparation, "outcome_id", boosting)
-    return Trained(EFFECTIVENESS, "outcome_id", model, preparation.slots, rows)
+    return Trained(EFFECTIVENESS, "outcome_id", model, rows)
 
 
 def fit_response_time(features: DataFrame, boosting: Boosting) -> Trained:
@@ -113,10 +116,14 @@ def travel_rows(features: DataFrame) -> DataFrame:
     return split_rows(filter_sigma(features, "travel_min", TRAVEL_SIGMAS))
 
 
-def fit_travel_time(rows: DataFrame, boosting: Boosting) -> Trained:
-    """``rows`` come from :func:`travel_rows`, so that tuning and the final fit share one split."""
-    preparation = scaled(rows.where(in_split(TRAIN)), TRAVEL_FEATURES)
-    return _fit_regressor(TRAVEL_TIME, "travel_min", rows, preparation, boosting)
+def travel_preparation(train: DataFrame) -> Preparation:
+    return scaled(train, TRAVEL_FEATURES)
+
+
+def fit_untuned_travel_time(features: DataFrame, boosting: Boosting) -> Trained:
+    rows, fit = travel_rows(features), Fit(boosting)
+    fitted = fit_together(rows.where(in_split(TRAIN)), VISIT_KEY, "travel_min", travel_preparation, [fit])
+    return Trained(UNTUNED_TRAVEL_TIME, "travel_min", fitted[fit].model(rows.sparkSession), rows)
 
 
 def forecast_ideal_time(rows: DataFrame, model: PipelineModel, wrap: bool = False) -> DataFrame:
@@ -141,7 +148,7 @@ def held_out_metrics(trained: Trained) -> DataFrame:
     return regression_errors(score(test, trained.model, "predicted"), trained.label, "predicted")
 
 
-def _report(output: OutputFolder, name: str, table: DataFrame) -> DataFrame:
+def report(output: OutputFolder, name: str, table: DataFrame) -> DataFrame:
     """Store and log a summary of a few rows."""
     stored = output.write_table(name, table)
     if log.isEnabledFor(logging.INFO):
@@ -153,5 +160,5 @@ def publish_model(output: OutputFolder, trained: Trained) -> DataFrame:
     """Save a model, replacing the old one, and report and return its held-out metrics."""
     save_model(trained.model, output.model_path(trained.name))
     if trained.name == EFFECTIVENESS:
-        _report(output, f"{trained.name}_classes", class_distribution(trained.rows, trained.label, ["channel"]))
-    return _report(output, f"{trained.name}_metrics", held_out_metrics(trained))
+        report(output, f"{trained.name}_classes", class_distribution(trained.rows, trained.label, ["channel"]))
+    return report(output, f"{trained.name}_metrics", held_out_metrics(trained))

@@ -36,6 +36,15 @@ class Preparation(NamedTuple):
         return PipelineModel([*self.stages, model])
 
 
+def feature_slots(stages: Sequence[Transformer]) -> list[str]:
+    """The ``slots`` of the preparation among a model's stages, which may have been saved and loaded."""
+    indexers = [stage for stage in stages if isinstance(stage, StringIndexerModel)]
+    levels = {indexer.getOutputCol(): len(indexer.labelsArray[0]) for indexer in indexers}
+    (assembler,) = (stage for stage in stages if isinstance(stage, VectorAssembler))
+    parts = (column.rsplit("_", 1) for column in assembler.getInputCols())
+    return [name for name, kind in parts for _ in range(levels[f"{name}_index"] if kind == "indicators" else 1)]
+
+
 def adding_columns(expressions: Mapping[str, str]) -> SQLTransformer:
     """A stage that adds each named SQL expression as a column."""
     added = "".join(f", {sql} AS {name}" for name, sql in expressions.items())

@@ -1,8 +1,9 @@
 """Fitting, applying, saving and loading models.
 
-A fit passes over its input hundreds of times. But the features are ids, counts and calendar parts, whose
-combinations grow far more slowly than the visits. So rows with equal features are first pooled into one
-weighted point, and only that single aggregation reads every row.
+A fit passes over its input hundreds of times. But most models' features are ids, counts and calendar parts,
+whose combinations grow more slowly than the visits. So rows with equal features are first pooled into one
+weighted point, and only that single aggregation reads every row. The travel model, whose rows do not pool,
+is fitted by :mod:`fieldops.ml.joint_boosting`.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldops.errors import MissingInputError, NoTrainingRowsError
 from fieldops.files import Location
-from fieldops.ml.preparation import FEATURES, Preparation
+from fieldops.ml.preparation import FEATURES, Preparation, feature_slots
 from fieldops.ml.settings import Boosting
 from fieldops.scratch import checkpoint, materialize
 
@@ -30,6 +31,8 @@ LABEL, WEIGHT = "label", "weight"
 # more to start than to run; the second keeps its cached share to a few hundred megabytes.
 MIN_VALUES_PER_TASK = 500_000
 MAX_VALUES_PER_TASK = 30_000_000
+# Spark seeds its sampling per partition, so the number of tasks follows from the data and never from the cluster.
+PREFERRED_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -39,16 +42,8 @@ class Trained:
     name: str
     label: str
     model: PipelineModel
-    slots: Sequence[str]
     rows: DataFrame
 
-    def importances(self) -> dict[str, float]:
-        """Each input column's share of the trees' gain. A category's indicators count together."""
-        shares = Counter(dict.fromkeys(self.slots, 0.0))
-        for slot, share in zip(self.slots, self.model.stages[-1].featureImportances.toArray(), strict=True):
-            shares[slot] += float(share)
-        return dict(shares.most_common())
-
 
 class TrainingSet(NamedTuple):
     """Weighted ``points``, their number (``size``), and the number of ``rows`` that they stand for."""
@@ -70,8 +65,7 @@ def _pool(df: DataFrame, preparation: Preparation, by: Sequence[str], *summaries
     values = size * len(preparation.slots)
     if values == 0:
         raise NoTrainingRowsError("there is nothing to learn from")
-    parallel = min(math.ceil(values / MIN_VALUES_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(parallel, math.ceil(values / MAX_VALUES_PER_TASK))
+    tasks = max(min(math.ceil(values / MIN_VALUES_PER_TASK), PREFERRED_TASKS), math.ceil(values / MAX_VALUES_PER_TASK))
     points = preparation.transform(pooled.repartition(tasks, *by).sortWithinPartitions(*by))
     kept = [name for name in pooled.columns if name not in preparation.inputs]
     # Without their metadata, indicators are split as numbers rather than as categories: the same trees, sooner.
@@ -123,6 +117,14 @@ def score_scenario(df: DataFrame, model: PipelineModel, overrides: Mapping[str,
     return restored.select(*df.columns, output)
 
 
+def importances(model: PipelineModel) -> dict[str, float]:
+    """Each input column's share of the trees' gain, largest first. A category's indicators count together."""
+    shares = Counter()
+    for slot, share in zip(feature_slots(model.stages), model.stages[-1].featureImportances.toArray(), strict=True):
+        shares[slot] += float(share)
+    return dict(shares.most_common())
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a model with its preparation, replacing the old one."""
     model.write().overwrite().save(path)

@@ -1,0 +1,136 @@
+"""Regression trees grown from histograms, and their conversion into a Spark ML model."""
+
+import json
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fieldops.files import Location
+from fieldops.ml.settings import Boosting
+from fieldops.scratch import scratch_path, scratch_scope
+
+# The tables of a saved Spark ML tree ensemble.
+_TREE_COLUMNS = "treeID int, metadata string, weights double"
+_NODE_COLUMNS = """treeID int, nodeData struct<
+    id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
+    leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+_NO_SPLIT = np.iinfo(np.uint16).max
+
+
+class Bins(NamedTuple):
+    """The value ranges of all features, numbered through: each one's ``feature`` and ``upper`` limit."""
+
+    feature: np.ndarray
+    upper: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, per_feature: int) -> Self:
+        """A range for each distinct value or, where those are too many, ranges of about equally many rows."""
+        limits = []
+        for column in sample.T:
+            values, counts = np.unique(column, return_counts=True)
+            middles = (values[:-1] + values[1:]) / 2
+            if len(values) > per_feature:
+                quantiles = counts.cumsum()[:-1] * per_feature // len(column)
+                middles = middles[np.diff(quantiles, prepend=0) > 0]
+            limits.append(np.append(middles, np.inf))
+        return cls(np.repeat(np.arange(len(limits)), list(map(len, limits))), np.concatenate(limits))
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The bin of every value."""
+        bins = [
+            self.feature.searchsorted(feature) + self.upper[self.feature == feature].searchsorted(column)
+            for feature, column in enumerate(points.T)
+        ]
+        return np.column_stack(bins).astype(np.uint16)
+
+
+def descend(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The node that each row reaches below the whole levels of :meth:`Tree.splits`."""
+    features, cuts = splits.astype(np.intp)
+    nodes, row_starts = np.ones(len(bins), np.intp), np.arange(0, bins.size, bins.shape[1])
+    for _ in range(len(cuts).bit_length() - 1):
+        nodes += nodes + (bins.take(row_starts + features.take(nodes)) > cuts.take(nodes))
+    return nodes
+
+
+class Tree:
+    """Node 1 is the root, and node n has the children 2n and 2n + 1. Below a leaf, all rows go left."""
+
+    def __init__(self, max_depth: int):
+        self.depth = 0
+        self.rows, self.sums, self.gains = np.zeros((3, 2 << max_depth))
+        self._splits = np.zeros((2, 2 << max_depth), np.uint16)
+        self._splits[1] = _NO_SPLIT
+
+    def splits(self) -> np.ndarray:
+        """For the levels grown so far: each node's feature, and the last bin that goes left."""
+        return self._splits[:, : 1 << self.depth]
+
+    def means(self) -> np.ndarray:
+        return self.sums / np.maximum(self.rows, 1)
+
+    def grow(self, histograms: np.ndarray, bins: Bins, min_leaf_rows: int) -> None:
+        """Split each of the lowest nodes where that lowers the squared error most, given its rows and sums by bin."""
+        nodes = np.arange(1 << self.depth, 2 << self.depth)
+        totals = histograms[:, :, : bins.feature.searchsorted(1)].sum(axis=2, keepdims=True)
+        left = histograms.cumsum(axis=2) - totals * bins.feature
+        right = totals - left
+        allowed = np.minimum(left[0], right[0]) >= min_leaf_rows
+        imbalance = np.square(left[1] * right[0] - right[1] * left[0])
+        gains = np.divide(imbalance, left[0] * right[0] * totals[0], out=np.zeros_like(imbalance), where=allowed)
+
+        places, best = np.arange(len(nodes)), gains.argmax(axis=1)
+        self.gains[nodes] = gains[places, best]
+        split = self.gains[nodes] > 0
+        self._splits[:, nodes[split]] = bins.feature[best[split]], best[split]
+        totals = totals[:, :, 0]
+        left = np.where(split, left[:, places, best], totals)
+        for targets, values in ((nodes, totals), (2 * nodes, left), (2 * nodes + 1, totals - left)):
+            self.rows[targets], self.sums[targets] = values
+        self.depth += 1
+
+    def spark_nodes(self, bins: Bins, offset: float, factor: float) -> Iterator[tuple]:
+        """The nodes in Spark ML's form, each predicting ``offset`` plus ``factor`` times its mean."""
+        order, predictions = [1], offset + factor * self.means()
+        for number, node in enumerate(order):
+            feature, cut = self._splits[:, node].tolist()
+            rows, prediction = self.rows[node], predictions[node]
+            summary = (number, prediction, 0.0, [rows, rows * prediction, rows * prediction**2], int(rows))
+            if cut == _NO_SPLIT:
+                yield (*summary, -1.0, -1, -1, (-1, [], -1))
+            else:
+                yield (*summary, self.gains[node] / rows, len(order), len(order) + 1, (feature, [bins.upper[cut]], -1))
+                order += [2 * node, 2 * node + 1]
+
+
+def spark_model(
+    spark: SparkSession, trees: Sequence[Sequence[tuple]], features: int, boosting: Boosting
+) -> GBTRegressionModel:
+    """The sum of these trees as Spark's own boosted model, which scores in the JVM and loads without this package."""
+
+    def metadata(name: str, parameters: dict, **details: int) -> str:
+        identity = {"class": f"org.apache.spark.ml.regression.{name}", "uid": name, "sparkVersion": spark.version}
+        return json.dumps(identity | {"timestamp": 0, "paramMap": parameters, "defaultParamMap": {}} | details)
+
+    def write(rows: list[tuple], columns: str, path: str) -> None:
+        values = pa.array(rows, pa.struct(to_arrow_schema(StructType.fromDDL(columns))))
+        spark.createDataFrame(pa.Table.from_struct_array(values)).write.parquet(path)
+
+    shape = {"impurity": "variance", "maxDepth": boosting.max_depth, "maxBins": boosting.bins}
+    setting = {"maxIter": len(trees), "stepSize": boosting.learning_rate, "subsamplingRate": boosting.subsample}
+    each_tree = metadata("DecisionTreeRegressionModel", shape)
+    ensemble = metadata("GBTRegressionModel", shape | setting, numFeatures=features, numTrees=len(trees))
+    with scratch_scope(spark):
+        path = scratch_path(spark)
+        Location(spark, f"{path}/metadata/part-00000").write(ensemble.encode())
+        write([(number, each_tree, 1.0) for number in range(len(trees))], _TREE_COLUMNS, f"{path}/treesMetadata")
+        write([(number, node) for number, nodes in enumerate(trees) for node in nodes], _NODE_COLUMNS, f"{path}/data")
+        return GBTRegressionModel.read().session(spark).load(path)

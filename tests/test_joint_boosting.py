@@ -1,0 +1,67 @@
+"""Models fitted in shared passes equal those of a plain, row-by-row booster."""
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from fieldops.ml import joint_boosting
+from fieldops.ml.joint_boosting import Fit, fit_together
+from fieldops.ml.models import scaled
+from fieldops.ml.settings import Boosting
+from fieldops.ml.training import importances, load_model, save_model, score
+
+FEATURES = ["noise", "signal", "hint"]
+
+
+@pytest.fixture(scope="module")
+def sample():
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame(rng.integers(0, 12, (600, 3)), columns=FEATURES).rename_axis("id").reset_index()
+    return rows.assign(fold=rows.id % 3, y=3 * np.sin(rows.signal) + rows.hint / 6 + rng.normal(size=600))
+
+
+def fitted(spark, sample, *fits):
+    return fit_together(spark.createDataFrame(sample), ["id"], "y", lambda train: scaled(train, FEATURES), fits)
+
+
+def plain_tree(points, residuals, depth, min_leaf_rows):
+    """Each row's leaf mean, trying every split at every node."""
+    sides = [column <= value for column in points.T for value in np.unique(column)]
+    sides = [left for left in sides if depth and min(left.sum(), (~left).sum()) >= min_leaf_rows]
+    means = np.full(len(points), residuals.mean())
+    if sides:
+        left = min(sides, key=lambda left: sum(residuals[side].var() * side.sum() for side in (left, ~left)))
+        for side in (left, ~left):
+            means[side] = plain_tree(points[side], residuals[side], depth - 1, min_leaf_rows)
+    return means
+
+
+def test_the_models_predict_what_plain_boosting_does(spark, sample, tmp_path):
+    fits = [Fit(Boosting(4, 5, 0.3)), Fit(Boosting(22, 1, 0.1), fold=1)]
+    for (boosting, fold), booster in fitted(spark, sample, *fits).items():
+        train = sample[sample.fold != fold]
+        expected = np.full(len(train), train.y.mean())
+        for _ in range(boosting.trees):
+            tree = plain_tree(train[FEATURES].to_numpy(), train.y.to_numpy() - expected, boosting.max_depth, 20)
+            expected += boosting.learning_rate * tree
+
+        save_model(booster.model(spark), str(tmp_path / "model"))
+        model = load_model(spark, str(tmp_path / "model"))
+        scored = score(spark.createDataFrame(sample), model, "p").toPandas()
+        assert np.allclose(scored.p[train.index], expected, atol=1e-4)
+        assert list(importances(model))[0] == "signal"
+        if fold is not None:
+            errors = (scored.y - scored.p)[scored.fold == fold]
+            assert booster.squared_errors[-1] == pytest.approx((errors**2).sum(), rel=1e-5)
+
+
+def test_subsampled_fits_do_not_depend_on_the_number_of_tasks(spark, sample, monkeypatch):
+    subsampled, whole = Fit(Boosting(3, 3, 0.3, 0.8), fold=0), Fit(Boosting(3, 3, 0.3), fold=0)
+    few_tasks = fitted(spark, sample, subsampled, whole)
+    monkeypatch.setattr(joint_boosting, "MAX_ROWS_PER_TASK", 90)
+    many_tasks = fitted(spark, sample[::-1], subsampled)
+    assert many_tasks[subsampled].squared_errors == few_tasks[subsampled].squared_errors
+    assert few_tasks[subsampled].squared_errors != few_tasks[whole].squared_errors
+
+    drawn = [tree.rows[1] for tree in many_tasks[subsampled].trees]
+    assert len(set(drawn)) > 1 and np.allclose(drawn, 0.8 * 400, rtol=0.1)

@@ -1,7 +1,6 @@
 """The models' row sets, splits and held-out accuracy. Few trees suffice to beat a constant prediction."""
 
 import math
-from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -14,13 +13,16 @@ from pyspark.sql import functions as F
 
 from fieldops.channels import COMMERCIAL
 from fieldops.errors import MissingColumnsError, MissingInputError, NoTrainingRowsError
-from fieldops.ml import clustering, datasets, forecasts, jobs, models, predictions
+from fieldops.ml import clustering, datasets, demand, forecasts, jobs, models, predictions
+from fieldops.ml.joint_boosting import Fit, fit_together
 from fieldops.ml.preparation import OneHot, marking_missing, prepare, standardize
+from fieldops.ml.scorecard import write_scorecard
 from fieldops.ml.settings import PRODUCTION, REHEARSAL, Boosting, TuningGrid
-from fieldops.ml.training import fit_classifier, fit_regressor, load_model, regression_set, score
+from fieldops.ml.training import Trained, fit_classifier, fit_regressor, importances, load_model, regression_set, score
 from fieldops.ml.tuning import Candidate, best_candidate, grid_search
-from fieldops.plans.etl import unified_visits
+from fieldops.plans.etl import resolved_visits, unified_visits
 from fieldops.plans.features import DEFAULT_AS_OF, feature_table, read_features
+from fieldops.sources.outputs import OutputFolder
 from tests.samples import visit, write_inputs
 from tests.support import assert_same_rows, defined_result, export_parts, file_states, rows_of
 
@@ -177,13 +179,11 @@ def test_travel_time_model(spark, medium_dir):
 
 def test_scoring_a_models_first_trees_equals_fitting_a_shorter_one(small_features):
     rows = models.travel_rows(small_features)
-
-    def scaled(train):
-        return models.scaled(train, models.TRAVEL_FEATURES)
-
-    short, _ = grid_search(rows, "travel_min", scaled, TuningGrid((3, 6), (0.1,), (3,), (0.8,)))
-    train = rows.where("fold <> 1")
-    model = fit_regressor(train, scaled(train), "travel_min", short.boosting)
+    grid = TuningGrid((3, 6), (0.1,), (3,), (0.8,))
+    short, _ = grid_search(rows, KEY, "travel_min", models.travel_preparation, grid).candidates
+    fit = Fit(short.boosting)
+    alone = fit_together(rows.where("fold <> 1"), KEY, "travel_min", models.travel_preparation, [fit])
+    model = alone[fit].model(rows.sparkSession)
     evaluator = RegressionEvaluator(labelCol="travel_min", metricName="r2")
     assert short.boosting.trees == 3
     assert short.fold_r2[1] == pytest.approx(evaluator.evaluate(model.transform(rows.where("fold = 1"))))
@@ -222,9 +222,48 @@ def test_the_scored_table_of_awkward_visits(spark, awkward_dir, tmp_path):
         predictions.rescore_orders(spark, awkward_dir, str(tmp_path / "untrained"))
 
 
-def test_feature_importances_are_shares(spark, small_dir):
-    settings = replace(REHEARSAL, deep=REHEARSAL.shallow)
-    shares = predictions.model_feature_importance(spark, small_dir, settings=settings).toPandas()
+def test_a_planted_signal_is_the_most_important_feature(spark):
+    rows = spark.range(2000).selectExpr("id % 7 AS a", "string(id % 5) AS b", "string(id % 3) AS c")
+    rows = rows.withColumn("y", F.expr("if(b = '3', 10, 0) + a / 7"))
+    preparation = prepare(marking_missing(["a"]), OneHot.fit(rows, ["b", "c"]))
+    assert list(importances(fit_regressor(rows, preparation, "y", Boosting(2, 3, 0.3)))) == ["b", "a", "c"]
+
+
+def test_a_model_that_loses_to_the_mean_is_flagged(spark, caplog):
+    rows = spark.range(200).selectExpr("id % 2 AS a", "if(id < 100, 'train', 'test') AS split")
+    rows = rows.withColumn("y", F.expr("double(if(split = 'train', a, 1 - a))"))
+    model = fit_regressor(rows.where("split = 'train'"), prepare(marking_missing(["a"])), "y", Boosting(1, 1, 0.1))
+    assert rows_of(write_scorecard(OutputFolder(spark), [Trained("upside_down", "y", model, rows)])) == [
+        ("upside_down", metric, 100, 100, 1, pytest.approx(value), pytest.approx(baseline), False)
+        for metric, value, baseline in (("mse", 1, 0.25), ("r2", -3, 0), ("rmse", 1, 0.5))
+    ]
+    assert "upside_down model does not beat" in caplog.text
+
+
+def test_the_demand_forecast_beats_the_yearly_mean_without_seeing_ahead(spark, medium_dir):
+    forecast = demand.order_demand_forecast(spark, medium_dir)
+    result = forecast.toPandas()
+    visits = defined(medium_dir, "unify_orders").query("order_id != 0")
+    days = visits.groupby(["channel", "city", "order_id"]).requested_at.min().dt.normalize()
+    places = days[days < "2025-03-15"].groupby(["channel", "city"]).size().index
+    assert len(result) == 92 * len(places) and (result.forecast_orders >= 0).all()
+    totals = result.groupby(["channel", "city"])[["actual_orders", "baseline_orders"]].sum()
+    ahead, past_year = days.between("2025-03-15", "2025-06-14"), days.between("2024-03-15", "2025-03-14")
+    assert np.allclose(totals.actual_orders, ahead.groupby(["channel", "city"]).sum()[places])
+    assert np.allclose(totals.baseline_orders / 92, past_year.groupby(["channel", "city"]).sum()[places] / 365)
+
+    daily = result[result.channel == COMMERCIAL.name].groupby("forecast_date").sum(numeric_only=True)
+    assert mse(daily.actual_orders, daily.forecast_orders) < mse(daily.actual_orders, daily.baseline_orders)
+    history = resolved_visits(spark, medium_dir).where("requested_at < '2025-03-15'")
+    blind = demand.forecast_demand(history, DEFAULT_AS_OF)
+    assert_same_rows(blind.drop("actual_orders"), forecast.drop("actual_orders"))
+
+
+def test_feature_importances_describe_the_saved_models(spark, small_dir, tmp_path):
+    assert predictions.model_scorecard(spark, small_dir, str(tmp_path), settings=REHEARSAL).count() == 17
+    saved = file_states(tmp_path / "models")
+    shares = predictions.model_feature_importance(spark, small_dir, str(tmp_path)).toPandas()
+    assert file_states(tmp_path / "models") == saved
     assert shares.groupby("model").importance.sum().to_dict() == pytest.approx(dict.fromkeys(models.MODEL_NAMES, 1))
     ideal = shares[shares.model == models.IDEAL_TIME].sort_values("importance_rank")
     assert set(ideal.feature) == {*models.REQUEST_CALENDAR, "city_code", *models.IDEAL_CATEGORIES}
