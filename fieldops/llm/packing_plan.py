@@ -16,6 +16,8 @@ import numpy as np
 _TOLERANCE = 1e-7
 # The program is solved once it is provably within this share of its optimum.
 _GAP = 1e-4
+# A hundred or so suffice. Every basis is a valid packing, so this only guards against rounding errors that cycle.
+_MAX_PRICINGS = 1000
 
 
 class Placement(NamedTuple):
@@ -72,26 +74,29 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
 def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, as columns, and how often to use each so that the fewest sequences meet the demands.
 
-    This is the simplex method with column generation. The uses are fractional.
+    This is the simplex method with column generation. The uses are fractional. Sums are not left to BLAS,
+    whose rounding depends on the machine and would steer the pivots.
     """
-    basis = np.diag(capacity // sizes).astype(float)
-    # Equal demands would let the method cycle, so they are made to differ in their last digits.
-    demands = demands * (1 + 1e-9 * np.random.default_rng(0).random(len(sizes)))
-    while True:
-        inverse = np.linalg.inv(basis)
-        uses, prices = inverse @ demands, inverse.sum(axis=0)
-        candidates = _dearest_configurations(sizes, prices, capacity)
-        if (prices @ candidates).max() <= 1 + _GAP:
-            return basis.astype(int), uses
-        while (worth := inverse.sum(axis=0) @ candidates).max() > 1 + _GAP:
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
+    # Equal demands would let the method cycle, so they are made to differ slightly.
+    uses = (demands + _GAP * np.random.default_rng(0).random(len(sizes))) * inverse.diagonal()
+    for _ in range(_MAX_PRICINGS):
+        candidates = _dearest_configurations(sizes, inverse.sum(axis=0), capacity)
+        for pivots in range(2 * len(sizes)):
+            worth = np.einsum("i,ij->j", inverse.sum(axis=0), candidates)
+            if worth.max() <= 1 + _GAP:
+                break
             entering = candidates[:, worth.argmax()]
-            direction = inverse @ entering
+            direction = np.einsum("ij,j->i", inverse, entering)
             limits = np.where(direction > _TOLERANCE, uses / np.maximum(direction, _TOLERANCE), np.inf)
             leaving = limits.argmin()
             pivot_row = inverse[leaving] / direction[leaving]
             uses -= limits[leaving] * direction
             inverse -= np.outer(direction, pivot_row)
             basis[:, leaving], uses[leaving], inverse[leaving] = entering, limits[leaving], pivot_row
+        if pivots == 0:
+            break
+    return basis, np.maximum(uses, 0)
 
 
 def _substitute(sequences: int, slots: list[deque[list[int]]]) -> list[_Run]:
