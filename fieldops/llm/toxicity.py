@@ -31,8 +31,10 @@ THRESHOLD = 0.7
 NEIGHBOURS = 15
 MAX_TERMS = 5_000
 # A word also counts as its beginnings of these lengths, which lets inflected forms match in any language.
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 6, 7)
 MIN_ODDS_RATIO = 10
+# A term is significant if its G statistic reaches this many times the logarithm of the number of terms tried.
+STRICTNESS = 1.6
 
 _SEPARATORS = r"[^\p{L}\p{N}\p{M}]+"
 _DISTANCE_FLOOR = 0.1
@@ -102,7 +104,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, flo
     tallies = map_batches(examples.select("text", "label"), tally, "term string, toxic bigint, clean bigint")
     totals = tallies.groupBy("term").agg(F.expr("struct(sum(toxic) AS toxic, sum(clean) AS clean) AS found"))
     tried = materialize(totals.where("found.toxic + found.clean > 2"))
-    level = 2 * math.log(max(tried.count(), 2))
+    level = STRICTNESS * math.log(max(tried.count(), 2))
     rated = tried.select("term", map_column(tried.sparkSession, significance, "found", "double").alias("g"))
     best = rated.where(F.col("g") >= 0.75 * level).orderBy(F.desc("g"), "term").limit(max_terms)
     return pa.array([row.term for row in best.collect()], pa.large_string()), level
