@@ -71,7 +71,8 @@ class _Join:
         useful = ((F.count("*") > 1) & (F.max("anchors") > 0)).alias("useful")
         sized = blocks.groupBy("block").agg(chunks, F.min("node").alias("first"), useful).where("useful").drop("useful")
         chunk = F.pmod(F.xxhash64("node"), "chunks").alias("chunk")
-        self.seats = materialize(blocks.join(side_table(sized), "block").select("block", "node", "first", "chunks", chunk))
+        seats = blocks.join(side_table(sized), "block")
+        self.seats = materialize(seats.select("block", "node", "first", "chunks", chunk))
 
     def links(self, seats: DataFrame, spanning: bool) -> DataFrame:
         """Search the tiles made of these seats."""
@@ -91,7 +92,8 @@ def _visits(seats: DataFrame) -> DataFrame:
     """
     away = seats.where("unsettled").withColumnRenamed("chunk", "guests")
     guests = away.withColumns({"chunk": F.explode(F.expr("sequence(0, chunks - 1)")), "is_guest": F.lit(True)})
-    hosts = seats.join(side_table(away.select("block", "guests").distinct()), "block").withColumn("is_guest", F.lit(False))
+    parties = side_table(away.select("block", "guests").distinct())
+    hosts = seats.join(parties, "block").withColumn("is_guest", F.lit(False))
     return hosts.where("NOT unsettled OR chunk < guests").unionByName(guests).where("chunk <> guests")
 
 
@@ -170,7 +172,8 @@ def similar_pairs(
     visits = _visits(divided).where("chunk < guests").drop("unsettled")
     links = join.links(_at_home(join.seats).unionByName(visits), spanning=False)
     classes = join.nodes.select("node", "doc_id", "size")
-    named = links.join(classes, "node").join(classes.toDF("other", "other_id", "other_size"), "other")
+    once = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other", "shared").distinct()
+    named = once.join(classes, "node").join(classes.toDF("other", "other_id", "other_size"), "other")
     pairs = named.selectExpr(
         "if(other_id < doc_id, other_id, doc_id) AS class_id",
         "if(other_id < doc_id, doc_id, other_id) AS other_id",
