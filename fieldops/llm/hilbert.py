@@ -49,7 +49,7 @@ class Curves(NamedTuple):
         random, lifted = np.random.default_rng(seed), _lifted(sample, radius)
         centred = lifted - lifted.mean(axis=0)
         axes = min(AXES, lifted.shape[1])
-        directions = np.array([np.linalg.qr(centred.T @ random.normal(size=(len(sample), axes))).Q for _ in range(count)])
+        directions = np.linalg.qr(centred.T @ random.normal(size=(count, len(sample), axes))).Q
         spreads = (centred @ directions).std(axis=1, keepdims=True)
         shifts = random.uniform(0, _MAX_SHIFT, (count, axes))
         return cls(radius, lifted.mean(axis=0), directions / np.maximum(spreads, 1e-3), shifts)

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling, in Spark SQL alone.
 
-Each source is shuffled and cut into blocks. With weight w, its block i (from 0) is released at slot
-floor(i / w) and due by ceil((i + 1) / w). Every slot goes to the released block with the earliest
-deadline, so after any t slots each source has had within less than one block of w * t.
+Each source is shuffled and cut into blocks of equally many characters. With weight w, its block i (from 0)
+is released at slot floor(i / w) and due by ceil((i + 1) / w). Every slot goes to the released block with
+the earliest deadline, so after any t slots each source has had within less than one block of w * t.
 
 Weights are whole shares of a period, after which the schedule repeats. Only one period is scheduled;
 every block then finds its slot by arithmetic and a join with that period.
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.errors import SetupError
-from fieldops.llm.ordering import running_total
 from fieldops.llm.rows import row_key, whole_row
 from fieldops.llm.tables import read_documents
 from fieldops.operators.joins import join_groups
+from fieldops.operators.ordering import running_total
 from fieldops.operators.sampling import SEED
 from fieldops.scratch import collect_bounded, materialize, side_table
 
@@ -102,7 +102,7 @@ def period_schedule(spark: SparkSession, shares: Mapping[str | None, int]) -> Da
 def _schedule(
     docs: DataFrame, weights: Weights | None, block_chars: int, slots: int | None, epochs: int, seed: int
 ) -> DataFrame:
-    """The schedule's columns for each ``key`` and ``source`` that is in the mixture."""
+    """The spans of :func:`schedule_blocks`, by ``key``."""
     if block_chars < 1 or epochs < 1:
         raise SetupError("block_chars and epochs must be positive")
     chars = F.greatest(F.length("text"), F.lit(1))
@@ -119,16 +119,21 @@ def _schedule(
     period = sum(target.shares.values())
     lanes = side_table(join_groups(period_schedule(docs.sparkSession, target.shares), totals, ["source"], "inner"))
     shuffled = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-    placed = running_total(shuffled, ["source"], ["draw", "key"], "chars", "start")
+    placed = running_total(shuffled, ["source"], ["draw", "key"], "chars", "before")
+    last_block = f"(before + chars - 1) div {block_chars}"
     return (
         join_groups(placed, lanes, ["source"], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("block", F.expr(f"epoch * blocks + start div {block_chars}"))
+        .withColumn("covered", F.explode(F.expr(f"sequence(before div {block_chars}, {last_block})")))
+        .withColumn("block", F.expr("epoch * blocks + covered"))
+        .withColumn("start", F.expr(f"greatest(covered * {block_chars} - before, 0)"))
         .selectExpr(
             "key",
             "source",
+            "start",
+            f"least((covered + 1) * {block_chars} - before, chars) - start AS length",
             f"block div share * {period} + slots[int(block % share)] AS slot",
-            f"start % {block_chars} AS block_offset",
+            f"(before + start) % {block_chars} AS block_offset",
             "block",
             "epoch",
             f"block * {period} div share AS release",
@@ -139,12 +144,7 @@ def _schedule(
     )
 
 
-def _scheduled_rows(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    keyed = docs.select(row_key(), F.col("source").cast("string"), whole_row())
-    return join_groups(keyed, side_table(schedule), ["key", "source"], "inner")
-
-
-def mix_sources(
+def schedule_blocks(
     docs: DataFrame,
     weights: Weights | None = None,
     block_chars: int = BLOCK_CHARS,
@@ -152,7 +152,10 @@ def mix_sources(
     epochs: int = 1,
     seed: int = SEED,
 ) -> DataFrame:
-    """The documents of the mixture, with ``SCHEDULE_COLUMNS``. Its order is ``slot``, then ``block_offset``.
+    """The mixture as spans of text: ``doc_id``, ``source``, ``start``, ``length`` and ``SCHEDULE_COLUMNS``.
+
+    Its order is ``slot``, then ``block_offset``. A document has a span in each block that it reaches into,
+    so every slot is filled exactly, however long the texts are, except by the last block of a source.
 
     ``weights`` are shares of characters by ``source``. A source without a positive weight is left out,
     and a weight without documents is ignored. The mixture is ``slots`` blocks long, by default as long as
@@ -160,21 +163,29 @@ def mix_sources(
     Without ``weights``, sources up to the mean size give all they have and larger ones are damped to the
     geometric mean of their size and the mean size. More than ``MAX_SOURCES`` is an error.
 
-    A document belongs to the block in which it starts, so a very long one is never cut, and leaves the
-    following blocks empty. Null and empty texts count one character. Null is a source and an id like
-    any other. Repeated rows all count, and share one place. An empty table gives an empty mixture. Other
-    columns pass through, except that those named like the results are replaced.
+    Null and empty texts count one character. Null is a source and an id like any other. Repeated rows
+    count as one text of their total length. An empty table gives an empty mixture. Other columns are
+    ignored, whatever their names.
     """
-    schedule = _schedule(docs, weights, block_chars, slots, epochs, seed)
-    return _scheduled_rows(docs.drop(*SCHEDULE_COLUMNS), schedule).select("row.*", *SCHEDULE_COLUMNS)
+    spans = _schedule(docs, weights, block_chars, slots, epochs, seed)
+    return spans.select("key.doc_id", *spans.drop("key").columns)
 
 
-def in_mixture_order(docs: DataFrame, weights: Weights | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The documents that :func:`mix_sources` chooses, sorted into its order, with only their own columns."""
-    mixed = _scheduled_rows(docs, _schedule(docs, weights, block_chars, slots=None, epochs=1, seed=SEED))
-    return mixed.orderBy("slot", "block_offset").select("row.*")
+def mix_documents(
+    docs: DataFrame,
+    weights: Weights | None = None,
+    block_chars: int = BLOCK_CHARS,
+    slots: int | None = None,
+    epochs: int = 1,
+    seed: int = SEED,
+) -> DataFrame:
+    """The whole rows of the documents that start in a slot of :func:`schedule_blocks`, sorted into that order."""
+    beginnings = _schedule(docs, weights, block_chars, slots, epochs, seed).where("start = 0")
+    places = side_table(beginnings.select("key", "source", "slot", "block_offset"))
+    keyed = docs.select(row_key(), F.col("source").cast("string"), whole_row())
+    return join_groups(keyed, places, ["key", "source"], "inner").orderBy("slot", "block_offset").select("row.*")
 
 
 def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Interleave the sources with the oversized ones damped, and list each chosen document's place."""
-    return mix_sources(read_documents(spark, input_dir)).select("doc_id", "source", "n_chars", *SCHEDULE_COLUMNS)
+    """Interleave the sources with the oversized ones damped, and list the text that fills each slot."""
+    return schedule_blocks(read_documents(spark, input_dir))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from fieldops.llm.arrays import from_lists, offsets_of, owners_of, run_offsets, to_lists
 from fieldops.llm.hilbert import Curves
-from fieldops.llm.ordering import running_total
 from fieldops.llm.tables import read_embeddings
 from fieldops.llm.tasks import Batches, map_batches, map_column
+from fieldops.operators.ordering import running_total
 from fieldops.operators.sampling import SEED
 from fieldops.scratch import materialize, materialize_result
 
@@ -154,8 +154,8 @@ def _window(points: DataFrame, cells: DataFrame, width: int, k: int, settings: S
     # At most probes * k rows are broadcast.
     pairs = F.broadcast(truth.select("query", F.explode("vec_ids").alias("id")).where("id <> query"))
     found = F.broadcast(cells.where("NOT is_query").join(pairs, "id").selectExpr("query AS id", "cells AS others"))
-    gaps = cells.where("is_query").join(found, "id").selectExpr("array_min(zip_with(cells, others, (a, b) -> abs(a - b)))")
-    distances = np.asarray(gaps.toArrow()[0]) if len(ids) else []
+    gap = "array_min(zip_with(cells, others, (a, b) -> abs(a - b)))"
+    distances = np.asarray(cells.where("is_query").join(found, "id").selectExpr(gap).toArrow()[0])
     if len(distances) == 0:
         return 0
     window = int(np.quantile(distances, settings.recall, method="higher"))
