@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldops.llm.exact_dedup import drop_exact_duplicates
 from fieldops.llm.examples import held_out
 from fieldops.llm.jaccard import drop_near_duplicates
-from fieldops.llm.mixing import in_mixture_order
+from fieldops.llm.mixing import mix_documents
 from fieldops.llm.packing import packing_manifest
 from fieldops.llm.quality import drop_low_quality, fit_quality
 from fieldops.llm.tables import read_documents, read_labels
@@ -36,7 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut oversized sources down to their target weights, and interleave all sources evenly."""
-    return in_mixture_order(docs)
+    return mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
