@@ -14,11 +14,12 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.errors import SetupError
 from fieldops.llm.arrays import balanced_slices, from_lists, offsets_of, ranges, row_sums, run_offsets, to_lists
+from fieldops.llm.tables import read_conversations
 from fieldops.llm.tasks import Batches, map_batches, map_column
 from fieldops.llm.tokenizing import BYTE_TOKENIZER, TokenizerFile, encode_each, json_library, load_json_tokenizer
 from fieldops.llm.words import PORTION_BYTES
@@ -220,3 +221,8 @@ def audit_chats(chats: DataFrame, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
 
     split = chats.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_batches(chats.where("NOT is_split"), audit, columns).union(map_batches(split, audit, columns))
+
+
+def format_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn all conversations into token ids with a loss mask over the assistant's texts."""
+    return format_chats(read_conversations(spark, input_dir))

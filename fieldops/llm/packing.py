@@ -117,3 +117,8 @@ def packing_manifest(docs: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity:
 def best_fit_packing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pack all documents into as few context-length sequences as possible, and list where each piece lies."""
     return packing_manifest(read_documents(spark, input_dir))
+
+
+def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The same packing as token ids, one row per sequence, ready for training."""
+    return assemble_sequences(place_pieces(token_pieces(read_documents(spark, input_dir))))
