@@ -1,7 +1,7 @@
 """Forecasting each city's daily orders.
 
-A forecast is the city's level times two indexes of its channel, one for the weekday and one for the month
-of the year. Most cities have too few orders to show a rhythm of their own, so the indexes are shared.
+A forecast is the city's level times three factors of its channel: the year-on-year growth, an index for the
+weekday, and one for the month. Most cities have too few orders to show a rhythm of their own.
 """
 
 from datetime import date
@@ -19,8 +19,11 @@ FORECAST_TABLE = "order_demand_forecast"
 BASELINE_DAYS = 365
 # An index is drawn toward 1 as if this many orders had come exactly as expected.
 PRIOR_ORDERS = 50
+# A record begins with a trickle of orders requested long before it was kept. Their days say nothing of demand.
+LEAD_IN_SHARE = 0.005
 
 _PLACE = ["channel", "city"]
+_YEAR_OF_WEEKS = 364
 
 
 def _daily_orders(visits: DataFrame) -> DataFrame:
@@ -30,46 +33,51 @@ def _daily_orders(visits: DataFrame) -> DataFrame:
     return orders.groupBy(*_PLACE, "day").agg(F.count("*").alias("orders"))
 
 
-def _index(period: Column, expected: Column) -> Column:
-    """A period's past orders over those expected in it."""
-    alike = Window.partitionBy("channel", period)
-    past = F.col("is_past").cast("int")
-    seen, due = F.sum(past * F.col("orders")).over(alike), F.sum(past * expected).over(alike)
-    return (seen + PRIOR_ORDERS) / (due + PRIOR_ORDERS)
+def _ratio(expected: Column, *alike: Column, prior: int = PRIOR_ORDERS) -> Column:
+    """The orders seen on a channel's like days, over those expected on them."""
+    known, days = F.col("seen").isNotNull() & expected.isNotNull(), Window.partitionBy("channel", *alike)
+    seen, due = (F.sum(F.when(known, value).otherwise(0)).over(days) for value in (F.col("seen"), expected))
+    return (seen + prior) / (due + prior)
 
 
 def _calendar(history: DataFrame, as_of: date) -> DataFrame:
-    """Each channel's ``index`` for every day from its first order to the end of the forecast."""
+    """Each channel's ``expected`` orders on every day of the forecast."""
     totals = history.groupBy("channel", "day").agg(F.sum("orders").alias("orders"))
-    days = F.sequence(F.min("day"), F.date_sub(F.add_months(F.lit(as_of), FORECAST_MONTHS), 1)).alias("days")
-    calendar = (
+    span = F.sequence(F.min("day"), F.date_sub(F.add_months(F.lit(as_of), FORECAST_MONTHS), 1)).alias("days")
+    in_order = Window.partitionBy("channel").orderBy("day")
+    recorded = (F.sum("orders").over(in_order) > LEAD_IN_SHARE * F.col("total")) & (F.col("day") < as_of)
+    years = F.datediff("day", F.lit(as_of)) / _YEAR_OF_WEEKS
+    expected = F.col("expected")
+    return (
         totals.groupBy("channel")
-        .agg(days, (F.sum("orders") / F.datediff(F.lit(as_of), F.min("day"))).alias("mean"))
-        .select("channel", "mean", F.explode("days").alias("day"))
+        .agg(span, F.sum("orders").alias("total"))
+        .select("channel", "total", F.explode("days").alias("day"))
         .join(totals, ["channel", "day"], "left")
-        .withColumns({"orders": F.coalesce("orders", F.lit(0)), "is_past": F.col("day") < as_of})
-        .withColumn("index", _index(F.weekday("day"), F.col("mean")))
+        .withColumn("seen", F.when(recorded, F.coalesce("orders", F.lit(0))))
+        .withColumn("year_before", F.lag("seen", _YEAR_OF_WEEKS).over(in_order))
+        .withColumn("expected", F.pow(_ratio(F.col("year_before")), years))
+        .withColumn("expected", expected * _ratio(expected, prior=0))
+        .withColumn("expected", expected * _ratio(expected, F.weekday("day")))
+        .withColumn("expected", expected * _ratio(expected, F.month("day")))
+        .where(F.col("day") >= as_of)
+        # Rounding removes the last digits, which depend on the order of the sums.
+        .select("channel", "total", "day", F.round("expected", 6).alias("expected"))
     )
-    seasonal = F.col("index") * _index(F.month("day"), F.col("mean") * F.col("index"))
-    # As decimals, the indexes add up alike in any order.
-    return calendar.select("channel", "day", "is_past", seasonal.cast("decimal(18, 6)").alias("index"))
 
 
 def forecast_demand(visits: DataFrame, as_of: date) -> DataFrame:
     """Forecast from the orders before ``as_of``, for every channel and city that has any."""
     daily = materialize(_daily_orders(visits))
     history = daily.where(F.col("day") < as_of)
-    calendar = side_table(_calendar(history, as_of))
-    exposure = calendar.where("is_past").groupBy("channel").agg(F.sum("index").cast("double").alias("exposure"))
     recent = F.when(F.datediff(F.lit(as_of), "day") <= BASELINE_DAYS, F.col("orders")).otherwise(0)
     cities = history.groupBy(*_PLACE).agg(F.sum("orders").alias("past"), F.sum(recent).alias("recent"))
-    days = cities.join(exposure, "channel").join(calendar.where("NOT is_past"), "channel")
+    days = cities.join(side_table(_calendar(history, as_of)), "channel")
     return days.join(daily, [*_PLACE, "day"], "left").selectExpr(
         *_PLACE,
         "day AS forecast_date",
         "coalesce(orders, 0) AS actual_orders",
         f"recent / {BASELINE_DAYS} AS baseline_orders",
-        "past / exposure * double(index) AS forecast_orders",
+        "past / total * expected AS forecast_orders",
     )
 
 
