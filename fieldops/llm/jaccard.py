@@ -25,7 +25,7 @@ from fieldops.operators.components import connected_components
 from fieldops.scratch import materialize, materialize_result, side_table
 
 PERCENT = 80
-CHUNK_SETS = 128
+CHUNK_SETS = 64
 
 _TILE = ("block", "chunk", "guests")
 _LINK_COLUMNS = ("node", "other", "shared")
@@ -121,7 +121,7 @@ def _groups(docs: DataFrame, width: int, percent: int, chunk_sets: int) -> DataF
         join = _Join(docs, width, percent, chunk_sets)
         nodes = join.nodes.join(_components(join), "node", "left")
         grouped = nodes.select("digest", F.coalesce("component", "node").alias("group"))
-        members = join.members.join(side_table(grouped), "digest", "left").select("key", "size", "group")
+        members = join.members.join(grouped, "digest", "left").select("key", "size", "group")
         members = materialize(members.withColumn("row", F.monotonically_increasing_id()))
         first = F.min(F.struct(F.isnull("key.doc_id"), "key", "row")).alias("first")
         groups = members.where("size > 0").groupBy("group").agg(first, F.count("*").alias("rows")).where("rows > 1")
