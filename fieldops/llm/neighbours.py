@@ -223,7 +223,7 @@ def find_neighbours(
     def search() -> DataFrame:
         asked = _usable(queries)
         distinct = materialize(asked.groupBy("vector").agg(F.min("id").alias("id")))
-        hits = materialize(_search(_usable(vectors), distinct, k + 1, settings))
+        hits = _search(_usable(vectors), distinct, k + 1, settings)
         answered = asked.join(distinct.withColumnRenamed("id", "query"), "vector").join(hits, "query")
         others = F.slice(F.filter(F.arrays_zip("vec_ids", "scores"), lambda hit: hit["vec_ids"] != F.col("id")), 1, k)
         ranked = answered.select("id", F.posexplode(others))
@@ -235,4 +235,4 @@ def find_neighbours(
 def nearest_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the 20 embeddings nearest to every twentieth one."""
     vectors = read_embeddings(spark, input_dir)
-    return find_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0)).orderBy("query_id", "rank")
+    return find_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
