@@ -31,8 +31,6 @@ LABEL, WEIGHT = "label", "weight"
 # more to start than to run; the second keeps its cached share to a few hundred megabytes.
 MIN_VALUES_PER_TASK = 500_000
 MAX_VALUES_PER_TASK = 30_000_000
-# Spark seeds its sampling per partition, so the number of tasks follows from the data and never from the cluster.
-PREFERRED_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -65,7 +63,9 @@ def _pool(df: DataFrame, preparation: Preparation, by: Sequence[str], *summaries
     values = size * len(preparation.slots)
     if values == 0:
         raise NoTrainingRowsError("there is nothing to learn from")
-    tasks = max(min(math.ceil(values / MIN_VALUES_PER_TASK), PREFERRED_TASKS), math.ceil(values / MAX_VALUES_PER_TASK))
+    # Spark seeds its sampling per partition, so the number of tasks follows from the data and never from the
+    # cluster. Tasks grow in number and in size alike, until they reach their largest size.
+    tasks = max(math.ceil(math.sqrt(values / MIN_VALUES_PER_TASK)), math.ceil(values / MAX_VALUES_PER_TASK))
     points = preparation.transform(pooled.repartition(tasks, *by).sortWithinPartitions(*by))
     kept = [name for name in pooled.columns if name not in preparation.inputs]
     # Without their metadata, indicators are split as numbers rather than as categories: the same trees, sooner.
