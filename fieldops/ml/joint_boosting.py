@@ -17,13 +17,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.concurrency import map_concurrently
 from fieldops.errors import NoTrainingRowsError
-from fieldops.ml.preparation import FEATURES, Preparation
+from fieldops.ml.preparation import Preparation
 from fieldops.ml.settings import Boosting
 from fieldops.ml.trees import Bins, Tree, descend, spark_model
 from fieldops.scratch import materialize
@@ -197,7 +196,7 @@ def _points(rows: DataFrame, key: Sequence[str], label: str, preparations: Seque
     views = []
     for number, preparation in enumerate(preparations):
         views.append(f"view_{number}")
-        rows = preparation.transform(rows).select(*rows.columns, vector_to_array(F.col(FEATURES)).alias(views[-1]))
+        rows = preparation.transform(rows).select(*rows.columns, preparation.compact_features().alias(views[-1]))
     return materialize(rows.select(F.xxhash64(*key).alias("hash"), "fold", F.col(label).alias("target"), *views))
 
 
@@ -224,7 +223,8 @@ def fit_together(
             raise NoTrainingRowsError("there is nothing to learn from")
         matrix = np.asarray(sample.combine_chunks().flatten()).reshape(len(sample), -1)
         (mean,) = train.selectExpr("double(avg(cast(target AS decimal(28, 10))))").first()
-        return _View(preparations[number], Bins.fit(matrix, max(fit.boosting.bins for fit in fits)), mean)
+        ranges = Bins.fit(matrix, preparations[number].indicator_counts(), max(fit.boosting.bins for fit in fits))
+        return _View(preparations[number], ranges, mean)
 
     views = dict(zip(folds, map_concurrently(spark, view, range(len(folds))), strict=True))
     count, spread = points.selectExpr("count(*)", "max(target) - min(target)").first()

@@ -35,14 +35,31 @@ class Preparation(NamedTuple):
     def followed_by(self, model: Transformer) -> PipelineModel:
         return PipelineModel([*self.stages, model])
 
+    def indicator_counts(self) -> list[int]:
+        """How many indicators each of the :meth:`compact_features` stands for; 0 for a number."""
+        return [indicators for _, indicators in _assembled(self.stages)]
 
-def feature_slots(stages: Sequence[Transformer]) -> list[str]:
-    """The ``slots`` of the preparation among a model's stages, which may have been saved and loaded."""
+    def compact_features(self) -> Column:
+        """After the stages: the numbers, and for each category the indicator that it sets, from 1, or else 0."""
+        values = [
+            (F.col(f"{name}_index") + 1) % (indicators + 1) if indicators else F.col(f"{name}_input")
+            for name, indicators in _assembled(self.stages)
+        ]
+        return F.array(*values)
+
+
+def _assembled(stages: Sequence[Transformer]) -> list[tuple[str, int]]:
+    """The parts of the feature vector, each with its number of indicators; 0 for a number."""
     indexers = [stage for stage in stages if isinstance(stage, StringIndexerModel)]
     levels = {indexer.getOutputCol(): len(indexer.labelsArray[0]) for indexer in indexers}
     (assembler,) = (stage for stage in stages if isinstance(stage, VectorAssembler))
     parts = (column.rsplit("_", 1) for column in assembler.getInputCols())
-    return [name for name, kind in parts for _ in range(levels[f"{name}_index"] if kind == "indicators" else 1)]
+    return [(name, levels[f"{name}_index"] if kind == "indicators" else 0) for name, kind in parts]
+
+
+def feature_slots(stages: Sequence[Transformer]) -> list[str]:
+    """The ``slots`` of the preparation among a model's stages, which may have been saved and loaded."""
+    return [name for name, indicators in _assembled(stages) for _ in range(max(indicators, 1))]
 
 
 def adding_columns(expressions: Mapping[str, str]) -> SQLTransformer:

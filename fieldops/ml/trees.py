@@ -21,43 +21,65 @@ _NODE_COLUMNS = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
     leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
-_NO_SPLIT = np.iinfo(np.uint16).max
+_NO_SPLIT = np.iinfo(np.int32).max
+
+
+def _upper_limits(column: np.ndarray, most: int) -> np.ndarray:
+    """A range for each distinct value or, where those are too many, ranges of about equally many rows."""
+    values, counts = np.unique(column, return_counts=True)
+    middles = (values[:-1] + values[1:]) / 2
+    if len(values) > most:
+        quantiles = counts.cumsum()[:-1] * most // len(column)
+        middles = middles[np.diff(quantiles, prepend=0) > 0]
+    return np.append(middles, np.inf)
 
 
 class Bins(NamedTuple):
-    """The value ranges of all features, numbered through: each one's ``feature`` and ``upper`` limit."""
+    """The value ranges of all columns, numbered through: each one's ``column`` and ``upper`` limit.
 
-    feature: np.ndarray
+    A cut after a bin sends the following bins, up to ``last``, to the right. For a number those are all the
+    higher ones. For a category it is the next level alone, which is the split on that level's indicator; so a
+    category costs one value per row, however many levels it has. In terms of the feature vector, the cut
+    compares ``slot`` with ``threshold``.
+    """
+
+    column: np.ndarray
     upper: np.ndarray
+    last: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, per_feature: int) -> Self:
-        """A range for each distinct value or, where those are too many, ranges of about equally many rows."""
-        limits = []
-        for column in sample.T:
-            values, counts = np.unique(column, return_counts=True)
-            middles = (values[:-1] + values[1:]) / 2
-            if len(values) > per_feature:
-                quantiles = counts.cumsum()[:-1] * per_feature // len(column)
-                middles = middles[np.diff(quantiles, prepend=0) > 0]
-            limits.append(np.append(middles, np.inf))
-        return cls(np.repeat(np.arange(len(limits)), list(map(len, limits))), np.concatenate(limits))
+    def fit(cls, sample: np.ndarray, indicators: Sequence[int], per_number: int) -> Self:
+        """``indicators`` says how many each column stands for, or 0 for a number. Every level gets a bin."""
+        parts, start, slot = [], 0, 0
+        for column, (values, levels) in enumerate(zip(sample.T, indicators, strict=True)):
+            upper = np.append(np.arange(levels) + 0.5, np.inf) if levels else _upper_limits(values, per_number)
+            places = np.arange(len(upper))
+            if levels:
+                cuts = start + np.minimum(places + 1, levels), slot + places, 0.5
+            else:
+                cuts = start + places[-1], slot, upper
+            parts.append(np.broadcast_arrays(column, upper, *cuts))
+            start, slot = start + len(upper), slot + max(levels, 1)
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
 
     def of(self, points: np.ndarray) -> np.ndarray:
         """The bin of every value."""
         bins = [
-            self.feature.searchsorted(feature) + self.upper[self.feature == feature].searchsorted(column)
-            for feature, column in enumerate(points.T)
+            self.column.searchsorted(column) + self.upper[self.column == column].searchsorted(values)
+            for column, values in enumerate(points.T)
         ]
-        return np.column_stack(bins).astype(np.uint16)
+        return np.column_stack(bins).astype(np.min_scalar_type(len(self.upper)))
 
 
 def descend(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """The node that each row reaches below the whole levels of :meth:`Tree.splits`."""
-    features, cuts = splits.astype(np.intp)
+    columns, cuts, lasts = splits.astype(np.intp)
     nodes, row_starts = np.ones(len(bins), np.intp), np.arange(0, bins.size, bins.shape[1])
     for _ in range(len(cuts).bit_length() - 1):
-        nodes += nodes + (bins.take(row_starts + features.take(nodes)) > cuts.take(nodes))
+        values = bins.take(row_starts + columns.take(nodes))
+        nodes += nodes + ((values > cuts.take(nodes)) & (values <= lasts.take(nodes)))
     return nodes
 
 
@@ -67,11 +89,11 @@ class Tree:
     def __init__(self, max_depth: int):
         self.depth = 0
         self.rows, self.sums, self.gains = np.zeros((3, 2 << max_depth))
-        self._splits = np.zeros((2, 2 << max_depth), np.uint16)
+        self._splits = np.zeros((3, 2 << max_depth), np.int32)
         self._splits[1] = _NO_SPLIT
 
     def splits(self) -> np.ndarray:
-        """For the levels grown so far: each node's feature, and the last bin that goes left."""
+        """For the levels grown so far: each node's column, the bin before those that go right, and their last."""
         return self._splits[:, : 1 << self.depth]
 
     def means(self) -> np.ndarray:
@@ -80,19 +102,20 @@ class Tree:
     def grow(self, histograms: np.ndarray, bins: Bins, min_leaf_rows: int) -> None:
         """Split each of the lowest nodes where that lowers the squared error most, given its rows and sums by bin."""
         nodes = np.arange(1 << self.depth, 2 << self.depth)
-        totals = histograms[:, :, : bins.feature.searchsorted(1)].sum(axis=2, keepdims=True)
-        left = histograms.cumsum(axis=2) - totals * bins.feature
-        right = totals - left
-        allowed = np.minimum(left[0], right[0]) >= min_leaf_rows
-        imbalance = np.square(left[1] * right[0] - right[1] * left[0])
-        gains = np.divide(imbalance, left[0] * right[0] * totals[0], out=np.zeros_like(imbalance), where=allowed)
+        running = histograms.cumsum(axis=2)
+        totals = running[:, :, bins.column.searchsorted(1) - 1]
+        right = running.take(bins.last, axis=2)
+        right -= running
+        rows, sums = totals[:, :, None]
+        pairs = right[0] * (rows - right[0])
+        allowed = (right[0] >= min_leaf_rows) & (right[0] <= rows - min_leaf_rows)
+        gains = np.square(right[1] * rows - right[0] * sums) * allowed / np.maximum(pairs, 1)
 
         places, best = np.arange(len(nodes)), gains.argmax(axis=1)
-        self.gains[nodes] = gains[places, best]
+        self.gains[nodes] = gains[places, best] / np.maximum(totals[0], 1)
         split = self.gains[nodes] > 0
-        self._splits[:, nodes[split]] = bins.feature[best[split]], best[split]
-        totals = totals[:, :, 0]
-        left = np.where(split, left[:, places, best], totals)
+        self._splits[:, nodes[split]] = bins.column[best[split]], best[split], bins.last[best[split]]
+        left = totals - right[:, places, best] * split
         for targets, values in ((nodes, totals), (2 * nodes, left), (2 * nodes + 1, totals - left)):
             self.rows[targets], self.sums[targets] = values
         self.depth += 1
@@ -101,13 +124,13 @@ class Tree:
         """The nodes in Spark ML's form, each predicting ``offset`` plus ``factor`` times its mean."""
         order, predictions = [1], offset + factor * self.means()
         for number, node in enumerate(order):
-            feature, cut = self._splits[:, node].tolist()
-            rows, prediction = self.rows[node], predictions[node]
+            cut, rows, prediction = self._splits[1, node], self.rows[node], predictions[node]
             summary = (number, prediction, 0.0, [rows, rows * prediction, rows * prediction**2], int(rows))
             if cut == _NO_SPLIT:
                 yield (*summary, -1.0, -1, -1, (-1, [], -1))
             else:
-                yield (*summary, self.gains[node] / rows, len(order), len(order) + 1, (feature, [bins.upper[cut]], -1))
+                test = (int(bins.slot[cut]), [bins.threshold[cut]], -1)
+                yield (*summary, self.gains[node] / rows, len(order), len(order) + 1, test)
                 order += [2 * node, 2 * node + 1]
 
 

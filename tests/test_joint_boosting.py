@@ -7,6 +7,7 @@ import pytest
 from fieldops.ml import joint_boosting
 from fieldops.ml.joint_boosting import Fit, fit_together
 from fieldops.ml.models import scaled
+from fieldops.ml.preparation import OneHot, marking_missing, prepare
 from fieldops.ml.settings import Boosting
 from fieldops.ml.training import importances, load_model, save_model, score
 
@@ -55,6 +56,21 @@ def test_the_models_predict_what_plain_boosting_does(spark, sample, tmp_path):
             assert booster.squared_errors[-1] == pytest.approx((errors**2).sum(), rel=1e-5)
 
 
+def test_categories_give_the_trees_of_their_indicators(spark, sample):
+    named = sample.assign(kind=sample.signal.map("k{:02}".format).where(sample.signal != 5, None), same="only")
+    rows = spark.createDataFrame(named)
+    preparation = prepare(marking_missing(["hint"]), OneHot.fit(rows, ["same", "kind"]))
+    (booster,) = fit_together(rows, ["id"], "y", lambda _: preparation, [Fit(Boosting(3, 4, 0.3))]).values()
+
+    points = np.column_stack([named.hint, pd.get_dummies(named.kind, drop_first=True)])
+    expected = np.full(len(named), named.y.mean())
+    for _ in range(3):
+        expected += 0.3 * plain_tree(points, named.y.to_numpy() - expected, 4, 20)
+    model = booster.model(spark)
+    assert np.allclose(score(rows, model, "p").toPandas().p, expected, atol=1e-4)
+    assert list(importances(model)) == ["kind", "hint"]
+
+
 def test_subsampled_fits_do_not_depend_on_the_number_of_tasks(spark, sample, monkeypatch):
     subsampled, whole = Fit(Boosting(3, 3, 0.3, 0.8), fold=0), Fit(Boosting(3, 3, 0.3), fold=0)
     few_tasks = fitted(spark, sample, subsampled, whole)
