@@ -26,7 +26,7 @@ from fieldops.ml.preparation import Preparation
 from fieldops.ml.settings import Boosting
 from fieldops.ml.trees import Bins, Tree, descend, spark_model
 from fieldops.scratch import materialize
-from fieldops.shipping import ship_package
+from fieldops.shipping import settle_worker, ship_package
 
 # The candidate split points are quantiles of a seeded sample of at most this many rows.
 BIN_SAMPLE_ROWS = 100_000
@@ -144,6 +144,7 @@ def _add(left: list, right: list) -> list:
 
 
 def _measure(requests: Sequence[_Request], scored: Sequence[tuple[int, Fold]], block: _Block) -> list:
+    settle_worker()
     return [*(_histograms(block, each) for each in requests), *(_squared_error(block, *each) for each in scored)]
 
 
