@@ -35,6 +35,32 @@ def distinct_counts_by_period(df: DataFrame, keys: Sequence[str], item: str, tim
     )
 
 
+def daily_counts(df: DataFrame, keys: Sequence[str], item: str, time: str) -> DataFrame:
+    """Per ``keys`` and ``day`` with any rows: their number, ``rows``, and the ``day_count`` and ``month_count``.
+
+    The distinct items are counted as in :func:`distinct_counts_by_period`, and the rows in the same scan.
+    A row with a null item counts as a row only.
+    """
+    month = [*keys, "month_start"]
+    periods = {"month_start": period_key(F.col(time), "month"), "offset": F.dayofmonth(time) - 1}
+    items_and_days = (
+        df.dropna(subset=[*keys, time])
+        .withColumns(periods)
+        .groupingSets([[*month, item], [*month, "offset"]], *month, item, "offset")
+        .agg(F.bit_or(day_bit(F.col(time))).alias("days"), F.count("*").alias("rows"))
+        .withColumn("days", F.when(F.col(item).isNotNull(), F.col("days")).otherwise(0))
+    )
+    each_day = ", ".join(
+        f"struct(date_add(month_start, {day}) AS day, sum(if(offset = {day}, rows, 0)) AS rows,"
+        f" sum(getbit(days, {day})) AS day_count)"
+        for day in range(_DAYS_IN_MONTH)
+    )
+    months = items_and_days.groupBy(*month).agg(
+        F.count(item).alias("month_count"), F.expr(f"array({each_day})").alias("days")
+    )
+    return months.select(*keys, F.inline("days"), "month_count").where("rows > 0")
+
+
 def add_counts(counts: DataFrame, other: DataFrame, keys: Sequence[str], sign: Literal[1, -1] = 1) -> DataFrame:
     """The sum or difference of two tables of counts, without the rows that come to nothing.
 

@@ -6,11 +6,11 @@ that is later dropped for a misspelt label still counts.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.functions.times import period_key
-from fieldops.operators.period_counts import attach_period_counts, distinct_counts_by_period
+from fieldops.operators.period_counts import attach_period_counts, daily_counts, distinct_counts_by_period
 from fieldops.plans.cleaning import conform_orders, is_failed, repair
 
 # The column that each count is grouped by, and the prefix of its month and day columns.
@@ -40,22 +40,18 @@ def attach_order_counts(repaired: DataFrame, counts: DataFrame) -> DataFrame:
     return repaired.withColumns({name: F.when(known, F.col(name)) for name in ("crew_orders_month", "crew_orders_day")})
 
 
-def _daily_counts(spark: SparkSession, input_dir: str, subject: str) -> DataFrame:
-    repaired = repair(conform_orders(spark, input_dir))
-    days = (
-        repaired.dropna(subset=[subject, "travel_start"])
-        .groupBy("channel", subject, period_key(F.col("travel_start"), "day").alias("visit_date"))
-        .agg(F.count("*").alias("visits"))
-    )
-    counted = attach_subject_counts(days, order_counts(repaired, [subject]), subject, "visit_date")
-    return counted.select(*days.columns, f"{SUBJECTS[subject]}_day", f"{SUBJECTS[subject]}_month")
+def _daily_counts(spark: SparkSession, input_dir: str, subject: str, counted: Column) -> DataFrame:
+    repaired = repair(conform_orders(spark, input_dir)).withColumn("order_id", F.when(counted, F.col("order_id")))
+    names = {"day_count": f"{SUBJECTS[subject]}_day", "month_count": f"{SUBJECTS[subject]}_month"}
+    days = daily_counts(repaired, ["channel", subject], "order_id", "travel_start")
+    return days.withColumnsRenamed({"day": "visit_date", "rows": "visits", **names})
 
 
 def crew_workload(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each crew's visits and distinct orders per day, beside its distinct orders of that month."""
-    return _daily_counts(spark, input_dir, "crew")
+    return _daily_counts(spark, input_dir, "crew", F.lit(True))
 
 
 def city_failures(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each city's distinct failed orders per day and month, for every day with a visit."""
-    return _daily_counts(spark, input_dir, "city").drop("visits")
+    return _daily_counts(spark, input_dir, "city", is_failed()).drop("visits")
