@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from fieldops.operators.intervals import latest_earlier_end
 from fieldops.operators.lookups import first_entries, lookup
 from fieldops.operators.order_statistics import exact_quantiles, median_over
 from fieldops.operators.outliers import filter_sigma
+from fieldops.operators.period_counts import daily_counts
 from fieldops.operators.ranking import preview, rank_groups
 from fieldops.operators.sampling import balance_classes, holdout_fold
 from fieldops.operators.similarity import edit_distance_join
@@ -42,6 +44,17 @@ def test_all_missing_columns_are_named_in_one_error(spark):
         select_required(spark.range(1), ["crew", "id", "city"])
 
 
+def test_an_item_counts_once_a_day_and_once_a_month_and_a_null_one_only_as_a_row(spark):
+    first, last, leap_day = date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29)
+    rows = [("a", 7, first), ("a", 7, first), ("a", 8, first), ("a", 7, last), ("a", None, last), ("a", None, leap_day)]
+    table = spark.createDataFrame([*rows, ("a", 9, None), (None, 9, first)], "key string, item bigint, at date")
+    assert rows_of(daily_counts(table, ["key"], "item", "at")) == [
+        ("a", first, 3, 2, 2),
+        ("a", last, 2, 1, 2),
+        ("a", leap_day, 1, 0, 0),
+    ]
+
+
 def test_exact_quantiles_equal_numpy(spark):
     rng = random.Random(1)
     rows = [(skewed_key(rng), rng.choice([120.0, rng.gauss(0, 50), rng.expovariate(0.001), None])) for _ in range(4000)]
