@@ -11,8 +11,8 @@ residuals are rounded to whole multiples of a small unit, so that their sums are
 import functools
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched
-from typing import NamedTuple
+from itertools import accumulate, batched, pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -76,6 +76,37 @@ class _Request(NamedTuple):
     nodes: np.ndarray
     width: int
 
+    @property
+    def cells(self) -> int:
+        return len(self.nodes) * self.width
+
+
+class _Step(NamedTuple):
+    """A finished tree: its splits, and what each of its leaves takes off a residual."""
+
+    model: int
+    fold: Fold
+    splits: np.ndarray
+    corrections: np.ndarray
+
+
+class _Totals(NamedTuple):
+    """What a pass found in some rows: the requested histograms end to end, and some models' squared errors.
+
+    Most cells of a deep node are empty, so only the ``filled`` ones, marked by a bit each, leave a task.
+    """
+
+    filled: np.ndarray
+    rows: np.ndarray
+    sums: np.ndarray
+    errors: np.ndarray
+
+    @classmethod
+    def of(cls, histograms: np.ndarray, errors: np.ndarray) -> Self:
+        filled = histograms[0] > 0
+        rows, sums = histograms.take(np.flatnonzero(filled), axis=1)
+        return cls(np.packbits(filled), rows.astype(np.min_scalar_type(int(rows.max(initial=0)))), sums, errors)
+
 
 class Booster:
     """One model in the making. ``squared_errors`` are those on its left-out fold, after each tree."""
@@ -108,6 +139,11 @@ class Booster:
         self._histograms = level
         tree.grow(level, self._view.bins, self.boosting.min_leaf_rows)
 
+    def step(self) -> _Step:
+        tree = self.trees[-1]
+        corrections = self.boosting.learning_rate * tree.means()[1 << tree.depth :]
+        return _Step(self.number, self.fold, tree.splits(), corrections.round().astype(np.int32))
+
     def model(self, spark: SparkSession, trees: int | None = None) -> PipelineModel:
         """The preparation and the first so many trees, as a Spark ML pipeline."""
         preparation, bins, mean = self._view
@@ -118,11 +154,11 @@ class Booster:
         return preparation.followed_by(spark_model(spark, nodes, len(preparation.slots), self.boosting))
 
 
-def _histograms(block: _Block, request: _Request) -> np.ndarray:
-    """Rows and residual sums, by requested node and bin."""
-    bins, size = block.bins[request.fold], len(request.nodes) * request.width
+def _count(block: _Block, request: _Request, histograms: np.ndarray) -> None:
+    """Add the block's rows and residual sums, by requested node and bin."""
+    bins = block.bins[request.fold]
     starts = np.full(2 * request.splits.shape[1], -1)
-    starts[request.nodes] = np.arange(0, size, request.width)
+    starts[request.nodes] = np.arange(0, request.cells, request.width)
     starts = starts.take(descend(bins, request.splits))
     chosen = starts >= 0
     if request.fold is not None:
@@ -130,40 +166,66 @@ def _histograms(block: _Block, request: _Request) -> np.ndarray:
     if request.subsample < 1:
         chosen &= block.hashes * np.uint64(request.salt) < int(request.subsample * 2**64)
     rows = np.flatnonzero(chosen)
-    cells = (bins.take(rows, axis=0) + starts.take(rows)[:, None]).ravel()
+    cells = starts.take(rows).repeat(bins.shape[1])
+    cells += bins.take(rows, axis=0).ravel()
     residuals = block.residuals[request.model].take(rows).astype(float).repeat(bins.shape[1])
-    return np.array([np.bincount(cells, weights, size) for weights in (None, residuals)]).reshape(2, -1, request.width)
+    np.add.at(histograms[0], cells, 1.0)
+    np.add.at(histograms[1], cells, residuals)
 
 
 def _squared_error(block: _Block, model: int, fold: Fold) -> float:
     return np.square(block.residuals[model][block.folds == fold], dtype=float).sum()
 
 
-def _add(left: list, right: list) -> list:
-    return [a + b for a, b in zip(left, right, strict=True)]
+def _by_request(histograms: np.ndarray, requests: Sequence[_Request]) -> list[np.ndarray]:
+    bounds = accumulate((request.cells for request in requests), initial=0)
+    return [histograms[:, start:end] for start, end in pairwise(bounds)]
 
 
-def _measure(requests: Sequence[_Request], scored: Sequence[tuple[int, Fold]], block: _Block) -> list:
+def _measure(
+    requests: Sequence[_Request], scored: Sequence[tuple[int, Fold]], blocks: Iterable[_Block]
+) -> Iterator[_Totals]:
     settle_worker()
-    return [*(_histograms(block, each) for each in requests), *(_squared_error(block, *each) for each in scored)]
+    histograms, errors = np.zeros((2, sum(request.cells for request in requests))), np.zeros(len(scored))
+    for block in blocks:
+        for request, own in zip(requests, _by_request(histograms, requests), strict=True):
+            _count(block, request, own)
+        errors += [_squared_error(block, *each) for each in scored]
+    yield _Totals.of(histograms, errors)
 
 
-def _after_trees(steps: Sequence[tuple[int, Fold, np.ndarray, np.ndarray]], block: _Block) -> _Block:
+def _summed(parts: Sequence[_Totals], cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The histograms, with their empty cells, and the errors of all parts together."""
+    histograms = np.zeros((2, cells))
+    for part in parts:
+        filled = np.flatnonzero(np.unpackbits(part.filled).view(bool))
+        np.add.at(histograms[0], filled, part.rows.astype(float))
+        np.add.at(histograms[1], filled, part.sums.astype(float))
+    return histograms, sum(part.errors for part in parts)
+
+
+def _after_trees(steps: Sequence[_Step], block: _Block) -> _Block:
+    settle_worker()
     residuals = block.residuals.copy()
     for model, fold, splits, corrections in steps:
-        residuals[model] -= corrections.round().astype(np.int32).take(descend(block.bins[fold], splits))
+        residuals[model] -= corrections.take(descend(block.bins[fold], splits) - len(corrections))
     return block._replace(residuals=residuals)
 
 
 def _pass(blocks: RDD, growing: Sequence[Booster], scored: Sequence[Booster], unit: float) -> None:
     """Grow some models' newest trees by a level, and record some models' errors."""
     requests, folds = [each.request() for each in growing], [(each.number, each.fold) for each in scored]
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _TASKS_PER_SUM)))
-    sums = iter(blocks.map(functools.partial(_measure, requests, folds)).treeReduce(_add, depth))
-    for booster in growing:
-        booster.grow(next(sums))
-    for booster in scored:
-        booster.squared_errors.append(float(next(sums)) * unit**2)
+    cells = sum(request.cells for request in requests)
+    measured = blocks.mapPartitions(functools.partial(_measure, requests, folds))
+    if (depth := math.ceil(math.log(blocks.getNumPartitions(), _TASKS_PER_SUM))) > 1:
+        parts = [measured.treeReduce(lambda *pair: _Totals.of(*_summed(pair, cells)), depth)]
+    else:
+        parts = measured.collect()
+    histograms, errors = _summed(parts, cells)
+    for booster, request, counted in zip(growing, requests, _by_request(histograms, requests), strict=True):
+        booster.grow(counted.reshape(2, -1, request.width))
+    for booster, error in zip(scored, errors, strict=True):
+        booster.squared_errors.append(float(error) * unit**2)
 
 
 def _boost(blocks: RDD, boosters: Sequence[Booster], unit: float) -> None:
@@ -181,11 +243,7 @@ def _boost(blocks: RDD, boosters: Sequence[Booster], unit: float) -> None:
             scored = []
         if number:
             cached.pop(0).unpersist()
-        steps = [
-            (each.number, each.fold, each.trees[-1].splits(), each.boosting.learning_rate * each.trees[-1].means())
-            for each in active
-        ]
-        blocks = blocks.map(functools.partial(_after_trees, steps))
+        blocks = blocks.map(functools.partial(_after_trees, [booster.step() for booster in active]))
         scored = [booster for booster in active if booster.fold is not None]
     if scored:
         _pass(blocks, [], scored, unit)

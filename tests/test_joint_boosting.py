@@ -77,6 +77,9 @@ def test_subsampled_fits_do_not_depend_on_the_number_of_tasks(spark, sample, mon
     monkeypatch.setattr(joint_boosting, "MAX_ROWS_PER_TASK", 90)
     many_tasks = fitted(spark, sample[::-1], subsampled)
     assert many_tasks[subsampled].squared_errors == few_tasks[subsampled].squared_errors
+    monkeypatch.setattr(joint_boosting, "_TASKS_PER_SUM", 3)
+    summed_in_stages = fitted(spark, sample, subsampled)
+    assert summed_in_stages[subsampled].squared_errors == few_tasks[subsampled].squared_errors
     assert few_tasks[subsampled].squared_errors != few_tasks[whole].squared_errors
 
     drawn = [tree.rows[1] for tree in many_tasks[subsampled].trees]
