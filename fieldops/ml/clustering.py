@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fieldops.errors import NotConvergedError
 from fieldops.ml.preparation import adding_columns, prepare, standardization
-from fieldops.ml.training import WEIGHT, TrainingSet, clustering_set, save_model
+from fieldops.ml.training import clustering_points, save_model
 from fieldops.operators.sampling import SEED
 from fieldops.plans.features import read_features
 from fieldops.reports.kpis import PROFILE_MEASURES, city_profiles
+from fieldops.schemas import VISIT_KEY
 from fieldops.scratch import collect_bounded, materialize
 from fieldops.sources.outputs import OutputFolder
 
@@ -27,22 +28,23 @@ _MAX_ITERATIONS = 1000
 _MAX_STARTS = 8
 
 
-def _fit_k_means(training: TrainingSet, clusters: int, tolerance: float) -> KMeansModel:
+def _fit_k_means(points: DataFrame, clusters: int, tolerance: float) -> KMeansModel:
     """Fit, and start again more thoroughly if a cluster ends up empty although there are points to fill it."""
     # Spark's block solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(k=clusters, weightCol=WEIGHT, solver="row", tol=tolerance, maxIter=_MAX_ITERATIONS)
+    k_means = KMeans(k=clusters, solver="row", tol=tolerance, maxIter=_MAX_ITERATIONS)
     for start in range(_MAX_STARTS):
-        model = k_means.setSeed(SEED + start).setInitSteps(2 + 2 * start).fit(training.points)
+        model = k_means.setSeed(SEED + start).setInitSteps(2 + 2 * start).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == min(clusters, training.size) and model.summary.numIter < _MAX_ITERATIONS:
+        complete = filled == clusters or filled == points.distinct().limit(clusters).count()
+        if complete and model.summary.numIter < _MAX_ITERATIONS:
             return model
     raise NotConvergedError(f"K-means did not settle on {clusters} clusters in any of {_MAX_STARTS} starts")
 
 
 def cluster(
-    df: DataFrame, measures: Sequence[str], clusters: int, tolerance: float, order: Column
+    df: DataFrame, key: Sequence[str], measures: Sequence[str], clusters: int, tolerance: float, order: Column
 ) -> tuple[DataFrame, PipelineModel | None]:
-    """Cluster the rows of a stored table by their standardised ``measures``.
+    """Cluster the rows of a stored table, which ``key`` identifies, by their standardised ``measures``.
 
     Adds a ``z_`` column per measure, ``cluster_id``, numbered from 0 by the aggregate ``order``, and
     ``centre_distance``, to the mean of the cluster's members. The model gives other rows their
@@ -54,7 +56,7 @@ def cluster(
         return scaled.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS centre_distance"), None
 
     preparation = prepare(scaling)
-    k_means = preparation.followed_by(_fit_k_means(clustering_set(df, preparation), clusters, tolerance))
+    k_means = preparation.followed_by(_fit_k_means(clustering_points(df, preparation, key), clusters, tolerance))
     centre = F.array(*(F.avg(f"z_{name}") for name in measures)).alias("centre")
     centres = k_means.transform(scaled).groupBy("prediction").agg(order.alias("order"), centre)
     found = sorted(collect_bounded(centres.select("order", "prediction", "centre"), clusters, "clusters"))
@@ -74,7 +76,7 @@ def cluster_regions(spark: SparkSession, input_dir: str, output_dir: str | None
     their scaling. Clusters are numbered in the order of their first city.
     """
     profiles = materialize(city_profiles(spark, input_dir))
-    regions, model = cluster(profiles, PROFILE_MEASURES, REGION_CLUSTERS, 0.0, F.min("city"))
+    regions, model = cluster(profiles, ["city"], PROFILE_MEASURES, REGION_CLUSTERS, 0.0, F.min("city"))
     if model is not None:
         save_model(model, OutputFolder(spark, output_dir).model_path(REGIONS_MODEL))
     return regions.drop(*PROFILE_MEASURES)
@@ -83,7 +85,7 @@ def cluster_regions(spark: SparkSession, input_dir: str, output_dir: str | None
 def cluster_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Segment all visits into six patterns of waiting, travel and work time, numbered from the largest."""
     visits = read_features(spark, input_dir, ["city", *VISIT_MEASURES])
-    segments, _ = cluster(visits, VISIT_MEASURES, VISIT_CLUSTERS, VISIT_TOLERANCE, -F.count("*"))
+    segments, _ = cluster(visits, VISIT_KEY, VISIT_MEASURES, VISIT_CLUSTERS, VISIT_TOLERANCE, -F.count("*"))
     return segments.drop(*VISIT_MEASURES)
 
 

@@ -51,25 +51,29 @@ class TrainingSet(NamedTuple):
     rows: int
 
 
-def _pool(df: DataFrame, preparation: Preparation, by: Sequence[str], *summaries: Column) -> TrainingSet:
-    """One point for all the rows that are equal in ``by``, laid out for an iterative fit.
+def _laid_out(stored: DataFrame, size: int, preparation: Preparation, key: Sequence[str], *kept: str) -> DataFrame:
+    """The features and ``kept`` columns of ``size`` stored points, laid out for an iterative fit.
 
-    Points are placed and ordered by value, so that a seeded fit gives the same model on every run. The
+    Points are placed and ordered by ``key``, so that a seeded fit gives the same model on every run. The
     checkpoint keeps the query plan out of each pass's tasks, and spares a lost executor's points from
     being derived again.
     """
-    pooled = materialize(df.groupBy(*by).agg(F.count("*").alias(WEIGHT), *summaries))
-    size, rows = pooled.agg(F.count("*"), F.sum(WEIGHT)).first()
     values = size * len(preparation.slots)
     if values == 0:
         raise NoTrainingRowsError("there is nothing to learn from")
     # Spark seeds its sampling per partition, so the number of tasks follows from the data and never from the
     # cluster. Tasks grow in number and in size alike, until they reach their largest size.
     tasks = max(math.ceil(math.sqrt(values / MIN_VALUES_PER_TASK)), math.ceil(values / MAX_VALUES_PER_TASK))
-    points = preparation.transform(pooled.repartition(tasks, *by).sortWithinPartitions(*by))
-    kept = [name for name in pooled.columns if name not in preparation.inputs]
+    points = preparation.transform(stored.repartition(tasks, *key).sortWithinPartitions(*key))
     # Without their metadata, indicators are split as numbers rather than as categories: the same trees, sooner.
-    return TrainingSet(checkpoint(points.select(FEATURES, *kept).withMetadata(FEATURES, {})), size, rows)
+    return checkpoint(points.select(FEATURES, *kept).withMetadata(FEATURES, {}))
+
+
+def _pool(df: DataFrame, preparation: Preparation, by: Sequence[str], *summaries: Column) -> TrainingSet:
+    """One weighted point for all the rows that are equal in ``by``."""
+    pooled = materialize(df.groupBy(*by).agg(F.count("*").alias(WEIGHT), *summaries))
+    size, rows = pooled.agg(F.count("*"), F.sum(WEIGHT)).first()
+    return TrainingSet(_laid_out(pooled, size, preparation, by, WEIGHT, LABEL), size, rows)
 
 
 def regression_set(df: DataFrame, preparation: Preparation, label: str) -> TrainingSet:
@@ -85,8 +89,9 @@ def classification_set(df: DataFrame, preparation: Preparation, label: str) -> T
     return _pool(df.withColumn(LABEL, F.col(label).cast("double")), preparation, [*preparation.inputs, LABEL])
 
 
-def clustering_set(df: DataFrame, preparation: Preparation) -> TrainingSet:
-    return _pool(df, preparation, preparation.inputs)
+def clustering_points(stored: DataFrame, preparation: Preparation, key: Sequence[str]) -> DataFrame:
+    """A point for every row, since measured values seldom repeat. ``key`` spreads those that do over the tasks."""
+    return _laid_out(stored, stored.count(), preparation, [*key, *preparation.inputs])
 
 
 def boost(trees: type[GBTRegressor | GBTClassifier], training: TrainingSet, boosting: Boosting) -> Model:
