@@ -5,9 +5,11 @@ the corpus. Each piece then finds its place from its rank by length, so packing
 lost at the edges of partitions.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.errors import SetupError
@@ -28,14 +30,20 @@ SIZE_GROUPS = 200
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity: int = CONTEXT_TOKENS, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer: str = WORD_TOKENIZER,
+    capacity: int = CONTEXT_TOKENS,
+    end_id: int = END_ID,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """Each document's ids, followed by ``end_id``, in pieces of ``capacity``; the last may be shorter.
 
-    A piece has ``doc_id``, ``piece`` (from 0), ``start``, ``length``, and ``ids`` as little-endian
-    unsigned 32-bit numbers. A null or empty text gives the end id alone. Rows with a null or repeated
-    id are cut like any other, an empty table gives no pieces, and other columns are ignored.
+    A piece has ``doc_id``, its document's ``carried`` columns, ``piece`` (from 0), ``start``, ``length``, and
+    ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text gives the end id alone. Rows with a
+    null or repeated id are cut like any other, an empty table gives no pieces, and other columns are ignored.
     """
+    if capacity < 1:
+        raise SetupError("capacity must be positive")
     file = TokenizerFile.read(tokenizer)
 
     def cut(batches: Batches) -> Batches:
@@ -49,7 +57,7 @@ def token_pieces(
             buffers = [None, pa.py_buffer(bounds * ID_TYPE.itemsize), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(owners),
+                    **{name: batch[name].take(owners) for name in batch.drop_columns("text").schema.names},
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": np.diff(bounds),
@@ -57,8 +65,9 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = docs.select(F.col("doc_id").cast("bigint"), *carried, "text")
+    inherited = texts.drop("text").schema.toNullable().toDDL()
+    return map_batches(texts, cut, f"{inherited}, piece int, start bigint, length bigint, ids binary")
 
 
 def place_pieces(
@@ -98,6 +107,15 @@ def place_pieces(
     )
 
 
+def _in_order(placed: DataFrame) -> DataFrame:
+    """Number the sequences again, by the ``position`` of the piece that each begins with."""
+    placed = materialize(placed)
+    leaders = placed.where("offset = 0").select("position", "doc_id", "piece", "sequence_id")
+    numbers = side_table(numbered(leaders, leaders.columns, "number").select("sequence_id", "number"))
+    renumbered = placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("number"))
+    return renumbered.select(placed.drop("position").columns)
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """From placed pieces, each sequence's ``length`` and ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
@@ -108,10 +126,18 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity: int = CONTEXT_TOKENS) -> DataFrame:
-    """Where each of :func:`token_pieces` goes. A checksum stands in for its ids, which are then never shuffled."""
-    pieces = token_pieces(docs, tokenizer, capacity)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def packing_manifest(
+    docs: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity: int = CONTEXT_TOKENS, order: Column | None = None
+) -> DataFrame:
+    """Where each of :func:`token_pieces` goes. A checksum stands in for its ids, which are then never shuffled.
+
+    Sequences made of like lengths get neighbouring numbers, so a source of long documents ends up in one
+    stretch. Given an ``order`` of the documents, the same sequences are numbered in the order of their first
+    pieces instead: nulls first, and ties by id and piece. The pieces that fill them up come from anywhere.
+    """
+    pieces = token_pieces(docs, tokenizer, capacity, carried=[] if order is None else [order.alias("position")])
+    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return placed if order is None else _in_order(placed)
 
 
 def best_fit_packing(spark: SparkSession, input_dir: str) -> DataFrame:

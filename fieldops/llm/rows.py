@@ -18,6 +18,13 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def stored_order() -> Column:
+    """Sorts the rows of one table as they were written, which reading it does not: large files are read first."""
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    # Part numbers outgrow their padding, so shorter names go first.
+    return F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that stay, given the ``key`` and ``kept`` of each. Of rows with one key, at most one stays.
 

@@ -6,9 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fieldops.llm.packing import assemble_sequences, best_fit_packing, place_pieces, token_pieces
+from fieldops.errors import SetupError
+from fieldops.llm.packing import assemble_sequences, best_fit_packing, packing_manifest, place_pieces, token_pieces
 from fieldops.llm.packing_plan import plan_packing
+from fieldops.llm.rows import stored_order
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, table, with_clashes
 from tests.support import assert_same_rows, load_table, rows_of
@@ -83,6 +86,37 @@ def test_places_ignore_partitioning_and_other_columns(spark):
     assert place_pieces(token_pieces(table(spark, []))).isEmpty()
 
 
+def test_an_order_renumbers_the_sequences_and_changes_none(spark):
+    rows = [(key, "a " * (key * 7 % 90), None if key % 9 == 0 else -(key // 2)) for key in range(60)]
+    docs = with_clashes(table(spark, rows, "doc_id bigint, text string, position bigint"))
+    plain, ordered = (packing_manifest(docs, capacity=32, order=by).toPandas() for by in (None, F.col("position")))
+
+    def contents(manifest):
+        sequences = manifest.sort_values("offset").set_index("sequence_id").groupby(level=0)
+        return sorted(pieces.to_numpy().tolist() for _, pieces in sequences)
+
+    assert contents(ordered) == contents(plain)
+    count_sequences(ordered[["sequence_id", "offset", "length"]].to_numpy().tolist(), 32)
+    leaders = ordered[ordered.offset == 0].sort_values("sequence_id")
+    places = [(key % 9 > 0, rows[key][2], key, piece) for key, piece in zip(leaders.doc_id, leaders.piece)]
+    assert places == sorted(places)
+
+
+def test_the_stored_order_outlasts_files_of_any_size(spark, configure, tmp_path):
+    # Later files are larger, and are read in several splits.
+    written = spark.range(8000, numPartitions=4).where("id % 2000 < 500 * (1 + id div 2000)").select(F.xxhash64("id"))
+    written.toDF("value").write.option("parquet.block.size", 2048).parquet(str(tmp_path / "table"))
+    configure({"spark.sql.files.maxPartitionBytes": "6000"})
+    read = spark.read.parquet(str(tmp_path / "table")).select(stored_order(), "value").collect()
+    assert [value for _, value in sorted(read)] == [value for (value,) in written.collect()]
+    assert read != sorted(read)
+
+
+def test_a_capacity_must_be_positive(spark):
+    with pytest.raises(SetupError):
+        token_pieces(table(spark, []), capacity=0)
+
+
 def test_the_job_packs_every_document(spark, small_dir):
     packed = best_fit_packing(spark, small_dir)
     rows = [(doc["doc_id"], doc["text"]) for doc in load_table(small_dir, "documents").to_pylist()]
