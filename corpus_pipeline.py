@@ -14,6 +14,7 @@ from fieldops.llm.jaccard import drop_near_duplicates
 from fieldops.llm.mixing import mix_documents
 from fieldops.llm.packing import packing_manifest
 from fieldops.llm.quality import drop_low_quality, fit_quality
+from fieldops.llm.rows import stored_order
 from fieldops.llm.tables import read_documents, read_labels
 from fieldops.scratch import materialize_result
 
@@ -40,8 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in context-length sequences."""
-    return packing_manifest(docs)
+    """Place every document's tokens in context-length sequences, which are numbered in the mixture's order."""
+    return packing_manifest(docs, order=stored_order())
 
 
 STAGES = [
