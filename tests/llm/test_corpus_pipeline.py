@@ -30,6 +30,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert rows_of(packed.drop("sequence_id", "offset")) == brute_force.pieces(rows, 2048)
 
 
+def test_sequences_follow_the_order_of_the_mixture(spark, tmp_path):
+    folder = str(tmp_path)
+    docs = table(spark, [(key, prose(key, 40 + 9 * key), *rest) for key, _, *rest in CLEAN], DOCUMENTS)
+    mixed = corpus_pipeline.mix(spark, docs, folder)
+    mixed.write.option("maxRecordsPerFile", 10).parquet(f"{folder}/mixed")
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(f"{folder}/mixed"), folder)
+    mixture = [row.doc_id for row in mixed.collect()]
+    leaders = packed.where("offset = 0").sort("sequence_id").collect()
+    places = [(mixture.index(row.doc_id), row.piece) for row in leaders]
+    assert len(places) > 20 and places == sorted(places)
+
+
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, tmp_path):
     folder = write_corpus(spark, tmp_path)
     rows = [*enumerate(ODD_TEXTS, start=500), (None, prose(400, 300)), CLEAN[0], CLEAN[0]]
