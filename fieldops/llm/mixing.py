@@ -5,7 +5,8 @@ is released at slot floor(i / w) and due by ceil((i + 1) / w). Every slot goes t
 the earliest deadline, so after any t slots each source has had within less than one block of w * t.
 
 Weights are whole shares of a period, after which the schedule repeats. Only one period is scheduled;
-every block then finds its slot by arithmetic and a join with that period.
+every block then finds its slot by arithmetic and a join with that period. A period may be as long as the
+whole mixture, so it is cut into stretches, which are scheduled side by side from their exact opening states.
 """
 
 import json
@@ -14,7 +15,7 @@ from collections.abc import Mapping
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops.errors import SetupError
@@ -26,16 +27,43 @@ from fieldops.operators.sampling import SEED
 from fieldops.scratch import collect_bounded, materialize, side_table
 
 BLOCK_CHARS = 8192
-# Weights are rounded to about one part in this many, unless they are exact with fewer.
+# Given weights are rounded to about one part in this many, unless they are exact with fewer.
 RESOLUTION = 10_000
 MAX_SOURCES = 5_000
+# So many slots are scheduled in one go. The schedule does not depend on it.
+STRETCH_SLOTS = 2_000
 SCHEDULE_COLUMNS = ("slot", "block_offset", "block", "epoch", "release", "deadline", "target_weight")
 
-# Earliest deadline first over one period. A source's next block is released once it has not run ahead.
-_ONE_PERIOD = """
+# How many blocks wait, released earlier but not yet served, at a stretch's opening and back to the one before.
+_BACKLOGS = """
+transform(
+    sequence(opening, greatest(opening - stretch + 1, 0), -1),
+    slot -> aggregate(shares, -slot, (waiting, share) -> waiting + (slot * share + period - 1) div period)
+)
+"""
+
+# Latest deadline first, each source's newest block takes the highest free place in the backlog that has lasted
+# since its release. A block that finds none cannot have waited so long, and has been served.
+_SERVED = """
+aggregate(
+    sort_array(newest, false),
+    named_struct('free', sequence(1, size(newest)), 'lanes', cast(array() AS array<struct<lane: int, served: bigint>>)),
+    (state, head) -> transform(
+        array(coalesce(array_max(filter(state.free, place -> place <= head.room)), 0)),
+        place -> named_struct(
+            'free', array_remove(state.free, place),
+            'lanes', concat(state.lanes, array(named_struct('lane', head.lane, 'served', head.block + int(place = 0))))
+        )
+    )[0],
+    state -> sort_array(state.lanes).served
+)
+"""
+
+# Earliest deadline first over one stretch. A source's next block is released once it has not run ahead.
+_ONE_STRETCH = """
 aggregate(
-    sequence(0, period - 1),
-    named_struct('served', transform(shares, share -> 0L), 'order', cast(array() AS array<int>)),
+    sequence(opening, least(opening + stretch, period) - 1),
+    named_struct('served', served_before, 'order', cast(array() AS array<int>)),
     (state, slot) -> transform(
         array(array_min(transform(state.served, (served, i) -> if(
             served * period div shares[i] <= slot,
@@ -81,22 +109,43 @@ def _tempered_target(blocks: Mapping[str | None, int]) -> _Target:
     """A source above the mean size gives only the geometric mean of the two; the others give all they have."""
     total = sum(blocks.values())
     wanted = {source: min(size, math.ceil(math.sqrt(size * total / len(blocks)))) for source, size in blocks.items()}
-    periods = -(-sum(wanted.values()) // RESOLUTION)
-    shares = {source: max(1, size // periods) for source, size in wanted.items()}
-    return _Target(shares, periods * sum(shares.values()))
+    return _Target(wanted, sum(wanted.values()))
 
 
-def period_schedule(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
-    """Each ``source`` with its ``share`` and its ``slots`` in one period. Equal deadlines go by source name."""
-    sources = sorted(shares, key=lambda source: (source is None, source))
-    parameters = spark.range(1 if shares else 0, numPartitions=1).select(
-        F.from_json(F.lit(json.dumps(sources)), "array<string>").alias("sources"),
-        F.from_json(F.lit(json.dumps([shares[source] for source in sources])), "array<bigint>").alias("shares"),
-        F.lit(sum(shares.values())).alias("period"),
+def _newest_blocks(stretches: DataFrame) -> DataFrame:
+    """By ``opening``, each source's last block released before it, with the smallest backlog since as its ``room``.
+
+    All earlier blocks were due by the opening, so these are the only ones that may still be waiting.
+    """
+    lanes = (
+        stretches.withColumn("backlogs", F.expr(_BACKLOGS))
+        .selectExpr("opening", "period", "stretch", "backlogs", "posexplode(shares) AS (lane, share)")
+        .withColumn("block", F.expr("(opening * share + period - 1) div period - 1"))
+        .withColumn("deadline", F.expr("((block + 1) * period + share - 1) div share"))
+        .withColumn("age", F.expr("int(least(opening - block * period div share, stretch))"))
+        .selectExpr("opening", "deadline", "lane", "block", "array_min(slice(backlogs, 1, age)) AS room")
+        .withColumn("room", F.min("room").over(Window.partitionBy("lane", "block").orderBy("opening")))
     )
-    served = parameters.selectExpr("sources", "shares", f"posexplode({_ONE_PERIOD}) AS (slot, lane)")
-    by_source = served.groupBy(F.expr("sources[lane] AS source"), F.expr("shares[lane] AS share"))
-    return by_source.agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    return lanes.groupBy("opening").agg(F.collect_list(F.struct("deadline", "lane", "block", "room")).alias("newest"))
+
+
+def period_schedule(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
+    """Each ``source`` with its ``share`` and its ``slots`` in one period. Equal deadlines go by source name.
+
+    A source has a row for every stretch that serves it, with the slots of its blocks from ``first_block`` on.
+    """
+    sources, period = sorted(shares, key=lambda source: (source is None, source)), sum(shares.values())
+    names = F.from_json(F.lit(json.dumps(sources)), "array<string>")
+    sizes = F.from_json(F.lit(json.dumps([shares[source] for source in sources])), "array<bigint>")
+    parameters = {"shares": sizes, "period": F.lit(period).cast("bigint"), "stretch": F.lit(STRETCH_SLOTS)}
+    tasks = max(1, min(-(-period // STRETCH_SLOTS), spark.sparkContext.defaultParallelism))
+    stretches = spark.range(0, period, STRETCH_SLOTS, tasks).toDF("opening").withColumns(parameters)
+    # These rows are few but costly, and Spark would gather them in one task by their size.
+    states = _newest_blocks(stretches).repartition(tasks).withColumns({**parameters, "served_before": F.expr(_SERVED)})
+    served = states.selectExpr("opening", "served_before", f"posexplode({_ONE_STRETCH}) AS (step, lane)")
+    by_stretch = served.groupBy("lane", F.expr("served_before[lane] AS first_block"))
+    runs = by_stretch.agg(F.expr("sort_array(collect_list(opening + step)) AS slots"))
+    return runs.select(names[runs.lane].alias("source"), sizes[runs.lane].alias("share"), "first_block", "slots")
 
 
 def _schedule(
@@ -117,22 +166,30 @@ def _schedule(
         target = _given_target(weights, dict(weighted.collect()), epochs)
 
     period = sum(target.shares.values())
-    lanes = side_table(join_groups(period_schedule(docs.sparkSession, target.shares), totals, ["source"], "inner"))
+    runs = materialize(period_schedule(docs.sparkSession, target.shares))
+    shares = runs.where("first_block = 0").select("source", "share")
+    lanes = side_table(join_groups(shares, totals, ["source"], "inner"))
+    turns = runs.selectExpr("source", "first_block", "posexplode(slots) AS (step, period_slot)")
+    turns = side_table(turns.selectExpr("source", "first_block + step AS turn", "period_slot"))
     shuffled = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     placed = running_total(shuffled, ["source"], ["draw", "key"], "chars", "before")
     last_block = f"(before + chars - 1) div {block_chars}"
-    return (
+    spans = (
         join_groups(placed, lanes, ["source"], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("covered", F.explode(F.expr(f"sequence(before div {block_chars}, {last_block})")))
         .withColumn("block", F.expr("epoch * blocks + covered"))
         .withColumn("start", F.expr(f"greatest(covered * {block_chars} - before, 0)"))
+        .withColumn("turn", F.expr("block % share"))
+    )
+    return (
+        join_groups(spans, turns, ["source", "turn"], "inner")
         .selectExpr(
             "key",
             "source",
             "start",
             f"least((covered + 1) * {block_chars} - before, chars) - start AS length",
-            f"block div share * {period} + slots[int(block % share)] AS slot",
+            f"block div share * {period} + period_slot AS slot",
             f"(before + start) % {block_chars} AS block_offset",
             "block",
             "epoch",

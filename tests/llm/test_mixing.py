@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from fieldops.errors import SetupError
+from fieldops.llm import mixing
 from fieldops.llm.mixing import BLOCK_CHARS, mix_documents, period_schedule, schedule_blocks, source_mixing
 from tests.llm.samples import table, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -40,6 +41,15 @@ def test_a_period_is_scheduled_earliest_deadline_first(spark, seed):
     assert [by_slot[slot] for slot in sorted(by_slot)] == earliest_deadline_first(shares, sum(shares.values()))
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 50])
+def test_stretches_join_up_to_the_unbroken_schedule(spark, monkeypatch, stretch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", stretch)
+    rng = random.Random(stretch)
+    shares = {f"s{number}": rng.choice([1, 1, 2, 3, 7, 19, 60, 211]) for number in range(25)}
+    served = sorted((slot, row.source) for row in period_schedule(spark, shares).collect() for slot in row.slots)
+    assert served == list(enumerate(earliest_deadline_first(shares, sum(shares.values()))))
+
+
 def test_the_mixture_runs_until_a_source_is_spent(spark):
     docs, weights = corpus(spark, a=100, b=30, c=9, unlisted=5), {"a": 0.7, "b": 0.2, "c": 0.1, "absent": 3}
     mixed = schedule_blocks(docs, weights, block_chars=10)
@@ -64,6 +74,17 @@ def test_by_default_only_oversized_sources_are_cut(spark):
     assert [row.source for row in mixed.collect()] == expected
 
 
+def test_small_sources_stay_whole_in_a_long_mixture(spark):
+    small = {"a": 7001, "b": 2983, "c": 9, "d": 4, "e": 2, "f": 1}
+    rows = schedule_blocks(corpus(spark, big=60_000, **small), block_chars=10).orderBy("slot").collect()
+    # The mean size is 10,000, and the geometric mean of 60,000 and 10,000 is 24,495 when rounded up.
+    wanted = {"big": 24_495, **small}
+    assert Counter(row.source for row in rows) == wanted
+    assert len({row.doc_id for row in rows}) == len(rows)
+    assert all(row.release <= row.slot == slot < row.deadline for slot, row in enumerate(rows))
+    assert [row.source for row in rows] == earliest_deadline_first(wanted, len(rows))
+
+
 def test_odd_rows_get_a_place(spark):
     rows = [(None, None, None), (1, "", None), (1, "", None), (2, "x" * 100_000, "long")]
     docs = with_clashes(table(spark, rows, COLUMNS))
