@@ -6,7 +6,7 @@ scores therefore say how well visits are described, not how well they can be for
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fieldops.channels import EFFECTIVE_ID, FAILED_ID
 from fieldops.functions.times import offset_month_number
-from fieldops.ml.joint_boosting import Fit, fit_together
 from fieldops.ml.metrics import classification_scores, regression_errors
 from fieldops.ml.preparation import OneHot, Preparation, marking_missing, prepare, standardization
 from fieldops.ml.settings import Boosting
@@ -77,13 +76,6 @@ def _fit_regressor(name: str, label: str, rows: DataFrame, preparation: Preparat
     return Trained(name, label, model, rows)
 
 
-def _fit_by_histograms(
-    name: str, label: str, rows: DataFrame, preparing: Callable[[DataFrame], Preparation], boosting: Boosting
-) -> Trained:
-    (booster,) = fit_together(rows.where(in_split(TRAIN)), VISIT_KEY, label, preparing, [Fit(boosting)]).values()
-    return Trained(name, label, booster.model(rows.sparkSession), rows)
-
-
 def fit_duration_on(train: DataFrame, boosting: Boosting, features: Sequence[str] = DURATION_FEATURES) -> PipelineModel:
     """A service-duration model of all the given rows, for callers that choose their own training period."""
     return fit_regressor(train, scaled(train, features), "service_min", boosting)
@@ -115,7 +107,7 @@ def fit_response_time(features: DataFrame, boosting: Boosting) -> Trained:
 def fit_ideal_time(features: DataFrame, boosting: Boosting) -> Trained:
     """Category levels and city codes come from all rows, and are stored in the model."""
     preparation = prepare(marking_missing(REQUEST_CALENDAR), OneHot.fit(features, IDEAL_CATEGORIES), ["city"])
-    return _fit_by_histograms(IDEAL_TIME, "service_min", split_rows(features), lambda _: preparation, boosting)
+    return _fit_regressor(IDEAL_TIME, "service_min", split_rows(features), preparation, boosting)
 
 
 def travel_rows(features: DataFrame) -> DataFrame:
@@ -128,7 +120,9 @@ def travel_preparation(train: DataFrame) -> Preparation:
 
 
 def fit_untuned_travel_time(features: DataFrame, boosting: Boosting) -> Trained:
-    return _fit_by_histograms(UNTUNED_TRAVEL_TIME, "travel_min", travel_rows(features), travel_preparation, boosting)
+    rows = travel_rows(features)
+    preparation = travel_preparation(rows.where(in_split(TRAIN)))
+    return _fit_regressor(UNTUNED_TRAVEL_TIME, "travel_min", rows, preparation, boosting)
 
 
 def forecast_ideal_time(rows: DataFrame, model: PipelineModel, wrap: bool = False) -> DataFrame:

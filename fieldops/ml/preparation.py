@@ -35,18 +35,6 @@ class Preparation(NamedTuple):
     def followed_by(self, model: Transformer) -> PipelineModel:
         return PipelineModel([*self.stages, model])
 
-    def indicator_counts(self) -> list[int]:
-        """How many indicators each of the :meth:`compact_features` stands for; 0 for a number."""
-        return [indicators for _, indicators in _assembled(self.stages)]
-
-    def compact_features(self) -> Column:
-        """After the stages: the numbers, and for each category the indicator that it sets, from 1, or else 0."""
-        values = [
-            (F.col(f"{name}_index") + 1) % (indicators + 1) if indicators else F.col(f"{name}_input")
-            for name, indicators in _assembled(self.stages)
-        ]
-        return F.array(*values)
-
 
 def _assembled(stages: Sequence[Transformer]) -> list[tuple[str, int]]:
     """The parts of the feature vector, each with its number of indicators; 0 for a number."""

@@ -2,8 +2,8 @@
 
 A fit passes over its input hundreds of times. But most models' features are ids, counts and calendar parts,
 whose combinations grow more slowly than the visits. So rows with equal features are first pooled into one
-weighted point, and only that single aggregation reads every row. The travel and ideal-time models, whose
-rows hardly pool, are fitted by :mod:`fieldops.ml.joint_boosting`.
+weighted point, and only that single aggregation reads every row. The rows of the travel and ideal-time
+models hardly pool, so those take longest.
 """
 
 import math

@@ -1,7 +1,6 @@
 """Sending this package to the executors, for jobs whose tasks call into it."""
 
 import functools
-import gc
 import io
 import uuid
 import zipfile
@@ -34,13 +33,3 @@ def ship_package(spark: SparkSession) -> None:
     target = Location(spark, f"{folder.path}/{__package__}-{uuid.uuid4().hex}.zip")
     target.write(archive.getvalue())
     spark.sparkContext.addPyFile(target.uri)
-
-
-@functools.cache
-def settle_worker() -> None:
-    """In a task: exempt the imported modules from garbage collection.
-
-    A Python worker collects after every task, and walking through its libraries takes longer than a short task.
-    """
-    gc.collect()
-    gc.freeze()

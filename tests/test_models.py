@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fieldops.channels import COMMERCIAL
 from fieldops.errors import MissingColumnsError, MissingInputError, NoTrainingRowsError
 from fieldops.ml import clustering, datasets, demand, forecasts, jobs, models, predictions
-from fieldops.ml.joint_boosting import Fit, fit_together
 from fieldops.ml.preparation import OneHot, marking_missing, prepare, standardize
 from fieldops.ml.scorecard import write_scorecard
 from fieldops.ml.settings import PRODUCTION, REHEARSAL, Boosting, TuningGrid
@@ -177,13 +176,25 @@ def test_travel_time_model(spark, medium_dir):
     assert_beats_the_mean(result, "travel_min", "travel_min_pred", ~result.is_test, result.is_test)
 
 
+@pytest.mark.parametrize("fit", [models.fit_untuned_travel_time, models.fit_ideal_time])
+def test_spark_fits_the_trees_on_every_training_row(small_features, monkeypatch, fit):
+    seen, spark_fit = [], GBTRegressor.fit
+
+    def recording(trees, points):
+        seen.append((trees.getMaxIter(), trees.getMaxDepth(), points.agg(F.sum("weight")).first()[0]))
+        return spark_fit(trees, points)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recording)
+    trained = fit(small_features, Boosting(2, 3, 0.3))
+    assert seen == [(2, 3, trained.rows.where("split = 'train'").count())]
+
+
 def test_scoring_a_models_first_trees_equals_fitting_a_shorter_one(small_features):
     rows = models.travel_rows(small_features)
     grid = TuningGrid((3, 6), (0.1,), (3,), (0.8,))
-    short, _ = grid_search(rows, KEY, "travel_min", models.travel_preparation, grid).candidates
-    fit = Fit(short.boosting)
-    alone = fit_together(rows.where("fold <> 1"), KEY, "travel_min", models.travel_preparation, [fit])
-    model = alone[fit].model(rows.sparkSession)
+    short, _ = grid_search(rows, "travel_min", models.travel_preparation, grid).candidates
+    train = rows.where("fold <> 1")
+    model = fit_regressor(train, models.travel_preparation(train), "travel_min", short.boosting)
     evaluator = RegressionEvaluator(labelCol="travel_min", metricName="r2")
     assert short.boosting.trees == 3
     assert short.fold_r2[1] == pytest.approx(evaluator.evaluate(model.transform(rows.where("fold = 1"))))
