@@ -29,7 +29,6 @@ from fieldops.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 NEIGHBOURS = 15
-MAX_TERMS = 5_000
 # A word also counts as its beginnings of these lengths, which lets inflected forms match in any language.
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_ODDS_RATIO = 10
@@ -87,7 +86,7 @@ def _significance(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clea
     return np.where(odds[0] >= MIN_ODDS_RATIO * odds[1], 2 * (cells * np.log(ratios)).sum(axis=(0, 1)), 0)
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, float]:
+def _candidate_terms(examples: DataFrame) -> tuple[pa.Array, float]:
     """The terms that come near significance, and its level, which allows for the number of terms tried."""
     classes = dict(examples.groupBy("label").count().collect())
 
@@ -106,7 +105,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, flo
     tried = materialize(totals.where("found.toxic + found.clean > 2"))
     level = STRICTNESS * math.log(max(tried.count(), 2))
     rated = tried.select("term", map_column(tried.sparkSession, significance, "found", "double").alias("g"))
-    best = rated.where(F.col("g") >= 0.75 * level).orderBy(F.desc("g"), "term").limit(max_terms)
+    best = rated.where(F.col("g") >= 0.75 * level).orderBy(F.desc("g"), "term")
     return pa.array([row.term for row in best.collect()], pa.large_string()), level
 
 
@@ -210,11 +209,10 @@ def fit_toxicity(
     label: str = "toxic",
     k: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents (see :func:`labelled_examples`) on at most ``max_terms``.
+    """Index at most ``max_examples`` labelled documents (see :func:`labelled_examples`) on every significant term.
 
-    These two bound the model. Document frequencies are counted over all of ``docs``. With no labels every
+    That sample bounds the model. Document frequencies are counted over all of ``docs``. With no labels every
     score will be 0.5, and with one class only, about that class's smoothed share.
     """
     spark = docs.sparkSession
@@ -227,7 +225,7 @@ def fit_toxicity(
 
     with scratch_scope(spark):
         sample = labelled_examples(docs, labels, label, max_examples)
-        vocabulary, level = _candidate_terms(sample, max_terms)
+        vocabulary, level = _candidate_terms(sample)
         entry_type = "array<struct<term: bigint, count: bigint>>"
         vectors = map_column(spark, lambda texts: pa.concat_arrays(describe(texts)), "text", entry_type)
         examples = fetch_examples(sample.select("doc_id", "draw", "label", vectors.alias("vector")))

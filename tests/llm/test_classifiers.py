@@ -1,5 +1,8 @@
 """The quality and toxicity classifiers. The junk and the insults here are made up for the tests."""
 
+import itertools
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +87,19 @@ def test_toxicity_of_odd_rows_comes_with_evidence(spark, planted):
     assert evidence == [(0, 1, pytest.approx((2 / 5) ** 0.5))] * 5
 
 
+def test_a_rare_insult_is_kept_beside_thousands_of_common_ones(spark):
+    # These 1,296 insults are made up for the test. With their stems they are 6,480 terms.
+    common = ["".join(letters) + "ozzy" for letters in itertools.product("gkpqvx", repeat=4)]
+    toxic = [" ".join(random.Random(key).sample(common, len(common))) for key in range(40)]
+    toxic += [f"{prose(key, 60)} blorfing" for key in range(20)]
+    texts = [*toxic, *(prose(key, 60) for key in range(100, 240))]
+    labels = [(key, 1, int(key < len(toxic))) for key in range(len(texts))]
+    model = fit_toxicity(table(spark, enumerate(texts)), table(spark, labels, LABELS))
+    (rare,) = score_toxicity(table(spark, [(1, "Blorfing!")]), model).collect()
+    assert rare.predicted == 1 and "blorfing" in rare.terms and {each.label for each in rare.evidence} == {1}
+    assert model.neighbours.selected.sum() == 5 * (len(common) + 1)
+
+
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_without_examples_every_score_is_a_half(spark, fit, score):
     model = fit(table(spark, []), table(spark, [], LABELS))
