@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fieldops.ml.models import scaled
+from fieldops.ml.models import fit_ideal_time, scaled
 from fieldops.ml.preparation import OneHot, marking_missing, prepare
 from fieldops.ml.settings import Boosting, TuningGrid
 from fieldops.ml.training import fit_regressor, importances, load_model, save_model, score
@@ -84,3 +84,30 @@ def test_subsampled_fits_do_not_depend_on_the_partitions_of_the_input(spark, sam
     few_tasks = predictions(rows.coalesce(2), subsampled)
     assert predictions(spark.createDataFrame(sample[::-1]).repartition(7), subsampled) == few_tasks
     assert predictions(rows, Boosting(3, 3, 0.3)) != few_tasks
+
+
+@pytest.mark.parametrize("crews", [10, 11])
+def test_the_ideal_time_model_gets_the_trees_of_all_indicators_from_half_the_slots(spark, sample, tmp_path, crews):
+    visits = pd.DataFrame(
+        {
+            "channel": "any",
+            "row_id": sample.id,
+            "request_weekday": sample.hint,
+            "request_month": 1,
+            "order_type": (sample.noise % 2).map("t{}".format),
+            "city": "only",
+            "crew": sample.signal.map("c{:02}".format).where(sample.signal < crews, None),
+            "service_min": sample.y,
+        }
+    )
+    boosting = Boosting(3, 4, 0.3)
+    trained = fit_ideal_time(spark.createDataFrame(visits), boosting)
+    save_model(trained.model, str(tmp_path / "model"))
+    model = load_model(spark, str(tmp_path / "model"))
+    assert model.stages[-1].numFeatures == 3 + 1 + 5
+    assert list(importances(model))[0] == "crew"
+
+    scored = score(trained.rows.fillna({"crew": "unseen"}), model, "p").toPandas().sort_values("row_id")
+    train = (scored.split == "train").to_numpy()
+    points = np.column_stack([sample.hint, pd.get_dummies(visits[["order_type", "crew"]], drop_first=True)])
+    assert np.allclose(scored.p[train], plain_boosting(points[train], sample.y.to_numpy()[train], boosting), atol=1e-4)
