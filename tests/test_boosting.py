@@ -3,11 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from fieldops.ml.models import fit_ideal_time, scaled
 from fieldops.ml.preparation import OneHot, marking_missing, prepare
 from fieldops.ml.settings import Boosting, TuningGrid
-from fieldops.ml.training import fit_regressor, importances, load_model, save_model, score
+from fieldops.ml.training import fit_regressor, full_waves, importances, load_model, save_model, score
 from fieldops.ml.tuning import grid_search
 
 FEATURES = ["noise", "signal", "hint"]
@@ -111,3 +113,30 @@ def test_the_ideal_time_model_gets_the_trees_of_all_indicators_from_half_the_slo
     train = (scored.split == "train").to_numpy()
     points = np.column_stack([sample.hint, pd.get_dummies(visits[["order_type", "crew"]], drop_first=True)])
     assert np.allclose(scored.p[train], plain_boosting(points[train], sample.y.to_numpy()[train], boosting), atol=1e-4)
+
+
+def rows_per_task(spark, monkeypatch, fit, trees):
+    """How the 40,000 distinct rows of a narrow table are dealt when Spark fits its trees."""
+    seen, spark_fit = [], trees.fit
+
+    def recording(estimator, points):
+        seen.extend(rows for _, rows in points.groupBy(F.spark_partition_id()).sum("weight").collect())
+        return spark_fit(estimator, points)
+
+    monkeypatch.setattr(trees, "fit", recording)
+    rows = spark.range(40_000).selectExpr("id AS a", "id % 2 AS y")
+    fit(rows, prepare(marking_missing(["a"])), "y", Boosting(1, 1, 0.1))
+    return seen
+
+
+def test_a_regressor_spreads_narrow_points_by_their_work(spark, monkeypatch):
+    tasks = rows_per_task(spark, monkeypatch, fit_regressor, GBTRegressor)
+    assert (len(tasks), sum(tasks)) == (2, 40_000)
+
+
+@pytest.mark.parametrize("width", [9, 16, 400])
+@pytest.mark.parametrize("points", [2_000_000, 9_000_000, 70_000_000])
+def test_a_large_fit_leaves_no_cores_idle_in_its_last_wave(points, width):
+    tasks = full_waves(points, width)
+    assert [tasks % cores for cores in (4, 6, 8, 12)] == [0, 0, 0, 0]
+    assert points * width / tasks <= 30_000_000
