@@ -112,9 +112,9 @@ def regression_set(df: DataFrame, preparation: Preparation, label: str, layout:
     return _pool(df, preparation, layout, preparation.inputs, mean.alias(LABEL))
 
 
-def classification_set(df: DataFrame, preparation: Preparation, label: str) -> TrainingSet:
+def classification_set(df: DataFrame, preparation: Preparation, label: str, layout: Layout = few_tasks) -> TrainingSet:
     labelled = df.withColumn(LABEL, F.col(label).cast("double"))
-    return _pool(labelled, preparation, few_tasks, [*preparation.inputs, LABEL])
+    return _pool(labelled, preparation, layout, [*preparation.inputs, LABEL])
 
 
 def clustering_points(stored: DataFrame, preparation: Preparation, key: Sequence[str]) -> DataFrame:
@@ -133,7 +133,8 @@ def fit_regressor(train: DataFrame, preparation: Preparation, label: str, boosti
 
 def fit_classifier(train: DataFrame, preparation: Preparation, label: str, boosting: Boosting) -> PipelineModel:
     """As :func:`fit_regressor`, for a label of 0 or 1."""
-    return preparation.followed_by(boost(GBTClassifier, classification_set(train, preparation, label), boosting))
+    training = classification_set(train, preparation, label, full_waves)
+    return preparation.followed_by(boost(GBTClassifier, training, boosting))
 
 
 def score(df: DataFrame, model: PipelineModel, output: str) -> DataFrame:

@@ -3,13 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from fieldops.ml.models import fit_ideal_time, scaled
 from fieldops.ml.preparation import OneHot, marking_missing, prepare
 from fieldops.ml.settings import Boosting, TuningGrid
-from fieldops.ml.training import fit_regressor, full_waves, importances, load_model, save_model, score
+from fieldops.ml.training import fit_classifier, fit_regressor, full_waves, importances, load_model, save_model, score
 from fieldops.ml.tuning import grid_search
 
 FEATURES = ["noise", "signal", "hint"]
@@ -134,6 +135,11 @@ def test_a_regressor_spreads_narrow_points_by_their_work(spark, monkeypatch):
     assert (len(tasks), sum(tasks)) == (2, 40_000)
 
 
+def test_a_classifier_spreads_narrow_points_by_their_work(spark, monkeypatch):
+    tasks = rows_per_task(spark, monkeypatch, fit_classifier, GBTClassifier)
+    assert (len(tasks), sum(tasks)) == (2, 40_000)
+
+
 @pytest.mark.parametrize("width", [9, 16, 400])
 @pytest.mark.parametrize("points", [2_000_000, 9_000_000, 70_000_000])
 def test_a_large_fit_leaves_no_cores_idle_in_its_last_wave(points, width):
