@@ -124,6 +124,17 @@ def test_a_long_export_is_cut_into_headed_parts(spark, tmp_path, monkeypatch):
     assert export_parts(tmp_path, "numbers") == [(["ID"], "0\n1\n"), (["ID"], "2\n3\n"), (["ID"], "4\n")]
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_stored_compactly_unless_the_session_names_a_codec(spark, tmp_path, chosen, codec):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    stored = OutputFolder(session, str(tmp_path)).write_table("numbers", session.range(3, numPartitions=1))
+    (part,) = (tmp_path / "tables" / "numbers").glob("*.parquet")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == codec
+    assert rows_of(stored) == [(0,), (1,), (2,)]
+
+
 def test_the_map_layer_is_valid_geojson(spark, awkward_dir, tmp_path):
     layer = {row.feature_id: row for row in city_map_layer(spark, awkward_dir, str(tmp_path)).collect()}
     parts = (tmp_path / "exports" / "city_map_layer").glob("part-*")
