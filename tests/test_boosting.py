@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from fieldops.ml.models import fit_ideal_time, scaled
+from fieldops.ml.models import fit_ideal_time, scaled, split_rows
 from fieldops.ml.preparation import OneHot, marking_missing, prepare
 from fieldops.ml.settings import Boosting, TuningGrid
 from fieldops.ml.training import fit_classifier, fit_regressor, full_waves, importances, load_model, save_model, score
@@ -116,6 +117,30 @@ def test_the_ideal_time_model_gets_the_trees_of_all_indicators_from_half_the_slo
     assert np.allclose(scored.p[train], plain_boosting(points[train], sample.y.to_numpy()[train], boosting), atol=1e-4)
 
 
+def test_order_types_too_rare_for_a_leaf_are_stored_but_do_not_widen_the_ideal_time_model(spark, sample, tmp_path):
+    keys = pd.DataFrame({"channel": "any", "row_id": sample.id})
+    train = (split_rows(spark.createDataFrame(keys)).toPandas().sort_values("row_id").split == "train").to_numpy()
+    # The misspelt types are made up: each occurs once. Two other types just do and just do not fill a leaf.
+    types = sample.id.map("typo {}".format).where(sample.noise < 4, "common")
+    types[np.flatnonzero(train)[:39]] = ["just too few"] * 19 + ["one leaf"] * 20
+    labels = sample.y + 50 * types.isin(["just too few", "one leaf"])
+    visits = keys.assign(
+        request_weekday=sample.hint, request_month=1, order_type=types, city="only", crew="only", service_min=labels
+    )
+    boosting = Boosting(3, 4, 0.3)
+    trained = fit_ideal_time(spark.createDataFrame(visits), boosting)
+    save_model(trained.model, str(tmp_path / "model"))
+    model = load_model(spark, str(tmp_path / "model"))
+
+    points = np.column_stack([sample.hint, pd.get_dummies(types, drop_first=True)])
+    scored = score(trained.rows, model, "p").toPandas().sort_values("row_id")
+    assert np.allclose(scored.p[train], plain_boosting(points[train], labels.to_numpy()[train], boosting), atol=1e-4)
+    indexer = next(stage for stage in model.stages if isinstance(stage, StringIndexerModel))
+    assert set(indexer.labelsArray[0]) == {f"order_type={level}" for level in types if level != "common"}
+    assert list(importances(model))[0] == "order_type"
+    assert model.stages[-1].numFeatures == 3 + 1
+
+
 def rows_per_task(spark, monkeypatch, fit, trees):
     """How the 40,000 distinct rows of a narrow table are dealt when Spark fits its trees."""
     seen, spark_fit = [], trees.fit
