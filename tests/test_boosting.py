@@ -141,6 +141,13 @@ def test_order_types_too_rare_for_a_leaf_are_stored_but_do_not_widen_the_ideal_t
     assert model.stages[-1].numFeatures == 3 + 1
 
 
+def test_dropping_a_slot_leaves_the_other_levels_with_their_partners_and_signs(spark):
+    rows = spark.createDataFrame([(level,) for level in "abcdefgh"], "kind string")
+    preparation = prepare({}, OneHot.fit_pairs(rows, {"kind": ["c", "h"]}))
+    vectors = {row.kind: row.features.toArray().tolist() for row in preparation.transform(rows).collect()}
+    assert vectors == dict.fromkeys("adefg", [0, 0]) | {"b": [-1, 0], "c": [1, 0], "h": [0, -1]}
+
+
 def rows_per_task(spark, monkeypatch, fit, trees):
     """How the 40,000 distinct rows of a narrow table are dealt when Spark fits its trees."""
     seen, spark_fit = [], trees.fit
